@@ -375,3 +375,96 @@ def approx_near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataF
 
 def fit_dirichlet_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.fit_dirichlet_prior(smoothing.smooth_sku_ratings(raw_reviews(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- models
+
+def score_sentiment_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every cleaned review with the configured classifier (the lexicon stand-in here)."""
+    from starlens.operators.models import LexiconClassifier, score_sentiment
+    return score_sentiment(raw_reviews(spark, tables_dir), LexiconClassifier, "lexicon-stand-in")
+
+
+def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on human labels, log held-out accuracy, return every cleaned review's prediction."""
+    from starlens.operators.models import train_sentiment_classifier as train
+    scored, accuracy = train(raw_reviews(spark, tables_dir), _t(spark, tables_dir, "sentiment_labels"))
+    log.info("held-out accuracy: %.4f", accuracy)
+    return scored
+
+
+# ---------------------------------------------------------------- multi-stage plans
+
+def rating_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.plans.refresh import rating_refresh_run as run
+    return run(spark, tables_dir)
+
+
+def ingest_pages_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest saved pages; write new category, product and review snapshots; return appended reviews."""
+    from starlens.plans.ingest import ingest_pages
+    run = new_run_dir(spark, "ingest")
+    res = ingest_pages(_pages(spark, tables_dir), _t(spark, tables_dir, "shop_categories"),
+                       _t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews"))
+    write_stage(res.categories, os.path.join(run, "shop_categories"))
+    write_stage(res.products, os.path.join(run, "catalog_products"), schemas.INPUT_SCHEMAS["catalog_products"])
+    appended_path = os.path.join(run, "appended_reviews")
+    write_stage(res.appended_reviews, appended_path, schemas.INPUT_SCHEMAS["product_reviews"])
+    appended = read_stage(spark, appended_path, schemas.INPUT_SCHEMAS["product_reviews"])
+    write_stage(_t(spark, tables_dir, "product_reviews").unionByName(appended), os.path.join(run, "product_reviews"))
+    write_stage(res.rejected_pages, os.path.join(run, "rejected_pages"))
+    write_stage(res.blocked_products, os.path.join(run, "blocked_products"))
+    return appended
+
+
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.plans.ingest import ingest_report as report
+    return report(_pages(spark, tables_dir), _t(spark, tables_dir, "category_links"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = new_run_dir(spark, name)
+    return os.path.join(run, "state"), os.path.join(run, "checkpoint")
+
+
+def incremental_review_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the review feed into the store with null-safe de-duplication; return appended rows."""
+    from starlens.streaming import feed
+    state, ckpt = _stream_dirs(spark, "review_ingest_stream")
+    ingest = feed.ReviewIngest(_t(spark, tables_dir, "product_reviews"), _t(spark, tables_dir, "catalog_products"), state)
+    feed.run_review_ingest(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), ingest, ckpt)
+    return feed.appended_reviews(spark, state)
+
+
+def incremental_sku_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Additive star counts from the store, updated per feed micro-batch, then smoothed ratings."""
+    from starlens.streaming import feed
+    state, ckpt = _stream_dirs(spark, "sku_smoothing_stream")
+    base_path = os.path.join(state, "base_slices")
+    write_stage(smoothing.rating_slices(raw_reviews(spark, tables_dir)), base_path, schemas.RATING_SLICES)
+    ingest = feed.ReviewIngest(_t(spark, tables_dir, "product_reviews"), _t(spark, tables_dir, "catalog_products"),
+                               state, categories=_t(spark, tables_dir, "shop_categories"))
+    feed.run_review_ingest(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), ingest, ckpt)
+    return feed.incremental_sku_ratings(spark, read_stage(spark, base_path, schemas.RATING_SLICES), state)
+
+
+def streaming_star_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.streaming import feed
+    state, ckpt = _stream_dirs(spark, "star_counts_stream")
+    return feed.run_star_counts(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"),
+                                _t(spark, tables_dir, "catalog_products"), state, ckpt)
+
+
+def windowed_review_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.streaming import feed
+    state, ckpt = _stream_dirs(spark, "arrivals_stream")
+    return feed.run_hourly_arrivals(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), state, ckpt)
+
+
+def fetch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starlens.streaming import sessions
+    state, ckpt = _stream_dirs(spark, "fetch_sessions_stream")
+    return sessions.run_fetch_sessions(spark, sessions.pages_stream(spark, tables_dir, "page_snapshots.parquet"),
+                                       state, ckpt)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.text import WS_CLASS, clip_rating, collapse_ws, norm_text
 from starlens.operators.sentiment import is_logistics
-from starlens.session import broadcast_if_small
+from starlens.session import new_run_dir
 
 # DuckDB reference query for per-product rating stats.
 PRODUCT_RATING_STATS_SQL = """
@@ -127,22 +127,35 @@ def duplicate_review_texts(reviews: DataFrame, min_products: int = 3, min_chars:
 
 
 def word_shingles(text: Column, k: int = 3) -> tuple[Column, Column]:
-    """(word count, distinct k-word shingles) of lower-cased text split on white space runs."""
+    """(word count, distinct 3-word shingles) of lower-cased text split on white space runs.
+
+    Shingles are built by zipping the word array with itself shifted by one and two words,
+    so each review costs time linear in its length.
+    """
+    if k != 3:
+        raise ValueError("only 3-word shingles are supported")
     words = F.filter(F.split(F.lower(text), WS_CLASS + "+"), lambda w: w != "")
     n = F.size(words)
-    sh = F.when(n >= k, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), n - k + 1), lambda i: F.array_join(F.slice(words, i, k), " "))))
+    pairs = F.zip_with(words, F.slice(words, 2, n), lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)))
+    triples = F.zip_with(pairs, F.slice(words, 3, n), lambda ab, c: F.when(c.isNotNull(), F.concat(ab, F.lit(" "), c)))
+    sh = F.array_distinct(F.filter(triples, lambda x: x.isNotNull()))
     return n, sh
 
 
 def shingled_reviews(reviews: DataFrame, min_words: int = 30) -> DataFrame:
-    """Reviews of ``min_words`` or more words with their shingle hashes and normalized text."""
+    """Reviews of ``min_words`` or more words with their shingle hashes and normalized text.
+
+    The result is written once to the work folder, since the search reads it several times.
+    """
     n, sh = word_shingles(F.col("text"))
-    r = reviews.where(F.col("text").isNotNull()).select(
-        "id", "product_id", n.alias("n_words"), sh.alias("sh"), norm_text("text").alias("norm"))
-    r = r.where(F.col("n_words") >= min_words)
-    return r.select("id", "product_id", "norm",
-                    F.array_distinct(F.transform("sh", lambda s: F.xxhash64(s))).alias("h"))
+    r = (reviews.where(F.col("text").isNotNull())
+         .select("id", "product_id", "text", n.alias("n_words"))
+         .where(F.col("n_words") >= min_words))
+    r = r.select("id", "product_id", norm_text("text").alias("norm"),
+                 F.array_distinct(F.transform(sh, lambda s: F.xxhash64(s))).alias("h"))
+    path = new_run_dir(reviews.sparkSession, "shingles")
+    r.write.parquet(path)
+    return reviews.sparkSession.read.parquet(path)
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -194,7 +207,6 @@ def spec_key_frequency(products: DataFrame) -> DataFrame:
     totals = p.groupBy("category_id").agg(F.count(F.lit(1)).alias("_n"))
     keys = (p.select("category_id", F.explode(F.map_keys("specs_json")).alias("spec_key"))
              .groupBy("category_id", "spec_key").agg(F.count(F.lit(1)).alias("products")))
-    totals = broadcast_if_small(totals)
     out = keys.join(totals, keys["category_id"].eqNullSafe(totals["category_id"]), "inner")
     return out.select(keys["category_id"], "spec_key", "products", (F.col("products") / F.col("_n")).alias("share"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.operators.analytics import shingled_reviews, verify_pairs
-from starlens.session import broadcast_if_small, ship_package
+from starlens.session import ship_package
 
 SMALL_DISTINCT = 200
 
@@ -24,7 +24,7 @@ def distinct_skus_per_category(raw_reviews: DataFrame, rsd: float = 0.01) -> Dat
     touches those categories (semi-join) and collapses to (category, sku) pairs map-side.
     """
     est = raw_reviews.groupBy("category_id").agg(F.approx_count_distinct("sku", rsd).alias("est"))
-    small = broadcast_if_small(est.where(F.col("est") < SMALL_DISTINCT).select(F.col("category_id").alias("_c")))
+    small = est.where(F.col("est") < SMALL_DISTINCT).select(F.col("category_id").alias("_c"))
     r = raw_reviews.select("category_id", "sku")
     exact = (r.join(small, r["category_id"].eqNullSafe(small["_c"]), "left_semi")
               .groupBy("category_id").agg(F.countDistinct("sku").alias("exact")))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.text import clip_rating, strip_ws, ws_or_empty
-from starlens.session import broadcast_if_small
 
 RAW_REVIEW_COLUMNS = [
     "review_id", "product_id", "rating", "text", "pros", "cons", "review_date", "review_url",
@@ -64,8 +63,8 @@ def extract_review_dataset(reviews: DataFrame, products: DataFrame, categories:
     """Join reviews to their product and category and apply the cleaning rules.
 
     Inner join on the product (a shuffle on product_id at scale; adaptive skew handling splits
-    the hot product's partition), left join to the category table, which is small and is
-    broadcast after a row-count check. Rows without a rating, an SKU or any text are dropped;
+    the hot product's partition), left join to the category table, which the planner
+    broadcasts when its file statistics put it under the broadcast threshold. Rows without a rating, an SKU or any text are dropped;
     repeated reviews stay repeated.
     """
     r = (reviews.where(F.col("rating").isNotNull())
@@ -75,7 +74,7 @@ def extract_review_dataset(reviews: DataFrame, products: DataFrame, categories:
     p = products.select(F.col("id").alias("product_pk"), F.col("title").alias("raw_title"),
                         F.col("brand").alias("raw_brand"), F.col("sku").alias("raw_sku"),
                         F.col("url").alias("raw_url"), "category_id")
-    c = broadcast_if_small(categories.select(F.col("id").alias("cat_id"), F.col("name").alias("raw_cat_name")))
+    c = categories.select(F.col("id").alias("cat_id"), F.col("name").alias("raw_cat_name"))
     joined = (r.join(p, r["product_id"] == p["product_pk"], "inner")
                .join(c, F.col("category_id") == F.col("cat_id"), "left"))
     cleaned = (joined

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.session import broadcast_if_small
 
 STARS = [1, 2, 3, 4, 5]
 PRIOR_STRENGTH = 20.0
@@ -103,23 +102,32 @@ def star_priors(slices: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFram
     return out.withColumn("prior_mean", mean)
 
 
-def _weighted_mode(slices: DataFrame, col: str) -> DataFrame:
-    """Most frequent non-NULL ``col`` per SKU by review count; the smallest value wins a tie."""
-    w = (slices.where(F.col(col).isNotNull())
-         .groupBy("sku", col).agg(F.sum(_total()).alias("_w")))
-    return w.groupBy("sku").agg(F.min_by(col, F.struct(-F.col("_w"), F.col(col))).alias(col))
+MODE_COLS = ["category_id", "category_name", "brand"]
 
 
 def sku_ratings(slices: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFrame:
-    """products_agg: histogram, count, modal metadata, raw mean and smoothed rating per SKU."""
-    hist = slices.groupBy("sku").agg(*[F.sum(c).cast("long").alias(c) for c in N_COLS])
+    """products_agg: histogram, count, modal metadata, raw mean and smoothed rating per SKU.
+
+    Slices are shuffled once by sku. Each modal column is the value with the largest review
+    count among the SKU's slices (NULL values skipped, smallest value on ties): a window sum
+    per (sku, value) followed by ``min_by`` in the per-SKU aggregate, both reusing the one
+    partitioning by sku.
+    """
+    t = slices.repartition("sku").withColumn("_t", _total())
+    weights = [
+        F.sum(F.when(F.col(c).isNotNull(), F.col("_t"))).over(Window.partitionBy("sku", c)).alias(f"_w_{c}")
+        for c in MODE_COLS
+    ]
+    t = t.select("*", *weights)
+    modes = [
+        F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(-F.col(f"_w_{c}"), F.col(c)))).alias(c)
+        for c in MODE_COLS
+    ]
+    hist = t.groupBy("sku").agg(*[F.sum(c).cast("long").alias(c) for c in N_COLS], *modes)
     hist = hist.withColumn("reviews_count", _total().cast("long")).withColumn("_s", _weighted_sum())
-    out = hist
-    for col in ("category_id", "category_name", "brand"):
-        out = out.join(_weighted_mode(slices, col), "sku", "left")
-    priors = broadcast_if_small(
-        star_priors(slices, strength).select(F.col("category_id").alias("_pcat"), F.col("prior_mean").alias("_m")))
-    out = out.join(priors, out["category_id"].eqNullSafe(priors["_pcat"]), "left")
+    # One row per category: adaptive execution measures it and broadcasts it when small.
+    priors = star_priors(slices, strength).select(F.col("category_id").alias("_pcat"), F.col("prior_mean").alias("_m"))
+    out = hist.join(priors, hist["category_id"].eqNullSafe(priors["_pcat"]), "left")
     return out.select(
         "sku", *N_COLS, "reviews_count", "category_id", "category_name", "brand",
         (F.col("_s") / F.col("reviews_count")).alias("rating_raw"),
