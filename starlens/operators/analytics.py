@@ -25,7 +25,7 @@ GROUP BY p.id
 MONTHLY_REVIEW_VOLUME_SQL = """
 SELECT p.category_id, CAST(date_trunc('month', r.review_date) AS DATE) AS month,
        CAST(count(*) AS BIGINT) AS reviews, CAST(count(r.rating) AS BIGINT) AS rated,
-       avg(least(greatest(r.rating, 1), 5)) AS avg_rating
+       avg(CASE WHEN r.rating IS NOT NULL THEN least(greatest(r.rating, 1), 5) END) AS avg_rating
 FROM product_reviews r JOIN catalog_products p ON p.id = r.product_id
 WHERE r.review_date IS NOT NULL
 GROUP BY 1, 2

@@ -137,11 +137,11 @@ def train_sentiment_classifier(raw_reviews: DataFrame, labels: DataFrame, seed:
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=WS_CLASS + "+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 16),
-        HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 14),
+        HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=1 << 14),
         VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf"),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label_idx", maxIter=100, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="label_idx", maxIter=30, regParam=0.01,
                            family="multinomial"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ])

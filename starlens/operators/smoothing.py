@@ -47,13 +47,13 @@ m_brand AS (
     FROM r WHERE brand IS NOT NULL GROUP BY sku, brand) WHERE rn = 1
 ),
 cat_prior AS (SELECT category_id, avg(rating) AS m FROM r WHERE category_id IS NOT NULL GROUP BY category_id),
-glob AS (SELECT coalesce(avg(rating), 3.0) AS m FROM r)
+global_prior AS (SELECT coalesce(avg(rating), 3.0) AS m FROM r)
 SELECT h.sku, h.n_1, h.n_2, h.n_3, h.n_4, h.n_5, h.reviews_count, c.category_id,
        n.category_name, b.brand, h.rating_raw,
        (h.s + 20.0 * coalesce(cp.m, g.m)) / (h.reviews_count + 20.0) AS rating_smoothed
 FROM hist h LEFT JOIN m_cat c USING (sku) LEFT JOIN m_name n USING (sku)
 LEFT JOIN m_brand b USING (sku) LEFT JOIN cat_prior cp ON cp.category_id = c.category_id
-CROSS JOIN glob g
+CROSS JOIN global_prior g
 """
 
 
