@@ -48,8 +48,9 @@ def strip_ws(col: Column | str) -> Column:
 
 
 def is_blank(col: Column | str) -> Column:
-    """True for NULL or white-space-only strings."""
-    return F.coalesce(F.length(strip_ws(col)) == 0, F.lit(True))
+    """True for NULL or white-space-only strings (an anchored match that stops at the first letter)."""
+    c = _c(col)
+    return c.isNull() | c.rlike("^" + WS_CLASS + "*$")
 
 
 def norm_text(col: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.text import clip_rating, strip_ws, ws_or_empty
+from starlens.functions.text import clip_rating, is_blank, ws_or_empty, ws_or_null
 
 RAW_REVIEW_COLUMNS = [
     "review_id", "product_id", "rating", "text", "pros", "cons", "review_date", "review_url",
@@ -49,42 +49,39 @@ FROM e WHERE eff <> ''
 
 
 def effective_text(text, pros, cons):
-    """Body, then '\\nPros: …' and '\\nCons: …' when non-empty, stripped at both ends."""
-    t, p, c = ws_or_empty(text), ws_or_empty(pros), ws_or_empty(cons)
-    joined = F.concat(
-        t,
-        F.when(p != "", F.concat(F.lit("\nPros: "), p)).otherwise(F.lit("")),
-        F.when(c != "", F.concat(F.lit("\nCons: "), c)).otherwise(F.lit("")),
-    )
-    return strip_ws(joined)
+    """Body, then '\\nPros: …' and '\\nCons: …' when non-empty, stripped at both ends.
+
+    The parts are already collapsed and trimmed, so joining the non-empty ones with a newline
+    gives the stripped result without another pass over the text.
+    """
+    t, p, c = ws_or_null(text), ws_or_null(pros), ws_or_null(cons)
+    return F.concat_ws("\n", t, F.concat(F.lit("Pros: "), p), F.concat(F.lit("Cons: "), c))
 
 
 def extract_review_dataset(reviews: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Join reviews to their product and category and apply the cleaning rules.
 
-    Inner join on the product (a shuffle on product_id at scale; adaptive skew handling splits
-    the hot product's partition), left join to the category table, which the planner
-    broadcasts when its file statistics put it under the broadcast threshold. Rows without a rating, an SKU or any text are dropped;
-    repeated reviews stay repeated.
+    Product and category columns are cleaned on their own (much smaller) side before the join;
+    the review side drops rows with no rating or no text at all using a cheap anchored blank
+    test, and builds the effective text once per surviving row. The product join is a
+    shuffle on product_id at scale (adaptive skew handling splits the hot product), or a
+    broadcast when the planner's statistics put the product side under the threshold; the
+    category table is small and broadcast the same way. Repeated reviews stay repeated.
     """
-    r = (reviews.where(F.col("rating").isNotNull())
+    r = (reviews.where(F.col("rating").isNotNull()
+                       & ~(is_blank("text") & is_blank("pros") & is_blank("cons")))
                 .select(F.col("id").alias("review_id"), "product_id", "rating",
-                        F.col("text").alias("raw_text"), "pros", "cons", "review_date",
-                        F.col("source_url").alias("raw_review_url")))
-    p = products.select(F.col("id").alias("product_pk"), F.col("title").alias("raw_title"),
-                        F.col("brand").alias("raw_brand"), F.col("sku").alias("raw_sku"),
-                        F.col("url").alias("raw_url"), "category_id")
-    c = categories.select(F.col("id").alias("cat_id"), F.col("name").alias("raw_cat_name"))
+                        effective_text(F.col("text"), F.col("pros"), F.col("cons")).alias("text"),
+                        "pros", "cons", "review_date", ws_or_empty("source_url").alias("review_url")))
+    p = (products.select(F.col("id").alias("product_pk"), ws_or_empty("title").alias("product_name"),
+                         ws_or_empty("brand").alias("brand"), ws_or_empty("sku").alias("sku"),
+                         ws_or_empty("url").alias("product_url"), "category_id")
+                 .where(F.col("sku") != ""))
+    c = categories.select(F.col("id").alias("cat_id"), ws_or_empty("name").alias("cat_name"))
     joined = (r.join(p, r["product_id"] == p["product_pk"], "inner")
                .join(c, F.col("category_id") == F.col("cat_id"), "left"))
-    cleaned = (joined
-               .withColumn("sku", ws_or_empty("raw_sku"))
-               .withColumn("text", effective_text(F.col("raw_text"), F.col("pros"), F.col("cons")))
-               .where((F.col("sku") != "") & (F.col("text") != "")))
-    return cleaned.select(
+    return joined.select(
         "review_id", "product_id", clip_rating("rating").alias("rating"), "text", "pros", "cons",
-        "review_date", ws_or_empty("raw_review_url").alias("review_url"), "product_pk",
-        ws_or_empty("raw_title").alias("product_name"), ws_or_empty("raw_brand").alias("brand"),
-        "sku", ws_or_empty("raw_url").alias("product_url"), "category_id",
-        ws_or_empty("raw_cat_name").alias("category_name"),
+        "review_date", "review_url", "product_pk", "product_name", "brand", "sku", "product_url",
+        "category_id", F.coalesce(F.col("cat_name"), F.lit("")).alias("category_name"),
     )
