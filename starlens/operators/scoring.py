@@ -27,6 +27,27 @@ SCENARIOS = [
     Scenario("very_strict", 1.70, 1.80, 2.00, 15),
 ]
 
+# DuckDB reference query for the final scores over the views products_agg and features.
+FINAL_RATING_SCENARIOS_SQL = """
+WITH f AS (
+  SELECT sku, least(greatest(coalesce(sent_neg_share, 0.0), 0.0), 1.0) AS neg,
+         least(greatest(coalesce(mismatch_share, 0.0), 0.0), 1.0) AS mis,
+         least(greatest(coalesce(relevant_share, 0.0), 0.0), 1.0) AS rel
+  FROM features
+), m AS (
+  SELECT a.*, least(greatest(a.rating_smoothed, 1.0), 5.0) AS base_score,
+         coalesce(f.neg, 0.0) AS neg, coalesce(f.mis, 0.0) AS mis,
+         CASE WHEN f.sku IS NULL THEN 1.0 ELSE f.rel END AS rel
+  FROM products_agg a LEFT JOIN f ON f.sku = a.sku
+)
+SELECT sku, brand, category_id, category_name, reviews_count, rating_raw, rating_smoothed, base_score,
+  least(greatest(base_score - 0.4 * pow(neg, 1.0) * (1 + 0.5 * mis) * (0.5 + 0.5 * rel) * least(1.0, reviews_count / 10.0), 1.0), 5.0) AS final_score__soft,
+  least(greatest(base_score - 0.8 * pow(neg, 1.2) * (1 + 1.0 * mis) * (0.5 + 0.5 * rel) * least(1.0, reviews_count / 10.0), 1.0), 5.0) AS final_score__balanced,
+  least(greatest(base_score - 1.3 * pow(neg, 1.5) * (1 + 1.5 * mis) * (0.5 + 0.5 * rel) * least(1.0, reviews_count / 10.0), 1.0), 5.0) AS final_score__strict,
+  least(greatest(base_score - 1.7 * pow(neg, 1.8) * (1 + 2.0 * mis) * (0.5 + 0.5 * rel) * least(1.0, reviews_count / 15.0), 1.0), 5.0) AS final_score__very_strict
+FROM m
+"""
+
 FINAL_COLUMNS = ["sku", "brand", "category_id", "category_name", "reviews_count",
                  "rating_raw", "rating_smoothed", "base_score"]
 

@@ -19,6 +19,46 @@ LOGISTICS_MARKERS = [
 ]
 SHORT_TEXT_CHARS = 150
 
+_LOGISTICS_SQL = " OR ".join(f"contains(lower(r.text), '{m.replace(chr(39), chr(39) * 2)}')" for m in LOGISTICS_MARKERS)
+
+# DuckDB reference query for the classified reviews of model 'tri-sent-small' over the view
+# raw_reviews: softmax when given logits, first label on ties, latest output per review.
+CLASSIFY_REVIEWS_SQL = """
+WITH mo AS (SELECT DISTINCT review_id, scores, is_logits, scored_at FROM model_outputs WHERE model = 'tri-sent-small'),
+p AS (
+  SELECT review_id, scored_at,
+    CASE WHEN is_logits THEN list_transform(scores, lambda x: {'label': x.label,
+            'score': exp(x.score - list_max(list_transform(scores, lambda y: y.score)))
+                     / list_sum(list_transform(scores, lambda y: exp(y.score - list_max(list_transform(scores, lambda z: z.score)))))})
+         ELSE scores END AS probs
+  FROM mo),
+t AS (SELECT review_id, scored_at,
+        list_filter(probs, lambda x: x.score = list_max(list_transform(probs, lambda y: y.score)))[1] AS top FROM p),
+best AS (SELECT review_id, max({'s': scored_at, 'p': top.score, 'l': top.label}) AS b FROM t GROUP BY review_id),
+c AS (
+  SELECT r.review_id, r.sku, r.rating, r.text, b.b.l AS sent_label_raw, b.b.p AS sent_score,
+    CASE WHEN contains(lower(coalesce(b.b.l, '')), 'neg') THEN 'neg'
+         WHEN contains(lower(coalesce(b.b.l, '')), 'neu') THEN 'neu'
+         WHEN contains(lower(coalesce(b.b.l, '')), 'pos') THEN 'pos' ELSE 'neu' END AS sentiment,
+    NOT ((""" + _LOGISTICS_SQL + """) AND length(r.text) < 150) AS relevant_quality
+  FROM raw_reviews r JOIN best b ON b.review_id = r.review_id
+)
+SELECT *, (sentiment = 'neg' AND rating >= 4) OR (sentiment = 'pos' AND rating <= 2) AS mismatch FROM c
+"""
+
+# DuckDB reference query for per-SKU sentiment features over the view classified_reviews.
+SKU_SENTIMENT_FEATURES_SQL = """
+SELECT sku, CAST(count(*) AS BIGINT) AS reviews_count,
+  CAST(count(*) FILTER (WHERE sentiment = 'pos') AS BIGINT) AS sent_pos,
+  CAST(count(*) FILTER (WHERE sentiment = 'neu') AS BIGINT) AS sent_neu,
+  CAST(count(*) FILTER (WHERE sentiment = 'neg') AS BIGINT) AS sent_neg,
+  avg(CAST(relevant_quality AS DOUBLE)) AS relevant_share, avg(CAST(mismatch AS DOUBLE)) AS mismatch_share,
+  avg(sent_score) AS avg_sent_score,
+  count(*) FILTER (WHERE sentiment = 'pos') / count(*) AS sent_pos_share,
+  count(*) FILTER (WHERE sentiment = 'neg') / count(*) AS sent_neg_share
+FROM classified_reviews GROUP BY sku
+"""
+
 
 def is_logistics(text, markers: list[str] = LOGISTICS_MARKERS, min_len: int = SHORT_TEXT_CHARS):
     """Short text (under ``min_len`` characters) that mentions a logistics marker."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from starlens.functions.text import WS_CLASS_RE2
 from starlens.functions.urls import DEFAULT_BASE
-from starlens.operators import analytics, dataset, quality, smoothing, urls
+from starlens.operators import analytics, dataset, quality, scoring, sentiment, smoothing, urls
 
 
 def _fill(sql: str) -> str:
@@ -25,8 +25,33 @@ def over_raw_reviews(sql: str) -> str:
     return _fill(sql).replace("FROM raw_reviews", f"FROM ({raw_reviews_sql()})")
 
 
+def with_views(sql: str, views: dict[str, str]) -> str:
+    """Prefix ``sql`` (which must not start with WITH) by CTEs defining ``views``."""
+    ctes = ",\n".join(f"{name} AS ({body})" for name, body in views.items())
+    body = sql.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
+def classified_sql() -> str:
+    return with_views(sentiment.CLASSIFY_REVIEWS_SQL, {"raw_reviews": raw_reviews_sql()})
+
+
+def features_sql() -> str:
+    return with_views(sentiment.SKU_SENTIMENT_FEATURES_SQL, {"classified_reviews": classified_sql()})
+
+
+def final_scores_sql() -> str:
+    return with_views(scoring.FINAL_RATING_SCENARIOS_SQL, {
+        "products_agg": over_raw_reviews(smoothing.SMOOTH_SKU_RATINGS_SQL), "features": features_sql()})
+
+
 def oracle_statements() -> dict[str, str]:
     return {
+        "classify_reviews": classified_sql(),
+        "sku_sentiment_features": features_sql(),
+        "final_rating_scenarios": final_scores_sql(),
         "extract_review_dataset": raw_reviews_sql(),
         "smooth_sku_ratings": over_raw_reviews(smoothing.SMOOTH_SKU_RATINGS_SQL),
         "product_rating_stats": _fill(analytics.PRODUCT_RATING_STATS_SQL),
