@@ -54,6 +54,50 @@ FROM k JOIN tot ON tot.category_id IS NOT DISTINCT FROM k.category_id
 GROUP BY k.category_id, k.spec_key
 """
 
+# DuckDB reference query for trailing three-month SKU ratings over the view raw_reviews.
+ROLLING_SKU_RATING_SQL = """
+WITH m AS (
+  SELECT sku, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS n, sum(rating) AS s
+  FROM raw_reviews WHERE review_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.sku, a.month, CAST(sum(b.n) AS BIGINT) AS reviews_3m, sum(b.s) / sum(b.n) AS avg_3m
+FROM m a JOIN m b ON a.sku = b.sku AND b.month BETWEEN a.month - INTERVAL 2 MONTH AND a.month
+GROUP BY a.sku, a.month
+"""
+
+# DuckDB reference query for drift alerts over the view raw_reviews.
+RATING_DRIFT_ALERTS_SQL = """
+WITH d AS (SELECT * FROM raw_reviews WHERE review_date IS NOT NULL),
+mx AS (SELECT max(review_date) AS latest FROM d),
+g AS (
+  SELECT sku,
+    CAST(count(*) FILTER (WHERE review_date > latest - INTERVAL 90 DAY) AS BIGINT) AS recent_n,
+    avg(rating) FILTER (WHERE review_date > latest - INTERVAL 90 DAY) AS recent_avg,
+    CAST(count(*) FILTER (WHERE review_date <= latest - INTERVAL 90 DAY) AS BIGINT) AS earlier_n,
+    avg(rating) FILTER (WHERE review_date <= latest - INTERVAL 90 DAY) AS earlier_avg
+  FROM d, mx GROUP BY sku
+)
+SELECT *, recent_avg - earlier_avg AS drift FROM g
+WHERE recent_n >= 5 AND earlier_n >= 5 AND abs(recent_avg - earlier_avg) >= 1.0
+"""
+
+# DuckDB reference query for the monthly logistics share over the view raw_reviews.
+LOGISTICS_SHARE_BY_MONTH_SQL = """
+WITH d AS (
+  SELECT category_id, CAST(date_trunc('month', review_date) AS DATE) AS month,
+    ((contains(lower(text), 'доставка') OR contains(lower(text), 'нова пошта') OR contains(lower(text), 'кур''єр')
+      OR contains(lower(text), 'упаковк') OR contains(lower(text), 'сервіс') OR contains(lower(text), 'менеджер')
+      OR contains(lower(text), 'оплата') OR contains(lower(text), 'кредит') OR contains(lower(text), 'розстрочк')
+      OR contains(lower(text), 'повернен') OR contains(lower(text), 'гаранті') OR contains(lower(text), 'обмін'))
+     AND length(text) < 150) AS logistics
+  FROM raw_reviews WHERE review_date IS NOT NULL
+)
+SELECT category_id, month, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (WHERE logistics) AS BIGINT) AS logistics,
+       count(*) FILTER (WHERE logistics) / count(*) AS share
+FROM d GROUP BY category_id, month
+"""
+
 
 def month_of(date: Column) -> Column:
     return F.trunc(date, "month")

@@ -16,6 +16,12 @@ from starlens.session import ship_package
 
 SMALL_DISTINCT = 200
 
+# DuckDB reference query (exact counts) for products with at least 1% of all reviews.
+HEAVY_HITTER_PRODUCTS_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS reviews_estimate FROM product_reviews GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM product_reviews)
+"""
+
 
 def distinct_skus_per_category(raw_reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct SKUs per category: HyperLogLog++ estimate, made exact for small groups.

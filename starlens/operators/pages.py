@@ -35,6 +35,40 @@ DETAIL_LINE_MARKERS = ["Продавець:", "Серія:", "Колір:", "В
 BRAND_SPEC_KEYS = ["Бренд", "Brand", "Виробник", "Производитель", "Марка"]
 SKU_SPEC_KEYS = ["Артикул", "Код", "Код виробника", "Код товара", "Модель", "SKU", "Part Number"]
 MAX_REVIEW_PAGES = 200
+# DuckDB reference query for the newest product page per product URL.
+LATEST_PRODUCT_PAGES_SQL = """
+SELECT product_url, arg_max(page_id, (fetched_at, batch_id, page_id)) AS page_id,
+       arg_max(batch_id, (fetched_at, batch_id, page_id)) AS batch_id, max(fetched_at) AS fetched_at,
+       CAST(count(*) AS BIGINT) AS pages
+FROM page_snapshots WHERE kind = 'product' AND product_url IS NOT NULL GROUP BY product_url
+"""
+
+# DuckDB reference query for the kept review pages of each product fetch.
+LIMIT_REVIEW_PAGES_SQL = """
+WITH r AS (
+  SELECT page_id, batch_id, product_url, page_url, page_seq,
+         row_number() OVER (PARTITION BY batch_id, product_url ORDER BY page_seq, page_id) AS idx,
+         row_number() OVER (PARTITION BY batch_id, product_url, page_url ORDER BY page_seq, page_id) AS seen
+  FROM page_snapshots WHERE kind = 'reviews'
+), s AS (
+  SELECT *, min(CASE WHEN seen > 1 THEN idx END) OVER (PARTITION BY batch_id, product_url) AS stop FROM r
+)
+SELECT page_id, batch_id, product_url, page_url, page_seq FROM s
+WHERE idx < coalesce(stop, 2147483647) AND idx <= 200
+"""
+
+# DuckDB reference query for products rejected because a review page is a challenge page.
+QUARANTINE_BLOCKED_PAGES_SQL = """
+SELECT product_url, CAST(count(*) AS BIGINT) AS blocked_pages, min(page_id) AS first_blocked_page_id
+FROM page_snapshots
+WHERE kind = 'reviews' AND product_url IS NOT NULL AND (
+  contains(lower(html), 'cf-chl-') OR contains(lower(html), '/cdn-cgi/challenge')
+  OR contains(lower(html), '/cdn-cgi/l/chk_captcha') OR contains(lower(html), 'managed challenge')
+  OR contains(lower(html), 'just a moment') OR contains(lower(html), 'checking your browser')
+  OR contains(lower(html), 'cf-ray'))
+GROUP BY product_url
+"""
+
 
 _PAIR = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 _JSONLD = T.StructType([

@@ -44,6 +44,23 @@ FROM catalog_products p WHERE p.category_id IS NOT NULL
 GROUP BY p.category_id
 """
 
+# DuckDB reference query for the per-batch feed audit (NULL equals NULL throughout).
+FEED_BATCH_AUDIT_SQL = """
+WITH b AS (SELECT batch_id, count(*) AS rows, max(fetched_at) AS latest FROM review_feed GROUP BY batch_id),
+d AS (SELECT batch_id, sum(c - 1) AS exact_repeats FROM (
+        SELECT batch_id, count(*) AS c FROM review_feed
+        GROUP BY batch_id, product_url, page_seq, pos, fetched_at, rating, date_text, text, pros, cons) GROUP BY batch_id),
+c AS (SELECT DISTINCT batch_id, product_url, page_seq, pos, rating, date_text, text, pros, cons FROM review_feed),
+r AS (SELECT batch_id, count(*) FILTER (WHERE first_batch < batch_id) AS replays FROM (
+        SELECT batch_id, min(batch_id) OVER (PARTITION BY product_url, page_seq, pos, rating, date_text, text, pros, cons)
+               AS first_batch FROM c) GROUP BY batch_id),
+l AS (SELECT f.batch_id, count(*) FILTER (WHERE f.fetched_at < b.latest - INTERVAL 1 DAY) AS late
+      FROM review_feed f JOIN b USING (batch_id) GROUP BY f.batch_id)
+SELECT b.batch_id, CAST(b.rows AS BIGINT) AS rows, CAST(d.exact_repeats AS BIGINT) AS exact_repeats,
+       CAST(r.replays AS BIGINT) AS replays, CAST(l.late AS BIGINT) AS late
+FROM b JOIN d USING (batch_id) JOIN r USING (batch_id) JOIN l USING (batch_id)
+"""
+
 
 def feed_batch_audit(feed: DataFrame) -> DataFrame:
     """Per batch: rows, exact re-deliveries, replays of earlier batches and late arrivals.

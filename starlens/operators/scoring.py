@@ -48,6 +48,31 @@ SELECT sku, brand, category_id, category_name, reviews_count, rating_raw, rating
 FROM m
 """
 
+# DuckDB reference queries over the view final_scores.
+CATEGORY_SUMMARY_SQL = """
+SELECT category_id, category_name, CAST(count(*) AS BIGINT) AS skus, avg(base_score) AS avg_base,
+       avg(final_score__balanced) AS avg_final_balanced
+FROM final_scores WHERE category_id IS NOT NULL AND category_name IS NOT NULL GROUP BY 1, 2
+"""
+
+BRAND_SUMMARY_SQL = """
+SELECT brand, CAST(count(*) AS BIGINT) AS skus, CAST(sum(reviews_count) AS BIGINT) AS reviews,
+       avg(base_score) AS avg_base, avg(final_score__balanced) AS avg_final_balanced
+FROM final_scores WHERE brand IS NOT NULL GROUP BY brand
+"""
+
+CATEGORY_RANK_SHIFT_SQL = """
+WITH r AS (
+  SELECT category_id, sku,
+    CAST(row_number() OVER (PARTITION BY category_id ORDER BY rating_raw DESC, sku COLLATE "C") AS INTEGER) AS raw_rank,
+    CAST(row_number() OVER (PARTITION BY category_id ORDER BY final_score__balanced DESC, sku COLLATE "C") AS INTEGER)
+      AS final_rank
+  FROM final_scores WHERE category_id IS NOT NULL
+)
+SELECT *, raw_rank - final_rank AS shift FROM r WHERE abs(raw_rank - final_rank) >= 5
+"""
+
+
 FINAL_COLUMNS = ["sku", "brand", "category_id", "category_name", "reviews_count",
                  "rating_raw", "rating_smoothed", "base_score"]
 

@@ -59,6 +59,32 @@ SELECT sku, CAST(count(*) AS BIGINT) AS reviews_count,
 FROM classified_reviews GROUP BY sku
 """
 
+# DuckDB reference query for annotator agreement over distinct non-NULL labels.
+ANNOTATOR_AGREEMENT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sentiment_labels WHERE label IS NOT NULL),
+a AS (SELECT review_id, count(DISTINCT annotator_id) AS annotators FROM d GROUP BY review_id),
+s AS (SELECT review_id, label, count(DISTINCT annotator_id) AS same_label FROM d GROUP BY review_id, label)
+SELECT d.annotator_id, CAST(count(*) AS BIGINT) AS labels,
+       CAST(count(*) FILTER (WHERE a.annotators >= 2) AS BIGINT) AS shared,
+       CAST(count(*) FILTER (WHERE s.same_label >= 2) AS BIGINT) AS agreements,
+       CASE WHEN count(*) FILTER (WHERE a.annotators >= 2) > 0
+            THEN count(*) FILTER (WHERE s.same_label >= 2) / count(*) FILTER (WHERE a.annotators >= 2) END
+         AS agreement_rate
+FROM d JOIN a USING (review_id) JOIN s USING (review_id, label) GROUP BY d.annotator_id
+"""
+
+# DuckDB reference query for mismatches per category and star over the view classified_reviews
+# (which must carry category_id).
+MISMATCH_BY_CATEGORY_SQL = """
+SELECT category_id, rating, CAST(count(*) AS BIGINT) AS reviews,
+  CAST(count(*) FILTER (WHERE sentiment = 'neg') AS BIGINT) AS neg,
+  CAST(count(*) FILTER (WHERE sentiment = 'neu') AS BIGINT) AS neu,
+  CAST(count(*) FILTER (WHERE sentiment = 'pos') AS BIGINT) AS pos,
+  CAST(count(*) FILTER (WHERE mismatch) AS BIGINT) AS mismatches,
+  count(*) FILTER (WHERE mismatch) / count(*) AS mismatch_rate
+FROM classified_reviews GROUP BY category_id, rating
+"""
+
 
 def is_logistics(text, markers: list[str] = LOGISTICS_MARKERS, min_len: int = SHORT_TEXT_CHARS):
     """Short text (under ``min_len`` characters) that mentions a logistics marker."""

@@ -56,6 +56,38 @@ LEFT JOIN m_brand b USING (sku) LEFT JOIN cat_prior cp ON cp.category_id = c.cat
 CROSS JOIN global_prior g
 """
 
+# DuckDB reference query for the published priors over the view raw_reviews.
+CATEGORY_STAR_PRIORS_SQL = """
+WITH pools AS (
+  SELECT 'global' AS scope, CAST(NULL AS BIGINT) AS category_id, rating FROM raw_reviews
+  UNION ALL
+  SELECT 'category', category_id, rating FROM raw_reviews WHERE category_id IS NOT NULL
+), g AS (
+  SELECT scope, category_id, count(rating) AS n,
+    count(*) FILTER (WHERE rating = 1) AS c1, count(*) FILTER (WHERE rating = 2) AS c2,
+    count(*) FILTER (WHERE rating = 3) AS c3, count(*) FILTER (WHERE rating = 4) AS c4,
+    count(*) FILTER (WHERE rating = 5) AS c5
+  FROM pools GROUP BY scope, category_id
+  UNION ALL
+  SELECT 'global', NULL, 0, 0, 0, 0, 0, 0 WHERE NOT EXISTS (SELECT 1 FROM raw_reviews)
+)
+SELECT scope, category_id, CAST(n AS BIGINT) AS reviews,
+  CASE WHEN n > 0 THEN 20.0 * c1 / n ELSE 4.0 END AS alpha_1,
+  CASE WHEN n > 0 THEN 20.0 * c2 / n ELSE 4.0 END AS alpha_2,
+  CASE WHEN n > 0 THEN 20.0 * c3 / n ELSE 4.0 END AS alpha_3,
+  CASE WHEN n > 0 THEN 20.0 * c4 / n ELSE 4.0 END AS alpha_4,
+  CASE WHEN n > 0 THEN 20.0 * c5 / n ELSE 4.0 END AS alpha_5,
+  CASE WHEN n > 0 THEN (1.0 * c1 + 2 * c2 + 3 * c3 + 4 * c4 + 5 * c5) / n ELSE 3.0 END AS prior_mean
+FROM g
+"""
+
+# DuckDB reference query for the top-k smoothing adjustments over the view products_agg.
+LARGEST_RATING_ADJUSTMENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY abs(rating_smoothed - rating_raw) DESC, sku COLLATE "C") AS INTEGER) AS rank,
+       sku, reviews_count, rating_raw, rating_smoothed, rating_smoothed - rating_raw AS adjustment
+FROM products_agg ORDER BY abs(rating_smoothed - rating_raw) DESC, sku COLLATE "C" LIMIT 20
+"""
+
 
 def star_counts(rating: Column) -> list[Column]:
     return [F.count_if(rating == k).alias(f"n_{k}") for k in STARS]

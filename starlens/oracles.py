@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from starlens.functions.text import WS_CLASS_RE2
 from starlens.functions.urls import DEFAULT_BASE
-from starlens.operators import analytics, dataset, quality, scoring, sentiment, smoothing, urls
+from starlens.operators import analytics, approx, dataset, pages, quality, scoring, sentiment, smoothing, urls
 
 
 def _fill(sql: str) -> str:
@@ -47,8 +47,36 @@ def final_scores_sql() -> str:
         "products_agg": over_raw_reviews(smoothing.SMOOTH_SKU_RATINGS_SQL), "features": features_sql()})
 
 
+def classified_with_category_sql() -> str:
+    sql = sentiment.CLASSIFY_REVIEWS_SQL.replace("SELECT r.review_id, r.sku,", "SELECT r.review_id, r.category_id, r.sku,")
+    return with_views(sql, {"raw_reviews": raw_reviews_sql()})
+
+
+def over(sql: str, **views: str) -> str:
+    return with_views(_fill(sql), views)
+
+
 def oracle_statements() -> dict[str, str]:
+    raw = raw_reviews_sql()
+    agg = over_raw_reviews(smoothing.SMOOTH_SKU_RATINGS_SQL)
+    final = final_scores_sql()
     return {
+        "feed_batch_audit": _fill(quality.FEED_BATCH_AUDIT_SQL),
+        "annotator_agreement": _fill(sentiment.ANNOTATOR_AGREEMENT_SQL),
+        "mismatch_by_category": over(sentiment.MISMATCH_BY_CATEGORY_SQL, classified_reviews=classified_with_category_sql()),
+        "canonicalize_product_urls": _fill(urls.CANONICALIZE_PRODUCT_URLS_SQL),
+        "latest_product_pages": _fill(pages.LATEST_PRODUCT_PAGES_SQL),
+        "limit_review_pages": _fill(pages.LIMIT_REVIEW_PAGES_SQL),
+        "quarantine_blocked_pages": _fill(pages.QUARANTINE_BLOCKED_PAGES_SQL),
+        "category_star_priors": over(smoothing.CATEGORY_STAR_PRIORS_SQL, raw_reviews=raw),
+        "largest_rating_adjustments": over(smoothing.LARGEST_RATING_ADJUSTMENTS_SQL, products_agg=agg),
+        "rolling_sku_rating": over(analytics.ROLLING_SKU_RATING_SQL, raw_reviews=raw),
+        "rating_drift_alerts": over(analytics.RATING_DRIFT_ALERTS_SQL, raw_reviews=raw),
+        "logistics_share_by_month": over(analytics.LOGISTICS_SHARE_BY_MONTH_SQL, raw_reviews=raw),
+        "category_summary": over(scoring.CATEGORY_SUMMARY_SQL, final_scores=final),
+        "brand_summary": over(scoring.BRAND_SUMMARY_SQL, final_scores=final),
+        "category_rank_shift": over(scoring.CATEGORY_RANK_SHIFT_SQL, final_scores=final),
+        "heavy_hitter_products": _fill(approx.HEAVY_HITTER_PRODUCTS_SQL),
         "classify_reviews": classified_sql(),
         "sku_sentiment_features": features_sql(),
         "final_rating_scenarios": final_scores_sql(),
