@@ -130,14 +130,15 @@ def spec_sku_disagreement(products: DataFrame, key: str = SPEC_SKU_KEY) -> DataF
 
 
 def validate_review_store(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows of the review store breaking each rule the rating jobs rely on, as (rule, rows, share)."""
+    """Rows of the review store breaking each rule the rating jobs rely on, as (rule, rows, share).
+
+    Repeated keys are counted from a grouped count per store key (partial aggregation, so a
+    heavily repeated key is combined map-side); every other rule is a conditional count in one
+    pass over the reviews joined to their product.
+    """
     p = products.select(F.col("id").alias("product_id"), F.col("sku").alias("_sku"),
                         F.col("url").alias("_url"), F.lit(True).alias("_known"))
     x = reviews.join(p, "product_id", "left")
-    dup = F.row_number().over(Window.partitionBy(
-        "product_id", "review_date", "rating", text_prefix("text"))
-        .orderBy("id")) > 1
-    x = x.withColumn("_dup", dup)
     no_text = is_blank("text") & is_blank("pros") & is_blank("cons")
     rules = {
         "rating_null": F.col("rating").isNull(),
@@ -148,9 +149,14 @@ def validate_review_store(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "unknown_product": F.col("_known").isNull(),
         "product_without_sku": F.col("_known").isNotNull() & (ws_or_empty("_sku") == ""),
         "source_url_mismatch": F.col("_known").isNotNull() & (F.col("source_url") != comments_url(F.col("_url"))),
-        "repeated_key": F.col("_dup"),
     }
-    agg = x.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in rules.items()])
-    stack = F.array(*[F.struct(F.lit(k).alias("rule"), F.col(k).alias("rows")) for k in rules])
-    return agg.select("_n", F.inline(stack)).select(
+    agg = x.agg(F.count(F.lit(1)).alias("_n"),
+                *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in rules.items()])
+    repeats = (reviews.groupBy("product_id", "review_date", "rating", text_prefix("text").alias("_p"))
+               .agg(F.count(F.lit(1)).alias("_c"))
+               .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long").alias("repeated_key")))
+    names = [*rules, "repeated_key"]
+    stack = F.array(*[F.struct(F.lit(k).alias("rule"), F.col(k).cast("long").alias("rows")) for k in names])
+    both = agg.select("_n", *rules).withColumn("repeated_key", repeats.scalar())
+    return both.select("_n", F.inline(stack)).select(
         "rule", "rows", F.when(F.col("_n") > 0, F.col("rows") / F.col("_n")).alias("share"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.schemas import INPUT_SCHEMAS
@@ -31,12 +32,13 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def write_stage(df: DataFrame, path: str, schema: T.StructType | None = None) -> int:
     """Overwrite ``path`` with ``df`` (cast to ``schema`` when given); return the row count.
 
-    The count comes from the written files, so the plan is not run twice.
+    The count is observed while writing, so the plan is not run twice.
     """
     if schema is not None:
         df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    df.write.mode("overwrite").parquet(path)
-    rows = df.sparkSession.read.parquet(path).count()
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    rows = int(seen.get["rows"])
     log.info("wrote %s rows=%d", path, rows)
     return rows
 
