@@ -19,6 +19,7 @@ from starlens.functions.html import parse_page
 from starlens.functions.text import WS_CLASS, contains_any, strip_ws
 from starlens.functions.urls import canonical_product_url, comments_url, source_product_id
 from starlens.session import ship_package
+from starlens.sources.tables import spread_for_heavy_work
 
 # Lower-cased markers of anti-bot challenge pages.
 CHALLENGE_MARKERS = [
@@ -96,7 +97,7 @@ def parse_pages(pages: DataFrame, want: tuple[str, ...], keep: tuple[str, ...] =
     """
     want_set = frozenset(want)
     ship_package(pages.sparkSession)
-    base = pages.select("page_id", *keep, "html")
+    base = spread_for_heavy_work(pages.select("page_id", *keep, "html"), "page_id")
     fields = [f for f in base.schema.fields if f.name != "html"]
     for part in want:
         fields.extend(_PARTS[part])
