@@ -60,9 +60,16 @@ def sku_sentiment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stage(spark, out, schemas.FEATURES)
 
 
+def _smoothed(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Per-SKU smoothing with the additive slice table written once to the work folder."""
+    path = os.path.join(new_run_dir(spark, "rating_slices"), "rating_slices")
+    write_stage(smoothing.rating_slices(raw), path, schemas.RATING_SLICES)
+    return smoothing.smooth_from_written_slices(read_stage(spark, path, schemas.RATING_SLICES))
+
+
 def smooth_sku_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(new_run_dir(spark, "products_agg"), "products_agg")
-    write_stage(smoothing.smooth_sku_ratings(raw_reviews(spark, tables_dir)), out, schemas.PRODUCTS_AGG)
+    write_stage(_smoothed(spark, raw_reviews(spark, tables_dir)), out, schemas.PRODUCTS_AGG)
     return read_stage(spark, out, schemas.PRODUCTS_AGG)
 
 
@@ -73,7 +80,7 @@ def category_star_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _final_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final scores as one lazy plan (smoothing and features both branch from raw_reviews)."""
     raw = raw_reviews(spark, tables_dir)
-    agg = smoothing.smooth_sku_ratings(raw)
+    agg = _smoothed(spark, raw)
     feats = sentiment.sku_sentiment_features(
         sentiment.classify_reviews(raw, _t(spark, tables_dir, "model_outputs")))
     return scoring.final_rating_scenarios(agg, feats)
@@ -125,11 +132,11 @@ def sku_penalty_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_reviews(spark, tables_dir)
     feats = sentiment.sku_sentiment_features(
         sentiment.classify_reviews(raw, _t(spark, tables_dir, "model_outputs")))
-    return scoring.sku_penalty_breakdown(smoothing.smooth_sku_ratings(raw), feats)
+    return scoring.sku_penalty_breakdown(_smoothed(spark, raw), feats)
 
 
 def largest_rating_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smoothing.largest_rating_adjustments(smoothing.smooth_sku_ratings(raw_reviews(spark, tables_dir)))
+    return smoothing.largest_rating_adjustments(_smoothed(spark, raw_reviews(spark, tables_dir)))
 
 
 def mismatch_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,7 +381,7 @@ def approx_near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def fit_dirichlet_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.fit_dirichlet_prior(smoothing.smooth_sku_ratings(raw_reviews(spark, tables_dir)))
+    return approx.fit_dirichlet_prior(_smoothed(spark, raw_reviews(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- models

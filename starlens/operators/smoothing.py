@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.session import broadcast_if_small
+
 
 STARS = [1, 2, 3, 4, 5]
 PRIOR_STRENGTH = 20.0
@@ -116,20 +118,22 @@ def star_priors(slices: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFram
     """The global prior (category_id NULL) and one prior per non-NULL category.
 
     alpha_k = strength × share of k stars in the pool; prior_mean = Σ k·alpha_k / strength.
-    An empty dataset gives a uniform global prior.
+    Both come from one per-category aggregate (the NULL category is its own group and counts
+    only toward the global pool). An empty dataset gives a uniform global prior.
     """
     sums = [F.sum(c).cast("long").alias(c) for c in N_COLS]
-    cat = slices.where(F.col("category_id").isNotNull()).groupBy("category_id").agg(*sums)
-    cat = cat.select(F.lit("category").alias("scope"), "category_id", *N_COLS)
-    glob = slices.agg(*sums).select(F.lit("global").alias("scope"),
-                                    F.lit(None).cast("long").alias("category_id"), *N_COLS)
-    pools = glob.unionByName(cat).withColumn("reviews", _total().cast("long"))
+    per_cat = slices.groupBy("category_id").agg(*sums)
+    cat = (per_cat.where(F.col("category_id").isNotNull())
+           .select(F.lit("category").alias("scope"), "category_id", *N_COLS))
+    glob = per_cat.agg(*sums).select(F.lit("global").alias("scope"),
+                                     F.lit(None).cast("long").alias("category_id"), *N_COLS)
+    pools = glob.unionByName(cat).withColumn("reviews", F.coalesce(_total(), F.lit(0)).cast("long"))
     alphas = [
         F.when(F.col("reviews") > 0, F.lit(strength) * F.coalesce(F.col(f"n_{k}"), F.lit(0)) / F.col("reviews"))
          .otherwise(F.lit(strength / len(STARS))).alias(f"alpha_{k}")
         for k in STARS
     ]
-    out = pools.select("scope", "category_id", F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"), *alphas)
+    out = pools.select("scope", "category_id", "reviews", *alphas)
     mean = sum((F.col(f"alpha_{k}") * k for k in STARS), F.lit(0.0)) / F.lit(strength)
     return out.withColumn("prior_mean", mean)
 
@@ -137,7 +141,7 @@ def star_priors(slices: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFram
 MODE_COLS = ["category_id", "category_name", "brand"]
 
 
-def sku_ratings(slices: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFrame:
+def sku_ratings(slices: DataFrame, strength: float = PRIOR_STRENGTH, priors: DataFrame | None = None) -> DataFrame:
     """products_agg: histogram, count, modal metadata, raw mean and smoothed rating per SKU.
 
     Slices are shuffled once by sku. Each modal column is the value with the largest review
@@ -157,8 +161,11 @@ def sku_ratings(slices: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFram
     ]
     hist = t.groupBy("sku").agg(*[F.sum(c).cast("long").alias(c) for c in N_COLS], *modes)
     hist = hist.withColumn("reviews_count", _total().cast("long")).withColumn("_s", _weighted_sum())
-    # One row per category: adaptive execution measures it and broadcasts it when small.
-    priors = star_priors(slices, strength).select(F.col("category_id").alias("_pcat"), F.col("prior_mean").alias("_m"))
+    # One row per category (plus the global row). Callers that have the slices written pass
+    # ``priors`` already size-checked for broadcast; otherwise adaptive execution decides.
+    if priors is None:
+        priors = star_priors(slices, strength)
+    priors = priors.select(F.col("category_id").alias("_pcat"), F.col("prior_mean").alias("_m"))
     out = hist.join(priors, hist["category_id"].eqNullSafe(priors["_pcat"]), "left")
     return out.select(
         "sku", *N_COLS, "reviews_count", "category_id", "category_name", "brand",
@@ -172,6 +179,16 @@ def smooth_sku_ratings(raw_reviews: DataFrame, strength: float = PRIOR_STRENGTH)
     return sku_ratings(rating_slices(raw_reviews), strength)
 
 
+def smooth_from_written_slices(slices: DataFrame, strength: float = PRIOR_STRENGTH) -> DataFrame:
+    """Smoothed ratings from a written slice table, with the priors broadcast after a size check.
+
+    The slice table is small next to the reviews and already materialized, so counting the
+    priors is cheap; the SKU histogram keeps its partitioning by sku through the lookup.
+    """
+    priors = broadcast_if_small(star_priors(slices, strength), 100_000)
+    return sku_ratings(slices, strength, priors)
+
+
 def largest_rating_adjustments(products_agg: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` SKUs whose smoothed rating moved furthest from the raw mean (a top-k report)."""
     adj = products_agg.select(

@@ -85,7 +85,7 @@ def rating_refresh_run(spark: SparkSession, tables_dir: str, run_dir: str | None
         write_stage(df, path["rating_slices"], schemas.RATING_SLICES)
 
     def agg():
-        df = smoothing.sku_ratings(read_stage(spark, path["rating_slices"], schemas.RATING_SLICES))
+        df = smoothing.smooth_from_written_slices(read_stage(spark, path["rating_slices"], schemas.RATING_SLICES))
         write_stage(df, path["products_agg"], schemas.PRODUCTS_AGG)
 
     def final():
