@@ -226,8 +226,11 @@ def compare_models(spark: SparkSession, sample: DataFrame, outputs: DataFrame,
 
 
 def human_labels(labels: DataFrame) -> DataFrame:
-    """Majority human label per review (non-NULL labels; reviews with a tied majority are skipped)."""
-    counts = labels.where(F.col("label").isNotNull()).groupBy("review_id", "label").count()
+    """Majority human label per review (non-NULL labels; reviews with a tied majority are skipped).
+
+    An identical repeated row is one vote: a re-delivered label is not a second opinion.
+    """
+    counts = labels.where(F.col("label").isNotNull()).distinct().groupBy("review_id", "label").count()
     top = counts.groupBy("review_id").agg(F.max("count").alias("top"))
     winners = counts.join(top, "review_id").where(F.col("count") == F.col("top"))
     return (winners.groupBy("review_id")
