@@ -209,25 +209,49 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def distinct_texts(shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one row per distinct normalized text of a product, review ids per such text).
+
+    Identical texts are never reported as near-duplicates of each other, so the pair search runs
+    over distinct texts only; a text copied thousands of times costs one row, not a quadratic
+    number of candidate pairs.
+    """
+    reps = (shingled.groupBy("product_id", "norm")
+            .agg(F.min("id").alias("id"), F.first("h").alias("h")))
+    members = shingled.select(F.col("id").alias("member"), "product_id", "norm")
+    return reps, members
+
+
 def verify_pairs(candidates: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
     """Exact Jaccard of candidate pairs; keep pairs at or above ``threshold`` with different norm texts."""
     a = shingled.select(F.col("id").alias("id_a"), F.col("h").alias("ha"), F.col("norm").alias("na"))
     b = shingled.select(F.col("id").alias("id_b"), F.col("h").alias("hb"), F.col("norm").alias("nb"))
     x = candidates.join(a, "id_a").join(b, "id_b").withColumn("similarity", jaccard(F.col("ha"), F.col("hb")))
     return (x.where((F.col("similarity") >= threshold) & (F.col("na") != F.col("nb")))
-             .select("id_a", "id_b", "product_id", "similarity"))
+             .select("id_a", "id_b", "product_id", "similarity", "na", "nb"))
+
+
+def expand_to_reviews(text_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Every review pair behind each matched pair of distinct texts, ordered id_a < id_b."""
+    ma = members.select(F.col("member").alias("x"), "product_id", F.col("norm").alias("na"))
+    mb = members.select(F.col("member").alias("y"), "product_id", F.col("norm").alias("nb"))
+    pairs = (text_pairs.select("product_id", "na", "nb", "similarity")
+             .join(ma, ["product_id", "na"]).join(mb, ["product_id", "nb"]))
+    return pairs.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
+                        "product_id", "similarity")
 
 
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.9, min_words: int = 30) -> DataFrame:
     """Exact near-duplicate pairs per product by prefix filtering, without enumerating all pairs.
 
-    Shingles are ordered per product from rarest to most common; two sets with Jaccard ≥ t
-    must share a shingle among the first |s| − ceil(t·|s|) + 1 of either. Candidate pairs come
-    from equal (product, prefix shingle) keys — rare by construction — and pass a size filter
-    before the exact Jaccard check.
+    The search runs over each product's distinct normalized texts. Shingles are ordered per
+    product from rarest to most common; two sets with Jaccard ≥ t must share a shingle among
+    the first |s| − ceil(t·|s|) + 1 of either. Candidate pairs come from equal
+    (product, prefix shingle) keys — rare by construction — and pass a size filter before the
+    exact Jaccard check; matched texts are then expanded to their reviews.
     """
-    s = shingled_reviews(reviews, min_words)
-    tokens = s.select("id", "product_id", F.explode("h").alias("t"))
+    reps, members = distinct_texts(shingled_reviews(reviews, min_words))
+    tokens = reps.select("id", "product_id", F.explode("h").alias("t"))
     freq = tokens.groupBy("product_id", "t").agg(F.count(F.lit(1)).alias("f"))
     ranked = tokens.join(freq, ["product_id", "t"])
     ordered = ranked.groupBy("id", "product_id").agg(
@@ -244,7 +268,7 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.9, min_words
                    & (F.col("nb_") >= F.lit(threshold) * F.col("na_"))
                    & (F.col("na_") >= F.lit(threshold) * F.col("nb_")))
             .select("id_a", "id_b", "product_id").distinct())
-    return verify_pairs(cand, s, threshold)
+    return expand_to_reviews(verify_pairs(cand, reps, threshold), members)
 
 
 def spec_key_frequency(products: DataFrame) -> DataFrame:

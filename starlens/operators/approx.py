@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.operators.analytics import shingled_reviews, verify_pairs
+from starlens.operators.analytics import distinct_texts, expand_to_reviews, shingled_reviews, verify_pairs
 from starlens.session import ship_package
 
 SMALL_DISTINCT = 200
@@ -69,11 +69,12 @@ def near_duplicate_reviews_minhash(reviews: DataFrame, threshold: float = 0.9, b
                                    rows: int = 5, min_words: int = 30, seed: int = 7) -> DataFrame:
     """Near-duplicate review pairs per product by MinHash banding, verified exactly.
 
-    Each review gets ``bands × rows`` MinHash values (JVM-side array expressions); reviews of
-    the same product sharing any band signature become candidates, and candidates keep their
-    exact Jaccard. A pair at similarity s is missed with probability (1 − s^rows)^bands.
+    Each distinct text of a product gets ``bands × rows`` MinHash values (JVM-side array
+    expressions); texts of the same product sharing any band signature become candidates,
+    candidates keep their exact Jaccard, and matches expand to their reviews. A pair at
+    similarity s is missed with probability (1 − s^rows)^bands.
     """
-    s = shingled_reviews(reviews, min_words)
+    s, members = distinct_texts(shingled_reviews(reviews, min_words))
     k = bands * rows
     mins = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                        lambda i: F.array_min(F.transform("h", lambda x: F.xxhash64(F.lit(seed), i, x))))
@@ -85,7 +86,7 @@ def near_duplicate_reviews_minhash(reviews: DataFrame, threshold: float = 0.9, b
     right = buckets.select(F.col("id").alias("id_b"), "product_id", "band", "bk")
     cand = (left.join(right, ["product_id", "band", "bk"]).where(F.col("id_a") < F.col("id_b"))
             .select("id_a", "id_b", "product_id").distinct())
-    return verify_pairs(cand, s, threshold)
+    return expand_to_reviews(verify_pairs(cand, s, threshold), members)
 
 
 # ---------------------------------------------------------------- Dirichlet prior fit

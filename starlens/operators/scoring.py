@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.text import clip_unit
+from starlens.operators.indexing import sorted_positions
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,13 @@ SELECT brand, CAST(count(*) AS BIGINT) AS skus, CAST(sum(reviews_count) AS BIGIN
 FROM final_scores WHERE brand IS NOT NULL GROUP BY brand
 """
 
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+SELECT category_id, CAST(rank AS INTEGER) AS rank, sku, brand, reviews_count, base_score, final_score__balanced
+FROM (SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY final_score__balanced DESC, sku COLLATE "C") AS rank
+      FROM final_scores WHERE category_id IS NOT NULL AND reviews_count >= 10)
+WHERE rank <= 10
+"""
+
 CATEGORY_RANK_SHIFT_SQL = """
 WITH r AS (
   SELECT category_id, sku,
@@ -179,24 +187,47 @@ def brand_summary(final_scores: DataFrame) -> DataFrame:
                  F.avg("final_score__balanced").alias("avg_final_balanced")))
 
 
-def top_products_per_category(final_scores: DataFrame, k: int = 10, min_reviews: int = 10) -> DataFrame:
-    """The ``k`` best SKUs per category by balanced final score among SKUs with enough reviews."""
-    w = Window.partitionBy("category_id").orderBy(F.col("final_score__balanced").desc(), F.col("sku").asc())
-    ranked = (final_scores.where(F.col("category_id").isNotNull() & (F.col("reviews_count") >= min_reviews))
-              .withColumn("rank", F.row_number().over(w).cast("int")))
+def top_products_per_category(final_scores: DataFrame, k: int = 10, min_reviews: int = 10,
+                              buckets: int = 64) -> DataFrame:
+    """The ``k`` best SKUs per category by balanced final score among SKUs with enough reviews.
+
+    Two phases keep any one category from landing in a single task: the top ``k`` within each
+    (category, hash bucket of sku), then the top ``k`` among those at most ``k × buckets``
+    survivors per category. Ties are broken by sku.
+    """
+    order = [F.col("final_score__balanced").desc(), F.col("sku").asc()]
+    rows = (final_scores.where(F.col("category_id").isNotNull() & (F.col("reviews_count") >= min_reviews))
+            .withColumn("_b", F.pmod(F.xxhash64("sku"), F.lit(buckets))))
+    first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy("category_id", "_b").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("category_id").orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
         "category_id", "rank", "sku", "brand", "reviews_count", "base_score", "final_score__balanced")
 
 
+def ranks_within_category(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """1-based rank of each row within its category in ``order`` (a total order).
+
+    Rows get their position in the global (category_id, order) sort through range
+    partitioning, so a very large category spreads over many tasks; a row's rank is its
+    position minus its category's first position, plus one.
+    """
+    pos = sorted_positions(df, [F.col("category_id").asc(), *order], "_g")
+    start = pos.groupBy("category_id").agg(F.min("_g").alias("_s"))
+    return pos.join(start, "category_id").withColumn(name, (F.col("_g") - F.col("_s") + 1).cast("int")).drop("_g", "_s")
+
+
 def category_rank_shift(final_scores: DataFrame, min_shift: int = 5) -> DataFrame:
     """SKUs whose in-category rank moves by ``min_shift`` or more from raw mean to balanced final."""
-    base = final_scores.where(F.col("category_id").isNotNull())
-    raw_w = Window.partitionBy("category_id").orderBy(F.col("rating_raw").desc(), F.col("sku").asc())
-    fin_w = Window.partitionBy("category_id").orderBy(F.col("final_score__balanced").desc(), F.col("sku").asc())
-    ranked = (base.select("category_id", "sku", "rating_raw", "final_score__balanced")
-              .withColumn("raw_rank", F.row_number().over(raw_w).cast("int"))
-              .withColumn("final_rank", F.row_number().over(fin_w).cast("int")))
-    return (ranked.withColumn("shift", (F.col("raw_rank") - F.col("final_rank")).cast("int"))
+    base = (final_scores.where(F.col("category_id").isNotNull())
+            .select("category_id", "sku", "rating_raw", "final_score__balanced"))
+    raw = ranks_within_category(base.select("category_id", "sku", "rating_raw"),
+                                [F.col("rating_raw").desc(), F.col("sku").asc()], "raw_rank")
+    fin = ranks_within_category(base.select("category_id", "sku", "final_score__balanced"),
+                                [F.col("final_score__balanced").desc(), F.col("sku").asc()], "final_rank")
+    both = raw.select("category_id", "sku", "raw_rank").join(fin.select("category_id", "sku", "final_rank"),
+                                                             ["category_id", "sku"])
+    return (both.withColumn("shift", (F.col("raw_rank") - F.col("final_rank")).cast("int"))
             .where(F.abs("shift") >= min_shift)
             .select("category_id", "sku", "raw_rank", "final_rank", "shift"))
 

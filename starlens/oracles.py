@@ -76,6 +76,7 @@ def oracle_statements() -> dict[str, str]:
         "category_summary": over(scoring.CATEGORY_SUMMARY_SQL, final_scores=final),
         "brand_summary": over(scoring.BRAND_SUMMARY_SQL, final_scores=final),
         "category_rank_shift": over(scoring.CATEGORY_RANK_SHIFT_SQL, final_scores=final),
+        "top_products_per_category": over(scoring.TOP_PRODUCTS_PER_CATEGORY_SQL, final_scores=final),
         "heavy_hitter_products": _fill(approx.HEAVY_HITTER_PRODUCTS_SQL),
         "classify_reviews": classified_sql(),
         "sku_sentiment_features": features_sql(),

@@ -209,3 +209,20 @@ def test_append_reviews_null_blind_key(spark):
     dated = [r for r in got if r.review_date is not None]
     undated = [r for r in got if r.review_date is None]
     assert len(dated) == 1 and dated[0].text == a + "1" and len(undated) == 2
+
+
+def test_near_duplicates_with_many_identical_copies(spark):
+    # Made-up reviews: one text posted five times, a near copy of it and an unrelated text.
+    from starlens.operators import analytics, approx
+    words = [f"w{i}" for i in range(40)]
+    base = " ".join(words)
+    near = " ".join(words[:39] + ["changed"])
+    rows = [(i, 7, base if i % 2 == 0 else base.upper()) for i in range(1, 6)]
+    rows += [(10, 7, near), (11, 7, " ".join(f"z{i}" for i in range(40))), (12, 8, base)]
+    reviews = spark.createDataFrame(rows, "id long, product_id long, text string")
+    exact = sorted((r.id_a, r.id_b) for r in analytics.near_duplicate_reviews(reviews, threshold=0.9).collect())
+    assert exact == [(i, 10) for i in range(1, 6)]
+    sims = {round(r.similarity, 6) for r in analytics.near_duplicate_reviews(reviews, threshold=0.9).collect()}
+    assert sims == {round(37 / 39, 6)}
+    mh = sorted((r.id_a, r.id_b) for r in approx.near_duplicate_reviews_minhash(reviews, threshold=0.9).collect())
+    assert set(mh) <= set(exact)
