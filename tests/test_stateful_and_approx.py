@@ -172,3 +172,46 @@ def test_lag_quantiles_are_exact_ranks(spark, mid_dir):
         assert row.reviews == len(lags)
         assert row.p50 == lags[int(np.ceil(0.5 * len(lags))) - 1]
         assert row.p90 == lags[int(np.ceil(0.9 * len(lags))) - 1]
+
+
+def test_incremental_smoothing_equals_batch(spark, mid_dir):
+    from starlens import schemas
+    from starlens.operators import dataset, smoothing
+    from starlens.sources.tables import read_stage, write_stage
+    staged = tempfile.mkdtemp(prefix="feed-all-")
+    src_files = _split_feed(mid_dir, staged)
+    state, ckpt = tempfile.mkdtemp(prefix="inc-state-"), tempfile.mkdtemp(prefix="inc-ckpt-")
+    store_df = read_table(spark, mid_dir, "product_reviews")
+    products = read_table(spark, mid_dir, "catalog_products")
+    categories = read_table(spark, mid_dir, "shop_categories")
+    base_path = os.path.join(state, "base_slices")
+    write_stage(smoothing.rating_slices(jobs.raw_reviews(spark, mid_dir)), base_path, schemas.RATING_SLICES)
+    ingest = feed_jobs.ReviewIngest(store_df, products, state, categories=categories)
+    feed_jobs.run_review_ingest(spark, feed_jobs.feed_stream(spark, staged), ingest, ckpt)
+    got = feed_jobs.incremental_sku_ratings(spark, read_stage(spark, base_path, schemas.RATING_SLICES), state).toPandas()
+    appended = store.append_reviews_null_safe(store_df, read_table(spark, mid_dir, "review_feed"), products)
+    full_store = store_df.unionByName(store.as_store_rows(appended, store_df))
+    expected = smoothing.smooth_sku_ratings(dataset.extract_review_dataset(full_store, products, categories)).toPandas()
+    assert len(src_files) >= 2
+    assert_same_rows(expected, got)
+
+
+def test_star_counts_and_arrivals_match_batch(spark, mid_dir):
+    from starlens.functions.urls import canonical_product_url
+    feed = read_table(spark, mid_dir, "review_feed")
+    counts = feed_jobs.run_star_counts(spark, feed_jobs.feed_stream(spark, mid_dir, "review_feed.parquet"),
+                                       read_table(spark, mid_dir, "catalog_products"),
+                                       tempfile.mkdtemp(prefix="stars-"), tempfile.mkdtemp(prefix="stars-ckpt-"))
+    rows = feed.distinct().where(F.col("rating").isNotNull()).select(
+        canonical_product_url(F.col("product_url")).alias("product_url"),
+        F.least(F.greatest("rating", F.lit(1)), F.lit(5)).alias("s")).toPandas()
+    expected = {u: [int((g.s == k).sum()) for k in range(1, 6)] for u, g in rows.groupby("product_url")}
+    got = {r.product_url: [r.n_1, r.n_2, r.n_3, r.n_4, r.n_5] for r in counts.collect()}
+    assert got == expected
+    arrivals = feed_jobs.run_hourly_arrivals(spark, feed_jobs.feed_stream(spark, mid_dir, "review_feed.parquet"),
+                                             tempfile.mkdtemp(prefix="arr-"), tempfile.mkdtemp(prefix="arr-ckpt-"))
+    f = feed.select(F.date_trunc("hour", "fetched_at").alias("h"),
+                    canonical_product_url(F.col("product_url")).alias("u")).toPandas()
+    exp = {h: (len(g), g.u.nunique()) for h, g in f.groupby("h")}
+    got_a = {pd.Timestamp(r.hour_start): (r.reviews, r.products) for r in arrivals.collect()}
+    assert got_a == {pd.Timestamp(k): v for k, v in exp.items()}
