@@ -154,3 +154,31 @@ def train_sentiment_classifier(raw_reviews: DataFrame, labels: DataFrame, seed:
     out = scored.select("review_id", "sku", "predicted",
                         F.array_max(vector_to_array("probability")).alias("confidence"))
     return out, accuracy
+
+
+def compare_scorers(sample: DataFrame, loaders: dict[str, Callable[[], TextClassifier]],
+                    batch_size: int = BATCH_SIZE, max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """Time each scorer over the same (already materialized) sample and summarize its labels.
+
+    For every named loader: score all sampled texts in batches, then report n, seconds,
+    mean top probability and the shares of neg/neu/pos after label mapping. Each scorer is
+    one timed aggregate action over the sample, so scoring runs on the executors.
+    """
+    from starlens.functions.labels import probabilities, sentiment_by_lookup, top_label
+    import time
+
+    spark = sample.sparkSession
+    rows = []
+    for name, loader in loaders.items():
+        t0 = time.perf_counter()
+        scored = score_sentiment(sample, loader, name, batch_size=batch_size, max_tokens=max_tokens)
+        top = top_label(probabilities(F.col("scores"), F.col("is_logits")))
+        mapped = sentiment_by_lookup(top["label"])
+        r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(top["score"]).alias("avg_conf"),
+                       *[F.avg((mapped == lab).cast("double")).alias(f"share_{lab}") for lab in ("neg", "neu", "pos")]
+                       ).collect()[0]
+        rows.append((name, int(r["n"]), time.perf_counter() - t0, r["avg_conf"], r["share_neg"], r["share_neu"],
+                     r["share_pos"]))
+    schema = ("model string, n bigint, sec double, avg_conf double, share_neg double, share_neu double, "
+              "share_pos double")
+    return spark.createDataFrame(rows, schema).orderBy("sec")

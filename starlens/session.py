@@ -99,7 +99,12 @@ def ship_package(spark: SparkSession) -> None:
     for f in files:
         with open(f, "rb") as fh:
             digest.update(f.encode() + fh.read())
-    target = work_dir(spark, "pyfiles", f"starlens-{digest.hexdigest()[:16]}.zip")
+    name = f"starlens-{digest.hexdigest()[:16]}.zip"
+    target = work_dir(spark, "pyfiles", name)
+    if "://" in target:
+        # The shared folder is not a local path; build the archive next to the driver and let
+        # Spark distribute it, as spark-submit --py-files does.
+        target = os.path.join(tempfile.gettempdir(), name)
     if not os.path.exists(target):
         os.makedirs(os.path.dirname(target), exist_ok=True)
         tmp = f"{target}.{uuid.uuid4().hex}.part"

@@ -226,3 +226,14 @@ def test_near_duplicates_with_many_identical_copies(spark):
     assert sims == {round(37 / 39, 6)}
     mh = sorted((r.id_a, r.id_b) for r in approx.near_duplicate_reviews_minhash(reviews, threshold=0.9).collect())
     assert set(mh) <= set(exact)
+
+
+def test_compare_scorers_runs_each_model(spark):
+    # Made-up review texts for the test.
+    from starlens.operators.models import LexiconClassifier, compare_scorers
+    sample = spark.createDataFrame([(1, "Чудовий товар, рекомендую"), (2, "Жахливий, брак"), (3, "Звичайний")],
+                                   "review_id long, text string")
+    out = {r.model: r for r in compare_scorers(sample, {"lexicon": LexiconClassifier}).collect()}
+    r = out["lexicon"]
+    assert r.n == 3 and r.sec > 0
+    assert (r.share_neg, r.share_neu, r.share_pos) == pytest.approx((1 / 3, 1 / 3, 1 / 3))
