@@ -122,3 +122,17 @@ def test_manifest_json_round_trip(spark, small_dir):
         json.dump(ordered, fh)
     again = urls.read_manifest_array(spark, arr)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, manifest.collect()))
+
+
+def test_saved_html_files_read_back(spark):
+    from starlens.sources.pages import read_saved_html
+    folder = tempfile.mkdtemp(prefix="saved-pages-")
+    texts = {"a.html": "<html><h1>Перша</h1></html>", "b.html": "<html><h1>Друга</h1></html>"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as fh:
+        fh.write("not a page")
+    rows = read_saved_html(spark, folder).collect()
+    assert sorted((os.path.basename(r.page_path), r.html) for r in rows) == sorted(texts.items())
+    assert len({r.page_id for r in rows}) == 2
