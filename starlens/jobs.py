@@ -280,8 +280,8 @@ def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "products")
     out = os.path.join(run, "catalog_products")
     nxt = store.upsert_products(_t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_updates"))
-    write_stage(nxt, out, schemas.INPUT_SCHEMAS["catalog_products"])
-    return read_stage(spark, out, schemas.INPUT_SCHEMAS["catalog_products"])
+    write_stage(nxt, out)
+    return read_stage(spark, out)
 
 
 def append_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,7 +331,8 @@ def spec_key_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_pros_cons_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_pros_cons_terms(raw_reviews(spark, tables_dir))
+    return analytics.top_pros_cons_terms(_t(spark, tables_dir, "product_reviews"),
+                                         _t(spark, tables_dir, "catalog_products"))
 
 
 def feed_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +360,14 @@ def spec_sku_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_review_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_review_store(_t(spark, tables_dir, "product_reviews"), _t(spark, tables_dir, "catalog_products"))
+    """Rows breaking each rule; the breaking rows are written to a quarantine table."""
+    summary, breaks = quality.validate_review_store(_t(spark, tables_dir, "product_reviews"),
+                                                    _t(spark, tables_dir, "catalog_products"))
+    path = os.path.join(new_run_dir(spark, "review_quarantine"), "rule_breaks")
+    write_stage(breaks, path)
+    counts = read_stage(spark, path).groupBy("rule").agg(F.count(F.lit(1)).alias("_rows"))
+    return (summary.drop("rows").join(counts, "rule", "left")
+            .select("rule", F.coalesce("_rows", F.lit(0)).cast("long").alias("rows")))
 
 
 # ---------------------------------------------------------------- approximate summaries
@@ -395,8 +403,10 @@ def score_sentiment_with_model(spark: SparkSession, tables_dir: str) -> DataFram
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on human labels, log held-out accuracy, return every cleaned review's prediction."""
     from starlens.operators.models import train_sentiment_classifier as train
-    scored, accuracy = train(raw_reviews(spark, tables_dir), _t(spark, tables_dir, "sentiment_labels"))
-    log.info("held-out accuracy: %.4f", accuracy)
+    model_path = os.path.join(new_run_dir(spark, "sentiment_model"), "model")
+    scored, accuracy = train(raw_reviews(spark, tables_dir), _t(spark, tables_dir, "sentiment_labels"),
+                             model_path=model_path)
+    log.info("held-out balanced accuracy: %.4f (model saved to %s)", accuracy, model_path)
     return scored
 
 
@@ -414,7 +424,7 @@ def ingest_pages_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = ingest_pages(_pages(spark, tables_dir), _t(spark, tables_dir, "shop_categories"),
                        _t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews"))
     write_stage(res.categories, os.path.join(run, "shop_categories"))
-    write_stage(res.products, os.path.join(run, "catalog_products"), schemas.INPUT_SCHEMAS["catalog_products"])
+    write_stage(res.products, os.path.join(run, "catalog_products"))
     appended_path = os.path.join(run, "appended_reviews")
     write_stage(res.appended_reviews, appended_path, schemas.INPUT_SCHEMAS["product_reviews"])
     appended = read_stage(spark, appended_path, schemas.INPUT_SCHEMAS["product_reviews"])
@@ -460,8 +470,7 @@ def incremental_sku_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame
 def streaming_star_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starlens.streaming import feed
     state, ckpt = _stream_dirs(spark, "star_counts_stream")
-    return feed.run_star_counts(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"),
-                                _t(spark, tables_dir, "catalog_products"), state, ckpt)
+    return feed.run_star_counts(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), state, ckpt)
 
 
 def windowed_review_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,6 +100,22 @@ FROM d GROUP BY category_id, month
 """
 
 
+# DuckDB reference query for the top pros and cons terms per category and side.
+TOP_PROS_CONS_TERMS_SQL = r"""
+WITH r AS (SELECT r.id, p.category_id, r.pros, r.cons FROM product_reviews r JOIN catalog_products p ON p.id = r.product_id),
+t AS (
+  SELECT DISTINCT id, category_id, 'pros' AS side,
+         lower(trim(regexp_replace(unnest(string_split(coalesce(pros, ''), ',')), '{ws}+', ' ', 'g'), ' ')) AS term FROM r
+  UNION ALL
+  SELECT DISTINCT id, category_id, 'cons' AS side,
+         lower(trim(regexp_replace(unnest(string_split(coalesce(cons, ''), ',')), '{ws}+', ' ', 'g'), ' ')) AS term FROM r
+), c AS (SELECT category_id, side, term, count(*) AS reviews FROM t WHERE term <> '' GROUP BY ALL)
+SELECT category_id, side, CAST(rank AS INTEGER) AS rank, term, CAST(reviews AS BIGINT) AS reviews FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id, side ORDER BY reviews DESC, term COLLATE "C") AS rank FROM c)
+WHERE rank <= 10
+"""
+
+
 def month_of(date: Column) -> Column:
     return F.trunc(date, "month")
 
@@ -281,20 +297,24 @@ def spec_key_frequency(products: DataFrame) -> DataFrame:
     return out.select(keys["category_id"], "spec_key", "products", (F.col("products") / F.col("_n")).alias("share"))
 
 
-def top_pros_cons_terms(raw_reviews: DataFrame, k: int = 10) -> DataFrame:
+def top_pros_cons_terms(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Most mentioned pros and cons terms per category (comma-separated items, lower-cased).
 
-    Counted per (category_id, section, term) with a partial aggregation, then ranked within
-    each (category, section) group; only the top ``k`` per group are kept (a top-k report).
+    A term counts once per review and side. Counts are a partial-then-final aggregation per
+    (product, side, term) before the join to products, then per (category, side, term); the
+    top ``k`` per (category, side) are kept (a top-k report), ties by term.
     """
-    def terms(col: str, section: str) -> DataFrame:
-        items = F.filter(F.transform(F.split(F.coalesce(F.col(col), F.lit("")), "[,;]"),
+    def terms(col: str, side: str) -> DataFrame:
+        items = F.filter(F.transform(F.split(F.coalesce(F.col(col), F.lit("")), ","),
                                      lambda t: F.lower(collapse_ws(t))), lambda t: t != "")
-        return raw_reviews.select("category_id", F.lit(section).alias("section"),
-                                  F.explode(F.array_distinct(items)).alias("term"))
+        return reviews.select("product_id", F.lit(side).alias("side"),
+                              F.explode(F.array_distinct(items)).alias("term"))
 
-    counts = (terms("pros", "pros").unionByName(terms("cons", "cons"))
-              .groupBy("category_id", "section", "term").agg(F.count(F.lit(1)).alias("mentions")))
-    w = Window.partitionBy("category_id", "section").orderBy(F.col("mentions").desc(), F.col("term"))
+    per_product = (terms("pros", "pros").unionByName(terms("cons", "cons"))
+                   .groupBy("product_id", "side", "term").agg(F.count(F.lit(1)).alias("c")))
+    p = products.select(F.col("id").alias("product_id"), "category_id")
+    counts = (per_product.join(p, "product_id").groupBy("category_id", "side", "term")
+              .agg(F.sum("c").cast("long").alias("reviews")))
+    w = Window.partitionBy("category_id", "side").orderBy(F.col("reviews").desc(), F.col("term"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("category_id", "section", "rank", "term", "mentions")
+    return ranked.where(F.col("rank") <= k).select("category_id", "side", "rank", "term", "reviews")

@@ -13,9 +13,8 @@ from typing import Callable, Iterator, Protocol
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,37 +122,43 @@ def score_sentiment(reviews: DataFrame, loader: Callable[[], TextClassifier], mo
 
 
 def train_sentiment_classifier(raw_reviews: DataFrame, labels: DataFrame, seed: int = 42,
-                               test_fraction: float = 0.2) -> tuple[DataFrame, float]:
-    """Train a word and word-pair TF-IDF logistic regression on human labels; score every review.
-
-    Training rows are reviews with a clear majority human label. A seeded hash of review_id
-    holds out ``test_fraction`` of them; returns (scored reviews, held-out accuracy).
+                               model_path: str | None = None) -> tuple[DataFrame, float]:
+    """Train a word and word-pair multinomial Naive Bayes on human labels; score every review.
+
+    Training rows are reviews with a clear majority human label, using only the review text.
+    Reviews whose id is divisible by 5 are held out; classes are weighted by inverse frequency
+    so the rarer labels are not drowned out. Returns (one row per review: review_id,
+    sentiment, confidence; balanced accuracy on the held-out reviews) and saves the fitted
+    pipeline to ``model_path`` when given.
     """
-    human = human_labels(labels)
+    human = human_labels(labels).where(F.col("human").isin("neg", "neu", "pos"))
     data = raw_reviews.select("review_id", "text").join(human, "review_id")
-    held = (F.abs(F.xxhash64(F.lit(seed), F.col("review_id"))) % 1000) < int(test_fraction * 1000)
-    indexer = StringIndexer(inputCol="human", outputCol="label_idx", handleInvalid="skip").fit(data.where(~held))
-    train, test = indexer.transform(data.where(~held)), data.where(held)
+    held = (F.col("review_id") % 5) == 0
+    train = data.where(~held)
+    freq = train.groupBy("human").agg(F.count(F.lit(1)).alias("_n"))
+    total = train.count()
+    train = train.join(freq, "human").withColumn("_w", F.lit(total) / (F.lit(3.0) * F.col("_n")))
+    indexer = StringIndexer(inputCol="human", outputCol="label_idx", stringOrderType="alphabetAsc").fit(train)
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=WS_CLASS + "+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="tf_words", numFeatures=1 << 14),
         HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=1 << 14),
-        VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label_idx", maxIter=30, regParam=0.01,
-                           family="multinomial"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
+        VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="features"),
+        NaiveBayes(featuresCol="features", labelCol="label_idx", weightCol="_w", smoothing=1.0,
+                   modelType="multinomial"),
+        IndexToString(inputCol="prediction", outputCol="sentiment", labels=indexer.labels),
     ])
-    model = pipeline.fit(train)
-    scored_test = model.transform(test)
-    total = scored_test.count()
-    correct = scored_test.where(F.col("predicted") == F.col("human")).count()
-    accuracy = correct / total if total else float("nan")
-    scored = model.transform(raw_reviews.select("review_id", "sku", "text"))
-    out = scored.select("review_id", "sku", "predicted",
-                        F.array_max(vector_to_array("probability")).alias("confidence"))
-    return out, accuracy
+    model = pipeline.fit(indexer.transform(train))
+    if model_path:
+        model.write().overwrite().save(model_path)
+    scored_test = model.transform(data.where(held))
+    per_class = (scored_test.groupBy("human")
+                 .agg(F.avg((F.col("sentiment") == F.col("human")).cast("double")).alias("recall")).collect())
+    balanced = sum(r["recall"] for r in per_class) / len(per_class) if per_class else float("nan")
+    scored = model.transform(raw_reviews.select("review_id", "text"))
+    out = scored.select("review_id", "sentiment", F.array_max(vector_to_array("probability")).alias("confidence"))
+    return out, balanced
 
 
 def compare_scorers(sample: DataFrame, loaders: dict[str, Callable[[], TextClassifier]],

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.text import collapse_ws, is_blank, text_prefix, ws_or_empty
-from starlens.functions.urls import comments_url
+from starlens.functions.text import collapse_ws, is_blank, text_prefix
 
 FEED_CONTENT = ["product_url", "page_seq", "pos", "rating", "date_text", "text", "pros", "cons"]
 
@@ -118,45 +117,56 @@ SPEC_SKU_KEY = "Артикул"
 def spec_sku_disagreement(products: DataFrame, key: str = SPEC_SKU_KEY) -> DataFrame:
     """Products whose stored SKU differs from the article code in their own specifications.
 
-    Both sides are compared after white space collapse; ``case_only`` marks pairs that differ
-    only in letter case (often a lower-cased copy rather than a different article).
+    Both sides are compared after white space collapse and case-sensitively, so a lower-cased
+    copy counts as a disagreement; ``case_only`` marks pairs equal apart from letter case.
+    Only products whose specs carry the key and whose SKU is non-empty are considered.
     """
-    spec = collapse_ws(F.try_element_at(F.col("specs_json"), F.lit(key)))
-    sku = collapse_ws("sku")
-    p = products.select("id", "url", "category_id", sku.alias("sku"), spec.alias("spec_sku"))
-    p = p.where(F.col("sku").isNotNull() & (F.col("sku") != "") & F.col("spec_sku").isNotNull()
-                & (F.col("spec_sku") != "") & (F.col("sku") != F.col("spec_sku")))
-    return p.withColumn("case_only", F.lower("sku") == F.lower("spec_sku"))
+    spec_raw = F.try_element_at(F.col("specs_json"), F.lit(key))
+    spec, sku = collapse_ws(spec_raw), collapse_ws("sku")
+    has_key = F.coalesce(F.array_contains(F.map_keys("specs_json"), key), F.lit(False))
+    p = products.where(has_key & F.col("sku").isNotNull() & (sku != "") & ~sku.eqNullSafe(spec))
+    return p.select("id", "sku", spec_raw.alias("spec_sku"),
+                    F.coalesce(F.lower(sku) == F.lower(spec), F.lit(False)).alias("case_only"))
 
 
-def validate_review_store(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows of the review store breaking each rule the rating jobs rely on, as (rule, rows, share).
+def review_rule_breaks(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """(review id, rule) for every store row breaking a rule the rating jobs rely on.
 
-    Repeated keys are counted from a grouped count per store key (partial aggregation, so a
-    heavily repeated key is combined map-side); every other rule is a conditional count in one
-    pass over the reviews joined to their product.
+    Rules: rating_null, rating_out_of_range, date_null, text_empty (text, pros and cons all
+    blank), orphan_product (no catalog product) and repeated_key (rows after the first of a
+    store key, NULL equal to NULL). Repeats are found with a grouped count and a per-key
+    minimum id, so a heavily repeated key is combined map-side.
     """
-    p = products.select(F.col("id").alias("product_id"), F.col("sku").alias("_sku"),
-                        F.col("url").alias("_url"), F.lit(True).alias("_known"))
-    x = reviews.join(p, "product_id", "left")
-    no_text = is_blank("text") & is_blank("pros") & is_blank("cons")
+    ids = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
+    key = ["product_id", "review_date", "rating", "_prefix"]
+    r = reviews.withColumn("_prefix", text_prefix("text"))
+    first = (r.groupBy(*key).agg(F.min("id").alias("_first"))
+             .select(*[F.col(c).alias("_k_" + c) for c in key], "_first"))
+    x = (r.join(ids, "product_id", "left")
+          .join(first, [F.col(c).eqNullSafe(F.col("_k_" + c)) for c in key], "left")
+          .select("id", "product_id", "rating", "review_date", "text", "pros", "cons", "_known", "_first"))
     rules = {
         "rating_null": F.col("rating").isNull(),
         "rating_out_of_range": F.col("rating").isNotNull() & ((F.col("rating") < 1) | (F.col("rating") > 5)),
-        "review_date_null": F.col("review_date").isNull(),
-        "review_date_after_ingest": F.col("review_date") > F.to_date("ingested_at"),
-        "no_text": no_text,
-        "unknown_product": F.col("_known").isNull(),
-        "product_without_sku": F.col("_known").isNotNull() & (ws_or_empty("_sku") == ""),
-        "source_url_mismatch": F.col("_known").isNotNull() & (F.col("source_url") != comments_url(F.col("_url"))),
+        "date_null": F.col("review_date").isNull(),
+        "text_empty": is_blank("text") & is_blank("pros") & is_blank("cons"),
+        "orphan_product": F.col("_known").isNull(),
+        "repeated_key": F.col("id") != F.col("_first"),
     }
-    agg = x.agg(F.count(F.lit(1)).alias("_n"),
-                *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in rules.items()])
-    repeats = (reviews.groupBy("product_id", "review_date", "rating", text_prefix("text").alias("_p"))
-               .agg(F.count(F.lit(1)).alias("_c"))
-               .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long").alias("repeated_key")))
-    names = [*rules, "repeated_key"]
-    stack = F.array(*[F.struct(F.lit(k).alias("rule"), F.col(k).cast("long").alias("rows")) for k in names])
-    both = agg.select("_n", *rules).withColumn("repeated_key", repeats.scalar())
-    return both.select("_n", F.inline(stack)).select(
-        "rule", "rows", F.when(F.col("_n") > 0, F.col("rows") / F.col("_n")).alias("share"))
+    tagged = F.filter(F.array(*[F.when(c, F.lit(k)) for k, c in rules.items()]), lambda v: v.isNotNull())
+    return x.select("id", F.explode(tagged).alias("rule"))
+
+
+VALIDATION_RULES = ["rating_null", "rating_out_of_range", "date_null", "text_empty", "orphan_product", "repeated_key"]
+
+
+def validate_review_store(reviews: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows per rule, always all six rules; the breaking rows with their rule)."""
+    breaks = review_rule_breaks(reviews, products)
+    spark = reviews.sparkSession
+    rules = spark.createDataFrame([(r, i) for i, r in enumerate(VALIDATION_RULES)], "rule string, _o int")
+    counts = breaks.groupBy("rule").agg(F.count(F.lit(1)).alias("rows"))
+    summary = (rules.join(counts, "rule", "left")
+               .select("rule", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "_o")
+               .orderBy("_o").drop("_o"))
+    return summary, breaks

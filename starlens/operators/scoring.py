@@ -63,8 +63,9 @@ FROM final_scores WHERE brand IS NOT NULL GROUP BY brand
 """
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = """
-SELECT category_id, CAST(rank AS INTEGER) AS rank, sku, brand, reviews_count, base_score, final_score__balanced
-FROM (SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY final_score__balanced DESC, sku COLLATE "C") AS rank
+SELECT category_id, CAST(rank AS INTEGER) AS rank, sku, final_score__balanced, reviews_count
+FROM (SELECT *, row_number() OVER (PARTITION BY category_id
+                                   ORDER BY final_score__balanced DESC, reviews_count DESC, sku COLLATE "C") AS rank
       FROM final_scores WHERE category_id IS NOT NULL AND reviews_count >= 10)
 WHERE rank <= 10
 """
@@ -193,16 +194,16 @@ def top_products_per_category(final_scores: DataFrame, k: int = 10, min_reviews:
 
     Two phases keep any one category from landing in a single task: the top ``k`` within each
     (category, hash bucket of sku), then the top ``k`` among those at most ``k × buckets``
-    survivors per category. Ties are broken by sku.
+    survivors per category. Ties go to more reviews, then the smaller sku.
     """
-    order = [F.col("final_score__balanced").desc(), F.col("sku").asc()]
+    order = [F.col("final_score__balanced").desc(), F.col("reviews_count").desc(), F.col("sku").asc()]
     rows = (final_scores.where(F.col("category_id").isNotNull() & (F.col("reviews_count") >= min_reviews))
             .withColumn("_b", F.pmod(F.xxhash64("sku"), F.lit(buckets))))
     first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy("category_id", "_b").orderBy(*order)))
              .where(F.col("_r") <= k))
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("category_id").orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
-        "category_id", "rank", "sku", "brand", "reviews_count", "base_score", "final_score__balanced")
+        "category_id", "rank", "sku", "final_score__balanced", "reviews_count")
 
 
 def ranks_within_category(df: DataFrame, order: list[Column], name: str) -> DataFrame:

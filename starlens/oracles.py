@@ -77,6 +77,7 @@ def oracle_statements() -> dict[str, str]:
         "brand_summary": over(scoring.BRAND_SUMMARY_SQL, final_scores=final),
         "category_rank_shift": over(scoring.CATEGORY_RANK_SHIFT_SQL, final_scores=final),
         "top_products_per_category": over(scoring.TOP_PRODUCTS_PER_CATEGORY_SQL, final_scores=final),
+        "top_pros_cons_terms": _fill(analytics.TOP_PROS_CONS_TERMS_SQL),
         "heavy_hitter_products": _fill(approx.HEAVY_HITTER_PRODUCTS_SQL),
         "classify_reviews": classified_sql(),
         "sku_sentiment_features": features_sql(),

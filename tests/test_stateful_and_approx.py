@@ -200,18 +200,29 @@ def test_star_counts_and_arrivals_match_batch(spark, mid_dir):
     from starlens.functions.urls import canonical_product_url
     feed = read_table(spark, mid_dir, "review_feed")
     counts = feed_jobs.run_star_counts(spark, feed_jobs.feed_stream(spark, mid_dir, "review_feed.parquet"),
-                                       read_table(spark, mid_dir, "catalog_products"),
                                        tempfile.mkdtemp(prefix="stars-"), tempfile.mkdtemp(prefix="stars-ckpt-"))
-    rows = feed.distinct().where(F.col("rating").isNotNull()).select(
-        canonical_product_url(F.col("product_url")).alias("product_url"),
-        F.least(F.greatest("rating", F.lit(1)), F.lit(5)).alias("s")).toPandas()
-    expected = {u: [int((g.s == k).sum()) for k in range(1, 6)] for u, g in rows.groupby("product_url")}
+    content = ["product_url", "page_seq", "pos", "rating", "date_text", "text", "pros", "cons"]
+    rows = (feed.select(*content).distinct().where(F.col("rating").between(1, 5))
+            .select(canonical_product_url(F.col("product_url")).alias("u"), "rating").toPandas())
+    expected = {u: [int((g.rating == k).sum()) for k in range(1, 6)] for u, g in rows.groupby("u")}
     got = {r.product_url: [r.n_1, r.n_2, r.n_3, r.n_4, r.n_5] for r in counts.collect()}
     assert got == expected
+    assert all(r.reviews == r.n_1 + r.n_2 + r.n_3 + r.n_4 + r.n_5 for r in counts.collect())
     arrivals = feed_jobs.run_hourly_arrivals(spark, feed_jobs.feed_stream(spark, mid_dir, "review_feed.parquet"),
                                              tempfile.mkdtemp(prefix="arr-"), tempfile.mkdtemp(prefix="arr-ckpt-"))
-    f = feed.select(F.date_trunc("hour", "fetched_at").alias("h"),
-                    canonical_product_url(F.col("product_url")).alias("u")).toPandas()
-    exp = {h: (len(g), g.u.nunique()) for h, g in f.groupby("h")}
-    got_a = {pd.Timestamp(r.hour_start): (r.reviews, r.products) for r in arrivals.collect()}
-    assert got_a == {pd.Timestamp(k): v for k, v in exp.items()}
+    f = feed.select(F.date_trunc("hour", "fetched_at").alias("h"), "product_url", "rating").toPandas()
+    exp = {pd.Timestamp(h): (len(g), g.product_url.nunique(), int(g.rating.between(1, 5).sum()))
+           for h, g in f.groupby("h")}
+    got_a = {pd.Timestamp(r.window_start): (r.rows, r.products, r.rated) for r in arrivals.collect()}
+    assert got_a == exp
+
+
+def test_trained_classifier_quality(spark):
+    from starlens.operators.models import train_sentiment_classifier
+    big = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    raw = jobs.raw_reviews(spark, big)
+    scored, balanced = train_sentiment_classifier(raw, read_table(spark, big, "sentiment_labels"))
+    assert balanced >= 0.45
+    rows = scored.toPandas()
+    assert len(rows) == raw.count() and rows.review_id.is_unique
+    assert set(rows.sentiment) <= {"neg", "neu", "pos"} and rows.confidence.between(0, 1).all()
