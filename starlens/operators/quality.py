@@ -113,6 +113,38 @@ def orphan_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 SPEC_SKU_KEY = "Артикул"
 
+# DuckDB reference query for SKUs that disagree with the article code in the specs.
+SPEC_SKU_DISAGREEMENT_SQL = r"""
+WITH p AS (
+  SELECT id, sku, specs_json['Артикул'] AS spec_sku,
+         trim(regexp_replace(sku, '{ws}+', ' ', 'g'), ' ') AS s1,
+         trim(regexp_replace(specs_json['Артикул'], '{ws}+', ' ', 'g'), ' ') AS s2
+  FROM catalog_products WHERE specs_json IS NOT NULL AND list_contains(map_keys(specs_json), 'Артикул')
+)
+SELECT id, sku, spec_sku, coalesce(lower(s1) = lower(s2), false) AS case_only
+FROM p WHERE sku IS NOT NULL AND s1 <> '' AND s1 IS DISTINCT FROM s2
+"""
+
+# DuckDB reference query for the six store rules.
+VALIDATE_REVIEW_STORE_SQL = r"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, review_date, rating, left(coalesce(text, ''), 80) ORDER BY id) AS k
+  FROM product_reviews
+), f AS (
+  SELECT
+    count(*) FILTER (WHERE rating IS NULL) AS rating_null,
+    count(*) FILTER (WHERE rating < 1 OR rating > 5) AS rating_out_of_range,
+    count(*) FILTER (WHERE review_date IS NULL) AS date_null,
+    count(*) FILTER (WHERE regexp_full_match(coalesce(text, ''), '{ws}*') AND regexp_full_match(coalesce(pros, ''), '{ws}*')
+                     AND regexp_full_match(coalesce(cons, ''), '{ws}*')) AS text_empty,
+    count(*) FILTER (WHERE product_id NOT IN (SELECT id FROM catalog_products)) AS orphan_product,
+    count(*) FILTER (WHERE k > 1) AS repeated_key
+  FROM r
+)
+SELECT rule, CAST(rows AS BIGINT) AS rows FROM f
+UNPIVOT (rows FOR rule IN (rating_null, rating_out_of_range, date_null, text_empty, orphan_product, repeated_key))
+"""
+
 
 def spec_sku_disagreement(products: DataFrame, key: str = SPEC_SKU_KEY) -> DataFrame:
     """Products whose stored SKU differs from the article code in their own specifications.

@@ -78,6 +78,8 @@ def oracle_statements() -> dict[str, str]:
         "category_rank_shift": over(scoring.CATEGORY_RANK_SHIFT_SQL, final_scores=final),
         "top_products_per_category": over(scoring.TOP_PRODUCTS_PER_CATEGORY_SQL, final_scores=final),
         "top_pros_cons_terms": _fill(analytics.TOP_PROS_CONS_TERMS_SQL),
+        "spec_sku_disagreement": _fill(quality.SPEC_SKU_DISAGREEMENT_SQL),
+        "validate_review_store": _fill(quality.VALIDATE_REVIEW_STORE_SQL),
         "heavy_hitter_products": _fill(approx.HEAVY_HITTER_PRODUCTS_SQL),
         "classify_reviews": classified_sql(),
         "sku_sentiment_features": features_sql(),

@@ -150,3 +150,30 @@ def test_page_coverage_status(spark, mid_dir):
         assert r.status == expected
         if r.blocked_pages > 0:
             assert r.product_url in blocked
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_upsert_laws(spark, request, which):
+    tables = request.getfixturevalue(which)
+    cur = read_table(spark, tables, "catalog_products")
+    upd = read_table(spark, tables, "product_updates")
+    once_df = store.upsert_products(cur, upd)
+    once = once_df.toPandas()
+    assert once.url.is_unique and once.id.is_unique
+    urls_all = set(cur.toPandas().url) | set(upd.toPandas().url)
+    assert set(once.url) == urls_all
+    before = cur.toPandas().set_index("url")
+    merged = once.set_index("url")
+    for url, row in before.iterrows():
+        assert merged.loc[url, "id"] == row["id"]
+    untouched = set(before.index) - set(upd.toPandas().url)
+    for url in list(untouched)[:50]:
+        assert merged.loc[url, "title"] == before.loc[url, "title"]
+    again = store.upsert_products(once_df, upd).toPandas()
+    cols = [c for c in once.columns if c != "updated_at"]
+    assert_same_rows(once[cols], again[cols])
+    cats = read_table(spark, tables, "shop_categories")
+    c1 = store.upsert_categories(cats)
+    c2 = store.upsert_categories(c1).toPandas()
+    assert_same_rows(c1.toPandas(), c2)
+    assert (c2[c2.url == "about:unknown"].name == "Unknown").all() and c2.url.is_unique and c2.id.is_unique
