@@ -226,3 +226,28 @@ def test_trained_classifier_quality(spark):
     rows = scored.toPandas()
     assert len(rows) == raw.count() and rows.review_id.is_unique
     assert set(rows.sentiment) <= {"neg", "neu", "pos"} and rows.confidence.between(0, 1).all()
+
+
+def test_stream_counts_across_batches_and_restart(spark, mid_dir):
+    from starlens.functions.urls import canonical_product_url
+    staged = tempfile.mkdtemp(prefix="feed-all-")
+    files = _split_feed(mid_dir, staged)
+    src = tempfile.mkdtemp(prefix="feed-src-")
+    out_s, ck_s = tempfile.mkdtemp(prefix="stars-"), tempfile.mkdtemp(prefix="stars-ckpt-")
+    out_a, ck_a = tempfile.mkdtemp(prefix="arr-"), tempfile.mkdtemp(prefix="arr-ckpt-")
+    half = len(files) // 2
+    for part in (files[:half], files[half:]):
+        for f in part:
+            os.link(f, os.path.join(src, os.path.basename(f)))
+        counts = feed_jobs.run_star_counts(spark, feed_jobs.feed_stream(spark, src), out_s, ck_s)
+        arrivals = feed_jobs.run_hourly_arrivals(spark, feed_jobs.feed_stream(spark, src), out_a, ck_a)
+    feed = read_table(spark, mid_dir, "review_feed")
+    content = ["product_url", "page_seq", "pos", "rating", "date_text", "text", "pros", "cons"]
+    rows = (feed.select(*content).distinct().where(F.col("rating").between(1, 5))
+            .select(canonical_product_url(F.col("product_url")).alias("u"), "rating").toPandas())
+    expected = {u: [int((g.rating == k).sum()) for k in range(1, 6)] for u, g in rows.groupby("u")}
+    assert {r.product_url: [r.n_1, r.n_2, r.n_3, r.n_4, r.n_5] for r in counts.collect()} == expected
+    f = feed.select(F.date_trunc("hour", "fetched_at").alias("h"), "product_url", "rating").toPandas()
+    exp = {pd.Timestamp(h): (len(g), g.product_url.nunique(), int(g.rating.between(1, 5).sum()))
+           for h, g in f.groupby("h")}
+    assert {pd.Timestamp(r.window_start): (r.rows, r.products, r.rated) for r in arrivals.collect()} == exp
