@@ -111,11 +111,7 @@ def test_sample_is_exact_and_partition_independent(spark, mid_dir):
     assert sentiment.sample_reviews(raw, n=10 ** 7).count() == eligible
 
 
-def test_fetch_sessions_match_brute_force(spark, mid_dir):
-    state, ckpt = tempfile.mkdtemp(prefix="sess-"), tempfile.mkdtemp(prefix="sess-ckpt-")
-    got = session_jobs.run_fetch_sessions(
-        spark, session_jobs.pages_stream(spark, mid_dir, "page_snapshots.parquet"), state, ckpt).toPandas()
-    pages = read_table(spark, mid_dir, "page_snapshots").select("product_url", "fetched_at", "kind").toPandas()
+def _sessions_brute(pages: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for url, g in pages.dropna(subset=["product_url"]).groupby("product_url"):
         g = g.sort_values("fetched_at")
@@ -130,7 +126,15 @@ def test_fetch_sessions_match_brute_force(spark, mid_dir):
             n += 1
             rv += kind == "reviews"
         rows.append((url, start, prev, n, rv))
-    expected = pd.DataFrame(rows, columns=["product_url", "session_start", "session_end", "pages", "review_pages"])
+    return pd.DataFrame(rows, columns=["product_url", "session_start", "session_end", "pages", "review_pages"])
+
+
+def test_fetch_sessions_match_brute_force(spark, mid_dir):
+    state, ckpt = tempfile.mkdtemp(prefix="sess-"), tempfile.mkdtemp(prefix="sess-ckpt-")
+    got = session_jobs.run_fetch_sessions(
+        spark, session_jobs.pages_stream(spark, mid_dir, "page_snapshots.parquet"), state, ckpt).toPandas()
+    pages = read_table(spark, mid_dir, "page_snapshots").select("product_url", "fetched_at", "kind").toPandas()
+    expected = _sessions_brute(pages)
     assert_same_rows(expected, got)
 
 
@@ -251,3 +255,19 @@ def test_stream_counts_across_batches_and_restart(spark, mid_dir):
     exp = {pd.Timestamp(h): (len(g), g.product_url.nunique(), int(g.rating.between(1, 5).sum()))
            for h, g in f.groupby("h")}
     assert {pd.Timestamp(r.window_start): (r.rows, r.products, r.rated) for r in arrivals.collect()} == exp
+
+
+def test_fetch_sessions_across_batches_and_restart(spark, mid_dir):
+    t = pq.read_table(os.path.join(mid_dir, "page_snapshots.parquet"))
+    df = t.to_pandas()
+    src = tempfile.mkdtemp(prefix="pages-src-")
+    out, ckpt = tempfile.mkdtemp(prefix="sess-"), tempfile.mkdtemp(prefix="sess-ckpt-")
+    batches = sorted(df["batch_id"].unique())
+    half = len(batches) // 2
+    for part in (batches[:half], batches[half:]):
+        for b in part:
+            pq.write_table(pa.Table.from_pandas(df[df["batch_id"] == b], schema=t.schema, preserve_index=False),
+                           os.path.join(src, f"pages-{int(b):06d}.parquet"))
+        got = session_jobs.run_fetch_sessions(spark, session_jobs.pages_stream(spark, src), out, ckpt)
+    assert len(batches) >= 2
+    assert_same_rows(_sessions_brute(df[["product_url", "fetched_at", "kind"]]), got.toPandas())
