@@ -177,3 +177,25 @@ def test_upsert_laws(spark, request, which):
     c2 = store.upsert_categories(c1).toPandas()
     assert_same_rows(c1.toPandas(), c2)
     assert (c2[c2.url == "about:unknown"].name == "Unknown").all() and c2.url.is_unique and c2.id.is_unique
+
+
+def test_page_ingest_laws(spark, mid_dir):
+    from starlens.functions.urls import canonical_product_url
+    from starlens.operators.pages import blocked_products
+    from starlens.plans.ingest import ingest_pages
+    pages = read_table(spark, mid_dir, "page_snapshots")
+    reviews = read_table(spark, mid_dir, "product_reviews")
+    res = ingest_pages(pages, read_table(spark, mid_dir, "shop_categories"),
+                       read_table(spark, mid_dir, "catalog_products"), reviews)
+    new = res.appended_reviews.toPandas()
+    products = res.products.toPandas()
+    top = reviews.agg(F.max("id")).first()[0]
+    assert len(new) > 0 and new.id.is_unique and (new.id > top).all()
+    assert set(new.product_id) <= set(products.id)
+    assert products.url.is_unique and products.id.is_unique
+    blocked = {r.product_url for r in blocked_products(pages).select(
+        canonical_product_url(F.col("product_url")).alias("product_url")).collect()}
+    urls_by_id = dict(zip(products.id, products.url))
+    assert not any(urls_by_id[p] in blocked for p in new.product_id)
+    cats = res.categories.toPandas()
+    assert (cats[cats.url == "about:unknown"].name == "Unknown").all() and len(cats[cats.url == "about:unknown"]) == 1
