@@ -21,9 +21,9 @@ class SparseRows:
 
     @classmethod
     def of(cls, rows: list[tuple[np.ndarray, np.ndarray]]) -> SparseRows:
-        ids = [r[0] for r in rows] or [np.zeros(0, np.int64)]
+        ids = [r[0] for r in rows] or [np.zeros(0, np.int32)]
         values = [r[1] for r in rows] or [np.zeros(0, np.float32)]
-        return cls(np.concatenate(ids).astype(np.int64), np.concatenate(values).astype(np.float32),
+        return cls(np.concatenate(ids).astype(np.int32, copy=False), np.concatenate(values),
                    np.array([len(r[0]) for r in rows], np.int64))
 
     def take(self, rows: np.ndarray) -> SparseRows:
@@ -64,20 +64,28 @@ class FactorizationMachine:
         return raw, totals
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
-        return sigmoid(self._sums(rows, rows.row_numbers())[0])
-
-    def fit(self, rows: SparseRows, labels: np.ndarray) -> FactorizationMachine:
-        """Fit to 0/1 ``labels``; with a single class, or no rows, scores become its smoothed share."""
-        n = len(labels)
-        share = (labels.sum() + 0.5) / (n + 1)
+        found = np.zeros(len(rows.lengths))
+        for start in range(0, len(found), self.batch):
+            part = rows.take(np.arange(start, min(start + self.batch, len(found))))
+            found[start:start + self.batch] = sigmoid(self._sums(part, part.row_numbers())[0])
+        return found
+
+    def fit(self, rows: SparseRows, labels: np.ndarray, subset: np.ndarray | None = None) -> FactorizationMachine:
+        """Fit to 0/1 ``labels``, of the rows in ``subset`` if given.
+
+        With a single class, or no rows, scores become its smoothed share.
+        """
+        subset = np.arange(len(labels)) if subset is None else subset
+        n, classes = len(subset), labels[subset]
+        share = (classes.sum() + 0.5) / (n + 1)
         self.bias = float(np.log(share / (1 - share)))
-        if labels.min(initial=1) == labels.max(initial=0) or not n:
+        if not n or classes.min() == classes.max():
             self.vectors[:] = 0
             return self
         seen = [np.full(p.shape, 1e-6, np.float32) for p in (self.weights, self.vectors)]
         seen_bias = 1e-6
         for _ in range(self.epochs):
-            order = self.random.permutation(n)
+            order = self.random.permutation(subset)
             for start in range(0, n, self.batch):
                 picked = order[start:start + self.batch]
                 part = rows.take(picked)

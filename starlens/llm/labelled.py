@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # At most max_rows pairs of numbers, so the lookup side is small whatever the corpus.
     return texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id")).select("id", "text", "label")
+
+
+def arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of an Arrow column as views of one NumPy array."""
+    lists = column.combine_chunks()
+    values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    return [values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]

@@ -13,13 +13,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.factorization import FactorizationMachine, SparseRows
-from starlens.llm.labelled import labelled_sample
+from starlens.llm.labelled import arrays, labelled_sample
 from starlens.session import ship_package
 
 FEATURES = 1 << 16
@@ -70,10 +69,9 @@ def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([ids, shape]) % FEATURES, values
 
 
-def fit_quality(sample: pd.DataFrame) -> FactorizationMachine:
-    """Fit to rows with ``ids``, ``values`` and a 0/1 ``label``."""
-    rows = SparseRows.of(list(zip(sample["ids"], sample["values"], strict=True)))
-    return FactorizationMachine(FEATURES, FACTORS).fit(rows, sample["label"].to_numpy(np.float64))
+def fit_quality(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> FactorizationMachine:
+    """Fit to the features of texts and their 0/1 ``labels``."""
+    return FactorizationMachine(FEATURES, FACTORS).fit(SparseRows.of(texts), labels)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id",
@@ -88,8 +86,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id
                         pa.struct([("ids", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))]))
 
     sample = labelled_sample(docs, labels, label, max_rows, id_column, text_column)
-    rows = sample.select("id", of_batch(F.col("text").cast("binary")).alias("f"), "label")
-    return fit_quality(rows.select("id", "f.*", "label").toPandas().sort_values("id", kind="stable"))
+    marked = sample.select("id", of_batch(F.col("text").cast("binary")).alias("f"), "label")
+    rows = marked.select("id", "f.*", "label").toArrow().sort_by("id")
+    return fit_quality(list(zip(arrays(rows["ids"]), arrays(rows["values"]), strict=True)), rows["label"].to_numpy())
 
 
 def quality_score(model: FactorizationMachine, text: str = "text") -> Column:

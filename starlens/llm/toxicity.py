@@ -14,13 +14,12 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.factorization import FactorizationMachine, SparseRows
-from starlens.llm.labelled import labelled_sample
+from starlens.llm.labelled import arrays, labelled_sample
 from starlens.session import ship_package
 
 # Words that mark a category inside toxic documents, in the order of the chain.
@@ -48,19 +47,6 @@ def word_features(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, found), np.int64, len(found)) % WORD_FEATURES
 
 
-def _with_chain(rows: SparseRows, earlier: list[np.ndarray]) -> SparseRows:
-    """``rows`` plus one feature for the log-odds of each earlier category."""
-    if not earlier:
-        return rows
-    n = len(rows.lengths)
-    odds = np.log(np.clip(earlier, 1e-4, 1 - 1e-4) / np.clip(1 - np.array(earlier), 1e-4, 1)).T
-    at = np.concatenate([rows.row_numbers(), np.repeat(np.arange(n), len(earlier))])
-    order = np.argsort(at, kind="stable")
-    ids = np.concatenate([rows.ids, np.tile(WORD_FEATURES + np.arange(len(earlier)), n)])
-    values = np.concatenate([rows.values, odds.ravel().astype(np.float32) / 4])
-    return SparseRows(ids[order], values[order], rows.lengths + len(earlier))
-
-
 class ClassifierChain:
     """Linear models of ``categories``, each fed with the probabilities of those before it."""
 
@@ -68,40 +54,47 @@ class ClassifierChain:
         self.categories = categories
         self.models: list[FactorizationMachine] = []
 
-    def _fit_one(self, rows: SparseRows, labels: np.ndarray) -> FactorizationMachine:
+    def _rows(self, ids: list[np.ndarray]) -> tuple[SparseRows, np.ndarray]:
+        """Rows that end in a feature for each category, zero until it is known, and where these stand."""
+        n = len(self.categories)
+        known = WORD_FEATURES + np.arange(n, dtype=np.int32)
+        values = np.zeros(n, np.float32)
+        rows = SparseRows.of([(np.concatenate([i.astype(np.int32), known]),
+                               np.concatenate([np.ones(len(i), np.float32), values])) for i in ids])
+        return rows, np.cumsum(rows.lengths) - n
+
+    def _fit_one(self, rows: SparseRows, labels: np.ndarray, subset: np.ndarray | None = None) -> FactorizationMachine:
         model = FactorizationMachine(WORD_FEATURES + len(self.categories), factors=0, rate=0.2, l1=2e-4, epochs=8)
-        return model.fit(rows, labels)
+        return model.fit(rows, labels, subset)
 
-    def fit(self, rows: SparseRows, labels: np.ndarray) -> ClassifierChain:
+    def fit(self, ids: list[np.ndarray], labels: np.ndarray) -> ClassifierChain:
         """``labels``: a 0/1 column for each category."""
+        rows, known = self._rows(ids)
         fold = np.arange(len(labels)) % FOLDS
-        earlier: list[np.ndarray] = []
         for i in range(len(self.categories)):
-            seen = _with_chain(rows, earlier)
-            self.models.append(self._fit_one(seen, labels[:, i]))
+            self.models.append(self._fit_one(rows, labels[:, i]))
             if i + 1 < len(self.categories):
                 unseen = np.zeros(len(labels))
                 for k in range(FOLDS):
-                    model = self._fit_one(seen.take(np.flatnonzero(fold != k)), labels[fold != k, i])
-                    unseen[fold == k] = model.probabilities(seen.take(np.flatnonzero(fold == k)))
-                earlier.append(unseen)
+                    model = self._fit_one(rows, labels[:, i], np.flatnonzero(fold != k))
+                    unseen[fold == k] = model.probabilities(rows.take(np.flatnonzero(fold == k)))
+                rows.values[known + i] = chain_value(unseen)
         return self
 
-    def probabilities(self, rows: SparseRows) -> np.ndarray:
-        """A column for each category."""
-        found: list[np.ndarray] = []
-        for model in self.models:
-            found.append(model.probabilities(_with_chain(rows, found)))
-        return np.array(found).T
-
-
-def _rows(ids: list[np.ndarray]) -> SparseRows:
-    return SparseRows.of([(i, np.ones(len(i), np.float32)) for i in ids])
+    def probabilities(self, ids: list[np.ndarray]) -> np.ndarray:
+        """A row for each text and a column for each category."""
+        rows, known = self._rows(ids)
+        found = np.zeros((len(ids), len(self.models)))
+        for i, model in enumerate(self.models):
+            found[:, i] = model.probabilities(rows)
+            rows.values[known + i] = chain_value(found[:, i])
+        return found
 
 
-def fit_chain(sample: pd.DataFrame, categories: list[str]) -> ClassifierChain:
-    """Fit to rows with ``ids`` and a 0/1 column for each category."""
-    return ClassifierChain(categories).fit(_rows(list(sample["ids"])), sample[categories].to_numpy(np.float64))
+def chain_value(probability: np.ndarray) -> np.ndarray:
+    """What later models see of an earlier category: its scaled log-odds."""
+    bounded = np.clip(probability, 1e-4, 1 - 1e-4)
+    return np.log(bounded / (1 - bounded)) / 4
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -118,7 +111,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
                     .otherwise(0) for name, w in CATEGORY_WORDS.items()}
     rows = sample.select("id", of_batch(F.col("text").cast("binary")).alias("ids"), *[c.alias(n) for n, c in words.items()],
                          F.col("label").alias(VERDICT))
-    return fit_chain(rows.toPandas().sort_values("id", kind="stable"), [*CATEGORY_WORDS, VERDICT])
+    table, categories = rows.toArrow().sort_by("id"), [*CATEGORY_WORDS, VERDICT]
+    return ClassifierChain(categories).fit(
+        arrays(table["ids"]), np.stack([table[c].to_numpy() for c in categories], axis=1))
 
 
 def toxicity_scores(chain: ClassifierChain, text: str = "text") -> Column:
@@ -127,7 +122,7 @@ def toxicity_scores(chain: ClassifierChain, text: str = "text") -> Column:
 
     @F.arrow_udf(f"struct<{','.join(f'{c}:double' for c in chain.categories)}>")
     def of_batch(texts: pa.Array) -> pa.Array:
-        parts = [chain.probabilities(_rows([word_features(t.as_py()) for t in texts[i:i + 256]]))
+        parts = [chain.probabilities([word_features(t.as_py()) for t in texts[i:i + 256]])
                  for i in range(0, len(texts), 256)]
         scores = np.concatenate(parts or [np.zeros((0, len(chain.categories)))])
         return pa.StructArray.from_arrays([pa.array(c) for c in scores.T], fields=list(kinds))
