@@ -24,7 +24,7 @@ def cut_query(col: Column | str) -> Column:
 
 def canonical_product_url(col: Column | str) -> Column:
     """Cut at the first '?', drop every trailing '/', then append exactly one '/'."""
-    return F.concat(F.regexp_replace(cut_query(col), "/+$", ""), F.lit("/"))
+    return F.concat(F.regexp_replace(cut_query(col), r"/+\z", ""), F.lit("/"))
 
 
 def comments_url(col: Column | str) -> Column:

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.functions.html import parse_page
-from starlens.functions.text import WS_CLASS, contains_any, strip_ws
+from starlens.functions.text import WS_CLASS, contains_any, is_blank, strip_ws
 from starlens.functions.urls import canonical_product_url, comments_url, source_product_id
 from starlens.session import ship_package
-from starlens.sources.tables import spread_for_heavy_work
 
 # Lower-cased markers of anti-bot challenge pages.
 CHALLENGE_MARKERS = [
@@ -97,7 +96,7 @@ def parse_pages(pages: DataFrame, want: tuple[str, ...], keep: tuple[str, ...] =
     """
     want_set = frozenset(want)
     ship_package(pages.sparkSession)
-    base = spread_for_heavy_work(pages.select("page_id", *keep, "html"), "page_id")
+    base = pages.select("page_id", *keep, "html")
     fields = [f for f in base.schema.fields if f.name != "html"]
     for part in want:
         fields.extend(_PARTS[part])
@@ -351,13 +350,15 @@ def load_page_snapshots(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     a row with an earlier fetched_at, then smaller batch_id).
     """
     w = Window.partitionBy("page_id").orderBy("fetched_at", "batch_id")
-    ranked = pages.withColumn("_seen", F.row_number().over(w))
-    reason = (F.when(F.col("html").isNull() | (strip_ws(F.col("html")) == ""), "no_html")
+    # The blank test stands before the window, so html is not sorted where only the verdict is read.
+    ranked = pages.withColumn("_blank", F.col("html").isNull() | is_blank("html")).withColumn(
+        "_seen", F.row_number().over(w))
+    reason = (F.when(F.col("_blank"), "no_html")
                .when(~F.coalesce(F.col("kind").isin(VALID_KINDS), F.lit(False)), "bad_kind")
                .when(F.col("kind").isin("product", "reviews") & F.col("product_url").isNull(), "no_product_url")
                .when(F.col("_seen") > 1, "repeated_page"))
     tagged = ranked.withColumn("reason", reason)
-    accepted = tagged.where(F.col("reason").isNull()).drop("_seen", "reason")
+    accepted = tagged.where(F.col("reason").isNull()).drop("_blank", "_seen", "reason")
     rejected = tagged.where(F.col("reason").isNotNull()).select("page_id", "reason")
     return accepted, rejected
 
@@ -373,7 +374,8 @@ def latest_product_pages(pages: DataFrame) -> DataFrame:
 def page_fetch_coverage(pages: DataFrame, max_pages: int = MAX_REVIEW_PAGES) -> DataFrame:
     """Per (product_url, batch_id): saved, kept and blocked pages and a refetch status."""
     p = pages.where(F.col("product_url").isNotNull()).select(
-        "page_id", "product_url", "batch_id", "kind", is_blocked(F.col("html")).alias("_blocked"))
+        "page_id", "product_url", "batch_id", "kind",
+        F.when(F.col("kind") == "reviews", is_blocked(F.col("html"))).alias("_blocked"))
     kept = limit_review_pages(pages.where(F.col("product_url").isNotNull()), max_pages).select(
         "page_id", F.lit(True).alias("_kept"))
     x = p.join(kept, "page_id", "left")
@@ -387,8 +389,3 @@ def page_fetch_coverage(pages: DataFrame, max_pages: int = MAX_REVIEW_PAGES) ->
     status = (F.when(F.col("blocked_pages") > 0, "blocked")
                .when(F.col("product_pages") == 0, "no_product_page").otherwise("ok"))
     return agg.withColumn("status", status)
-
-
-def canonical_columns(url: Column) -> list[Column]:
-    return [canonical_product_url(url).alias("product_url"), comments_url(url).alias("comments_url"),
-            source_product_id(canonical_product_url(url)).alias("source_product_id")]
