@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starlens import schemas
 from starlens.operators import analytics, approx, dataset, pages, quality, scoring, sentiment, smoothing, store, urls
 from starlens.session import new_run_dir
-from starlens.sources.tables import read_stage, read_table, write_report, write_stage
+from starlens.sources.tables import read_stage, read_table, table_path, write_report, write_stage
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +78,8 @@ def category_star_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _final_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final scores as one lazy plan (smoothing and features both branch from raw_reviews)."""
-    raw = raw_reviews(spark, tables_dir)
+    """Final scores; smoothing and features both start from the written dataset."""
+    raw = extract_review_dataset(spark, tables_dir)
     agg = _smoothed(spark, raw)
     feats = sentiment.sku_sentiment_features(
         sentiment.classify_reviews(raw, _t(spark, tables_dir, "model_outputs")))
@@ -121,7 +121,7 @@ def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def category_rank_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.category_rank_shift(_final_scores(spark, tables_dir))
+    return scoring.category_rank_shift(_scores_table(spark, tables_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,22 +277,28 @@ def upsert_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the next products snapshot with every stored column; return its catalog columns."""
     run = new_run_dir(spark, "products")
     out = os.path.join(run, "catalog_products")
     nxt = store.upsert_products(_t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_updates"))
     write_stage(nxt, out)
-    return read_stage(spark, out)
+    return read_stage(spark, out).select(*store.PRODUCT_COLUMNS)
 
 
 def append_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append feed reviews with new ids; write the new review store snapshot; return the appended rows."""
+    """Append feed reviews with new ids and return the appended rows.
+
+    The next snapshot of the store is a list of the folders that hold it, ``segments``: what was there
+    plus one for this append, so nothing stored is written again.
+    """
     run = new_run_dir(spark, "reviews")
     st = _t(spark, tables_dir, "product_reviews")
     appended = store.append_reviews(st, _t(spark, tables_dir, "review_feed"), _t(spark, tables_dir, "catalog_products"))
     delta_path = os.path.join(run, "appended")
     write_stage(store.as_store_rows(appended, st), delta_path, schemas.INPUT_SCHEMAS["product_reviews"])
     delta = read_stage(spark, delta_path, schemas.INPUT_SCHEMAS["product_reviews"])
-    write_stage(st.unionByName(delta), os.path.join(run, "product_reviews"))
+    segments = [(table_path(tables_dir, "product_reviews"),), (delta_path,)]
+    spark.createDataFrame(segments, "path string").coalesce(1).write.text(os.path.join(run, "segments"))
     return delta.select("product_id", "source_url", "rating", "review_date", "text", "pros", "cons")
 
 
@@ -417,11 +423,18 @@ def rating_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, tables_dir)
 
 
-def ingest_pages_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest saved pages; write new category, product and review snapshots; return appended reviews."""
-    from starlens.plans.ingest import ingest_pages
+def ingest_pages_to_store(spark: SparkSession, tables_dir: str, from_row: int = 0) -> DataFrame:
+    """Ingest saved pages; write new category, product and review snapshots; return appended reviews.
+
+    ``from_row`` leaves out products before that row of the URL manifest, so an ingest that stopped can go
+    on at the row that :func:`manifest_ingest_status` reports.
+    """
+    from starlens.plans.ingest import ingest_pages, pages_from_row
     run = new_run_dir(spark, "ingest")
-    res = ingest_pages(_pages(spark, tables_dir), _t(spark, tables_dir, "shop_categories"),
+    pages = _pages(spark, tables_dir)
+    if from_row:
+        pages = pages_from_row(pages, urls.build_url_manifest(_t(spark, tables_dir, "category_links")), from_row)
+    res = ingest_pages(pages, _t(spark, tables_dir, "shop_categories"),
                        _t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews"))
     write_stage(res.categories, os.path.join(run, "shop_categories"))
     write_stage(res.products, os.path.join(run, "catalog_products"))
@@ -441,46 +454,51 @@ def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = new_run_dir(spark, name)
+# Every job below takes ``run_dir``, the folder that holds its checkpoint and results. Given the same
+# folder again, a job goes on where it stopped and adds only new files; without one it starts afresh.
+
+def _stream_dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str]:
+    run = run_dir or new_run_dir(spark, name)
     return os.path.join(run, "state"), os.path.join(run, "checkpoint")
 
 
-def incremental_review_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_review_ingest_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the review feed into the store with null-safe de-duplication; return appended rows."""
     from starlens.streaming import feed
-    state, ckpt = _stream_dirs(spark, "review_ingest_stream")
+    state, ckpt = _stream_dirs(spark, "review_ingest_stream", run_dir)
     ingest = feed.ReviewIngest(_t(spark, tables_dir, "product_reviews"), _t(spark, tables_dir, "catalog_products"), state)
     feed.run_review_ingest(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), ingest, ckpt)
     return feed.appended_reviews(spark, state)
 
 
-def incremental_sku_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_sku_smoothing(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Additive star counts from the store, updated per feed micro-batch, then smoothed ratings."""
+    from starlens.plans.refresh import stage_done
     from starlens.streaming import feed
-    state, ckpt = _stream_dirs(spark, "sku_smoothing_stream")
+    state, ckpt = _stream_dirs(spark, "sku_smoothing_stream", run_dir)
     base_path = os.path.join(state, "base_slices")
-    write_stage(smoothing.rating_slices(raw_reviews(spark, tables_dir)), base_path, schemas.RATING_SLICES)
+    if not stage_done(spark, base_path):
+        write_stage(smoothing.rating_slices(raw_reviews(spark, tables_dir)), base_path, schemas.RATING_SLICES)
     ingest = feed.ReviewIngest(_t(spark, tables_dir, "product_reviews"), _t(spark, tables_dir, "catalog_products"),
                                state, categories=_t(spark, tables_dir, "shop_categories"))
     feed.run_review_ingest(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), ingest, ckpt)
     return feed.incremental_sku_ratings(spark, read_stage(spark, base_path, schemas.RATING_SLICES), state)
 
 
-def streaming_star_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_star_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     from starlens.streaming import feed
-    state, ckpt = _stream_dirs(spark, "star_counts_stream")
+    state, ckpt = _stream_dirs(spark, "star_counts_stream", run_dir)
     return feed.run_star_counts(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), state, ckpt)
 
 
-def windowed_review_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def windowed_review_arrivals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     from starlens.streaming import feed
-    state, ckpt = _stream_dirs(spark, "arrivals_stream")
+    state, ckpt = _stream_dirs(spark, "arrivals_stream", run_dir)
     return feed.run_hourly_arrivals(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), state, ckpt)
 
 
-def fetch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetch_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     from starlens.streaming import sessions
-    state, ckpt = _stream_dirs(spark, "fetch_sessions_stream")
+    state, ckpt = _stream_dirs(spark, "fetch_sessions_stream", run_dir)
     return sessions.run_fetch_sessions(spark, sessions.pages_stream(spark, tables_dir, "page_snapshots.parquet"),
                                        state, ckpt)

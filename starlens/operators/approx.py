@@ -13,8 +13,6 @@ from pyspark.sql import types as T
 from starlens.operators.analytics import distinct_texts, expand_to_reviews, shingled_reviews, verify_pairs
 from starlens.session import ship_package
 
-SMALL_DISTINCT = 200
-
 # DuckDB reference query (exact counts) for products with at least 1% of all reviews.
 HEAVY_HITTER_PRODUCTS_SQL = """
 SELECT product_id, CAST(count(*) AS BIGINT) AS reviews_estimate FROM product_reviews GROUP BY product_id
@@ -22,19 +20,14 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM product_reviews)
 """
 
 
-def distinct_skus_per_category(raw_reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct SKUs per category: HyperLogLog++ estimate, made exact for small groups.
+def distinct_skus_per_category(raw_reviews: DataFrame, lg_registers: int = 15) -> DataFrame:
+    """Distinct SKUs per category from one HyperLogLog sketch each, in one pass.
 
-    Groups whose estimate is under ``SMALL_DISTINCT`` are recounted exactly; the recount only
-    touches those categories (semi-join) and collapses to (category, sku) pairs map-side.
+    ``2**lg_registers`` registers give a standard error near 0.6%; small categories come out exact.
     """
-    est = raw_reviews.groupBy("category_id").agg(F.approx_count_distinct("sku", rsd).alias("est"))
-    small = est.where(F.col("est") < SMALL_DISTINCT).select(F.col("category_id").alias("_c"))
-    r = raw_reviews.select("category_id", "sku")
-    exact = (r.join(small, r["category_id"].eqNullSafe(small["_c"]), "left_semi")
-              .groupBy("category_id").agg(F.countDistinct("sku").alias("exact")))
-    out = est.join(exact, est["category_id"].eqNullSafe(exact["category_id"]), "left")
-    return out.select(est["category_id"], F.coalesce("exact", "est").cast("long").alias("skus_estimate"))
+    sketch = F.hll_sketch_agg("sku", lg_registers)
+    return raw_reviews.groupBy("category_id").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("skus_estimate"))
 
 
 def review_lag_quantiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -58,10 +51,16 @@ def review_lag_quantiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_products(reviews: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products with at least ``share`` of all reviews; counts are exact (hash aggregate, one pass)."""
-    counts = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviews_estimate"))
-    total = counts.agg(F.sum("reviews_estimate")).scalar()
-    return counts.where(F.col("reviews_estimate") >= F.lit(share) * total)
+    """Products with at least ``share`` of all reviews, from one bounded sketch in one pass.
+
+    At most ``1 / share`` products can qualify. The sketch follows 100,000 candidates, so counts are
+    exact up to that many products and off by a few hundred-thousandths of all reviews beyond.
+    """
+    top = F.expr(f"approx_top_k(product_id, {int(1.1 / share) + 1}, 100000)")
+    found = reviews.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.lit(share) * F.col("total"))
+            .select(F.col("t.item").alias("product_id"), F.col("t.count").alias("reviews_estimate")))
 
 
 def near_duplicate_reviews_minhash(reviews: DataFrame, threshold: float = 0.9, bands: int = 20,

@@ -166,27 +166,11 @@ def mismatch_by_category(classified: DataFrame) -> DataFrame:
 def sample_reviews(raw_reviews: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
     """Exactly min(n, eligible) distinct non-blank reviews, uniform and partition-independent.
 
-    Each row gets a seeded 64-bit hash of its review_id; the sample is the n eligible rows with
-    the smallest hashes. To keep the final ordering small on huge inputs, rows are first cut
-    map-side at a hash threshold that keeps a little more than n rows in expectation (the
-    threshold uses the row count, which needs no text); only the rows under it are tested
-    for blank text. If the cut ever keeps fewer than n eligible rows, the uncut rows are
-    used, so the result is always exact.
+    The sample is the n eligible rows with the smallest seeded hashes of their review_id. Spark keeps
+    only the n smallest of each task before it merges them.
     """
-    base = (raw_reviews.select("review_id", "sku", "rating", "text")
-            .withColumn("_h", F.xxhash64(F.lit(seed), F.col("review_id"))))
-    eligible = ~is_blank("text")
-    total = base.count()
-    chosen = base.where(eligible)
-    if total > n:
-        frac = min(1.0, (n + 10 * n ** 0.5 + 1000) / total)
-        if frac < 1.0:
-            # Hashes are spread over the signed 64-bit range; keep those below the fraction's cut.
-            cut = -(2 ** 63) + int(frac * (2 ** 64 - 1))
-            candidates = base.where((F.col("_h") <= F.lit(cut)) & eligible)
-            if candidates.count() >= n:
-                chosen = candidates
-        chosen = chosen.orderBy("_h", "review_id").limit(n)
+    chosen = (raw_reviews.where(~is_blank("text"))
+              .withColumn("_h", F.xxhash64(F.lit(seed), F.col("review_id"))).orderBy("_h", "review_id").limit(n))
     return chosen.select("review_id", "sku", "rating", strip_ws(F.col("text")).alias("text"))
 
 

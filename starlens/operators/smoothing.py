@@ -106,6 +106,11 @@ def add_slices(current: DataFrame, delta: DataFrame) -> DataFrame:
     return both.groupBy(*SLICE_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in N_COLS])
 
 
+def negated_slices(slices: DataFrame) -> DataFrame:
+    """Counts to take back, for :func:`add_slices`."""
+    return slices.select(*SLICE_KEYS, *[(-F.col(c)).alias(c) for c in N_COLS])
+
+
 def _total(prefix: str = "") -> Column:
     return sum((F.col(f"{prefix}n_{k}") for k in STARS), F.lit(0))
 

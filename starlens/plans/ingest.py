@@ -54,6 +54,12 @@ def review_rows(good_pages: DataFrame) -> DataFrame:
                           "rating", "date_text", "text", "pros", "cons")
 
 
+def pages_from_row(pages: DataFrame, manifest: DataFrame, first_row: int) -> DataFrame:
+    """Pages of the manifest's products from ``first_row`` on; pages of no listed product stay out."""
+    wanted = manifest.where(F.col("idx") >= first_row).select(F.col("url").alias("_wanted"))
+    return pages.join(wanted, canonical_product_url("product_url") == F.col("_wanted"), "left_semi")
+
+
 def ingest_pages(pages: DataFrame, categories: DataFrame, products: DataFrame, reviews: DataFrame) -> IngestResult:
     accepted, rejected_pages = P.load_page_snapshots(pages)
     good, blocked = P.quarantine_blocked_pages(accepted)

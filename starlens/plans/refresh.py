@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlens import schemas
 from starlens.operators import dataset, scoring, sentiment, smoothing
-from starlens.session import work_dir
-from starlens.sources.tables import read_stage, read_table, write_report, write_stage
+from starlens.session import file_states, work_dir
+from starlens.sources.tables import read_stage, read_table, table_path, write_report, write_stage
 
 log = logging.getLogger(__name__)
 
+# Raise it with every change to the scoring rules, so that runs begun under the old ones are not resumed.
+RULES_VERSION = 2
+
 STAGES = ["raw_reviews", "classified_reviews", "features", "rating_slices", "products_agg", "final_scores",
           "reports"]
 # The two summary CSVs are written under "<run>/reports_csv"; "<run>/reports" marks them done.
@@ -36,13 +39,10 @@ def stage_done(spark: SparkSession, path: str) -> bool:
 
 
 def default_run_dir(spark: SparkSession, tables_dir: str, model: str) -> str:
-    """A stable run folder per (tables, model, input file sizes and times) so restarts find it."""
-    h = hashlib.sha1(f"{os.path.abspath(tables_dir)}|{model}".encode())
+    """A stable run folder per rules, tables, model and state of the input files, so restarts find it."""
+    h = hashlib.sha1(f"{RULES_VERSION}|{tables_dir}|{model}".encode())
     for name in ("product_reviews", "catalog_products", "shop_categories", "model_outputs"):
-        p = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(p):
-            st = os.stat(p)
-            h.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
+        h.update("|".join([name, *file_states(spark, table_path(tables_dir, name))]).encode())
     return work_dir(spark, "rating_refresh", h.hexdigest()[:20])
 
 

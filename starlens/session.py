@@ -57,12 +57,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name, uuid.uuid4().hex)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared work folder and return it."""
-    path = work_dir(spark, "rdd-checkpoints")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Name, length and time of each file at ``path`` on any file system; empty if nothing is there."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return []
+    return sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(target))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -75,7 +76,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if rows <= max_rows else df
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -85,7 +86,7 @@ def ship_package(spark: SparkSession) -> None:
     mechanism as ``spark-submit --py-files``.
     """
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     import hashlib

@@ -23,19 +23,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread_for_heavy_work(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread ``df`` over the cores when its partitions are fewer than the cores.
-
-    Used only in front of expensive per-row work (HTML parsing, shingling): an input written
-    as one row group would otherwise run that work as a single task. Inputs that already split
-    into enough partitions, as any large table does, are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stage table written by :func:`write_stage`."""
     reader = spark.read if schema is None else spark.read.schema(schema)
