@@ -89,7 +89,7 @@ def license_notices(lowered: Column) -> Column:
     lines = F.split(plain, "\n")
     paragraphs = F.transform(F.filter(F.split(plain, r"\n *\n"), lambda p: p.contains("\n")),
                              lambda p: F.regexp_replace(p, r"[ \n]+", " "))
-    passages = F.transform(F.concat(lines, paragraphs), F.trim)
+    passages = F.transform(F.concat(lines, paragraphs), lambda p: F.trim(p))
     spaces = lambda p: F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit("")))
     near = F.filter(passages, lambda p: spaces(p).between(least, most))
 
