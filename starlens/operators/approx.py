@@ -63,14 +63,14 @@ def heavy_hitter_products(reviews: DataFrame, share: float = 0.01) -> DataFrame:
             .select(F.col("t.item").alias("product_id"), F.col("t.count").alias("reviews_estimate")))
 
 
-def near_duplicate_reviews_minhash(reviews: DataFrame, threshold: float = 0.9, bands: int = 20,
+def near_duplicate_reviews_minhash(reviews: DataFrame, threshold: float = 0.9, bands: int = 5,
                                    rows: int = 5, min_words: int = 30, seed: int = 7) -> DataFrame:
     """Near-duplicate review pairs per product by MinHash banding, verified exactly.
 
     Each distinct text of a product gets ``bands × rows`` MinHash values (JVM-side array
     expressions); texts of the same product sharing any band signature become candidates,
     candidates keep their exact Jaccard, and matches expand to their reviews. A pair at
-    similarity s is missed with probability (1 − s^rows)^bands.
+    similarity s is missed with probability (1 − s^rows)^bands: one in 1,700 at 0.95.
     """
     s, members = distinct_texts(shingled_reviews(reviews, min_words))
     k = bands * rows
