@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from starlens.functions.html import parse_page
 from starlens.functions.text import WS_CLASS, contains_any, is_blank, strip_ws
-from starlens.functions.urls import canonical_product_url, comments_url, source_product_id
+from starlens.functions.urls import comments_url, source_product_id
 from starlens.session import ship_package
 
 # Lower-cased markers of anti-bot challenge pages.
