@@ -7,15 +7,19 @@ the shared work location (``spark.checkpoint.dir``) and return the written rows
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens import schemas
-from starlens.operators import analytics, approx, dataset, pages, quality, scoring, sentiment, smoothing, store, urls
-from starlens.session import new_run_dir
+from starlens.operators import (analytics, approx, dataset, models, pages, quality, repairs, scoring, sentiment,
+                                smoothing, store, urls)
+from starlens.plans.refresh import stage_done
+from starlens.session import file_states, new_run_dir, work_dir
 from starlens.sources.tables import read_stage, read_table, table_path, write_report, write_stage
 
 log = logging.getLogger(__name__)
@@ -79,7 +83,10 @@ def category_star_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _final_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final scores; smoothing and features both start from the written dataset."""
-    raw = extract_review_dataset(spark, tables_dir)
+    return _scores_of(spark, tables_dir, extract_review_dataset(spark, tables_dir))
+
+
+def _scores_of(spark: SparkSession, tables_dir: str, raw: DataFrame) -> DataFrame:
     agg = _smoothed(spark, raw)
     feats = sentiment.sku_sentiment_features(
         sentiment.classify_reviews(raw, _t(spark, tables_dir, "model_outputs")))
@@ -128,6 +135,14 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_quantiles(_final_scores(spark, tables_dir))
 
 
+def backtest_rating_scores(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """Score SKUs without the reviews of the last ``days`` days and compare the scores with those reviews."""
+    raw = extract_review_dataset(spark, tables_dir)
+    last_day = raw.agg(F.date_sub(F.max("review_date"), days)).scalar()
+    scores = _scores_of(spark, tables_dir, raw.where(F.col("review_date") <= last_day))
+    return scoring.prediction_errors(scores, raw.where(F.col("review_date") > last_day))
+
+
 def sku_penalty_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_reviews(spark, tables_dir)
     feats = sentiment.sku_sentiment_features(
@@ -285,6 +300,15 @@ def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stage(spark, out).select(*store.PRODUCT_COLUMNS)
 
 
+def _write_review_segment(spark: SparkSession, tables_dir: str, run: str, rows: DataFrame) -> DataFrame:
+    """Write new store rows, and ``segments``, the list of folders that hold the review store with them."""
+    path = os.path.join(run, "appended")
+    write_stage(rows, path, schemas.INPUT_SCHEMAS["product_reviews"])
+    segments = [(table_path(tables_dir, "product_reviews"),), (path,)]
+    spark.createDataFrame(segments, "path string").coalesce(1).write.text(os.path.join(run, "segments"))
+    return read_stage(spark, path, schemas.INPUT_SCHEMAS["product_reviews"])
+
+
 def append_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append feed reviews with new ids and return the appended rows.
 
@@ -294,14 +318,48 @@ def append_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "reviews")
     st = _t(spark, tables_dir, "product_reviews")
     appended = store.append_reviews(st, _t(spark, tables_dir, "review_feed"), _t(spark, tables_dir, "catalog_products"))
-    delta_path = os.path.join(run, "appended")
-    write_stage(store.as_store_rows(appended, st), delta_path, schemas.INPUT_SCHEMAS["product_reviews"])
-    delta = read_stage(spark, delta_path, schemas.INPUT_SCHEMAS["product_reviews"])
-    segments = [(table_path(tables_dir, "product_reviews"),), (delta_path,)]
-    spark.createDataFrame(segments, "path string").coalesce(1).write.text(os.path.join(run, "segments"))
+    delta = _write_review_segment(spark, tables_dir, run, store.as_store_rows(appended, st))
     return delta.select("product_id", "source_url", "rating", "review_date", "text", "pros", "cons")
 
 
+def merge_repeated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove repeated reviews and hand their model outputs and labels to the review that stays.
+
+    Writes the repaired ``product_reviews``, ``model_outputs`` and ``sentiment_labels`` to a new folder and
+    returns the removed reviews.
+    """
+    run = new_run_dir(spark, "merged_reviews")
+    reviews, outputs, labels = (_t(spark, tables_dir, n) for n in ("product_reviews", "model_outputs", "sentiment_labels"))
+    removed_path = os.path.join(run, "removed")
+    write_stage(repairs.repeated_reviews(reviews), removed_path)
+    removed = read_stage(spark, removed_path)
+    write_stage(repairs.without_repeats(reviews, removed), os.path.join(run, "product_reviews.parquet"),
+                schemas.INPUT_SCHEMAS["product_reviews"])
+    for name, rows in (("model_outputs", outputs), ("sentiment_labels", labels)):
+        write_stage(repairs.moved_to_kept(rows, removed), os.path.join(run, f"{name}.parquet"), schemas.INPUT_SCHEMAS[name])
+    return repairs.moved_counts(removed, outputs, labels)
+
+
+def recover_missing_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.recover_missing_skus(_t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews"))
+
+
+def product_identity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repairs.product_identity_history(_t(spark, tables_dir, "product_updates"))
+
+
+def refresh_products_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read product attributes again from the newest pages; write the new product table, return what changed."""
+    run = new_run_dir(spark, "refreshed_products")
+    products = _t(spark, tables_dir, "catalog_products")
+    found_path = os.path.join(run, "refreshed")
+    write_stage(repairs.refresh_products_from_pages(products, _pages(spark, tables_dir)), found_path)
+    found = read_stage(spark, found_path)
+    write_stage(repairs.with_refreshed_attributes(products, found), os.path.join(run, "catalog_products.parquet"),
+                schemas.INPUT_SCHEMAS["catalog_products"])
+    return found.drop("description_html")
+
+
 # ---------------------------------------------------------------- analytics and data quality
 
 def product_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,22 +458,57 @@ def fit_dirichlet_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def score_sentiment_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every cleaned review with the configured classifier (the lexicon stand-in here)."""
-    from starlens.operators.models import LexiconClassifier, score_sentiment
-    return score_sentiment(raw_reviews(spark, tables_dir), LexiconClassifier, "lexicon-stand-in")
+def _model_register(spark: SparkSession, tables_dir: str) -> str:
+    """A text table naming the classifiers trained on the present tables; changed tables have another."""
+    names = ["product_reviews", "catalog_products", "shop_categories", "sentiment_labels"]
+    state = "|".join([tables_dir, *(f for n in names for f in [n, *file_states(spark, table_path(tables_dir, n))])])
+    return work_dir(spark, "sentiment_models", hashlib.sha256(state.encode()).hexdigest()[:20])
+
+
+def _saved_classifier(spark: SparkSession, tables_dir: str, model_path: str | None) -> PipelineModel:
+    """The pipeline at ``model_path``; without a path the one for these tables, trained if none is saved."""
+    if model_path is None:
+        register = _model_register(spark, tables_dir)
+        if not stage_done(spark, register):
+            train_sentiment_classifier(spark, tables_dir)
+        model_path = spark.read.text(register).agg(F.min("value")).first()[0]
+    return PipelineModel.load(model_path)
 
 
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on human labels, log held-out accuracy, return every cleaned review's prediction."""
-    from starlens.operators.models import train_sentiment_classifier as train
-    model_path = os.path.join(new_run_dir(spark, "sentiment_model"), "model")
-    scored, accuracy = train(raw_reviews(spark, tables_dir), _t(spark, tables_dir, "sentiment_labels"),
-                             model_path=model_path)
-    log.info("held-out balanced accuracy: %.4f (model saved to %s)", accuracy, model_path)
+    """Train on human labels, save the model, log held-out accuracy, return every cleaned review's prediction."""
+    path = os.path.join(new_run_dir(spark, "sentiment_model"), "model")
+    scored, accuracy = models.train_sentiment_classifier(
+        raw_reviews(spark, tables_dir), _t(spark, tables_dir, "sentiment_labels"), model_path=path)
+    log.info("held-out balanced accuracy: %.4f (model saved to %s)", accuracy, path)
+    spark.createDataFrame([(path,)], "value string").write.mode("append").text(_model_register(spark, tables_dir))
     return scored
 
 
+def _written_outputs(spark: SparkSession, scored: DataFrame, name: str) -> DataFrame:
+    out = os.path.join(new_run_dir(spark, name), "model_outputs")
+    write_stage(scored, out, schemas.INPUT_SCHEMAS["model_outputs"])
+    return read_stage(spark, out, schemas.INPUT_SCHEMAS["model_outputs"])
+
+
+def score_sentiment_with_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every cleaned review, cut at 256 tokens, with the saved classifier at ``model_path``."""
+    model = _saved_classifier(spark, tables_dir, model_path)
+    scored = models.score_with_pipeline(raw_reviews(spark, tables_dir), model, max_tokens=models.MAX_TOKENS)
+    return _written_outputs(spark, scored, "sentiment_scores")
+
+
+def score_unscored_reviews(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the reviews without recorded model outputs, so that they count in the sentiment features too.
+
+    The written rows can be added to ``model_outputs``; a second run then finds nothing to score.
+    """
+    model = _saved_classifier(spark, tables_dir, model_path)
+    missing = models.unscored_reviews(raw_reviews(spark, tables_dir), _t(spark, tables_dir, "model_outputs"),
+                                      [sentiment.DEFAULT_MODEL, models.TRAINED_MODEL])
+    return _written_outputs(spark, models.score_with_pipeline(missing, model), "added_scores")
+
+
 # ---------------------------------------------------------------- multi-stage plans
 
 def rating_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,15 +531,38 @@ def ingest_pages_to_store(spark: SparkSession, tables_dir: str, from_row: int =
                        _t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews"))
     write_stage(res.categories, os.path.join(run, "shop_categories"))
     write_stage(res.products, os.path.join(run, "catalog_products"))
-    appended_path = os.path.join(run, "appended_reviews")
-    write_stage(res.appended_reviews, appended_path, schemas.INPUT_SCHEMAS["product_reviews"])
-    appended = read_stage(spark, appended_path, schemas.INPUT_SCHEMAS["product_reviews"])
-    write_stage(_t(spark, tables_dir, "product_reviews").unionByName(appended), os.path.join(run, "product_reviews"))
+    appended = _write_review_segment(spark, tables_dir, run, res.appended_reviews)
     write_stage(res.rejected_pages, os.path.join(run, "rejected_pages"))
     write_stage(res.blocked_products, os.path.join(run, "blocked_products"))
     return appended
 
 
+def resume_manifest_ingest(spark: SparkSession, tables_dir: str, start: int | None = None,
+                           end: int | None = None) -> DataFrame:
+    """Ingest the saved pages of manifest rows ``start`` to ``end``, by default from where the last ingest stopped.
+
+    Writes the new product table, the new reviews and the list of folders that now hold the review store, and
+    logs how many URLs went well. Returns the appended reviews with their manifest row; none when every URL
+    has been ingested.
+    """
+    from starlens.plans.ingest import ingest_range
+    manifest = build_url_manifest(spark, tables_dir)
+    products, reviews = _t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews")
+    if start is None:
+        row = urls.manifest_ingest_status(manifest, products, reviews).where("resume").select("idx").first()
+        start, end = (row.idx, end) if row else (0, 0)
+    run = new_run_dir(spark, "range_ingest")
+    res = ingest_range(_pages(spark, tables_dir), manifest, _t(spark, tables_dir, "shop_categories"), products, reviews,
+                       start, end)
+    write_stage(res.categories, os.path.join(run, "shop_categories.parquet"), schemas.INPUT_SCHEMAS["shop_categories"])
+    write_stage(res.products, os.path.join(run, "catalog_products.parquet"), schemas.INPUT_SCHEMAS["catalog_products"])
+    write_stage(res.urls, os.path.join(run, "url_status"))
+    _write_review_segment(spark, tables_dir, run, store.as_store_rows(res.appended, reviews))
+    for r in read_stage(spark, os.path.join(run, "url_status")).groupBy("status").count().collect():
+        log.info("manifest URLs %s: %d", r["status"], r["count"])
+    return res.appended.select("idx", F.col("product_url").alias("url"), "rating", "review_date", "text", "pros", "cons")
+
+
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starlens.plans.ingest import ingest_report as report
     return report(_pages(spark, tables_dir), _t(spark, tables_dir, "category_links"))
@@ -473,7 +589,6 @@ def incremental_review_ingest_stream(spark: SparkSession, tables_dir: str, run_d
 
 def incremental_sku_smoothing(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Additive star counts from the store, updated per feed micro-batch, then smoothed ratings."""
-    from starlens.plans.refresh import stage_done
     from starlens.streaming import feed
     state, ckpt = _stream_dirs(spark, "sku_smoothing_stream", run_dir)
     base_path = os.path.join(state, "base_slices")

@@ -12,7 +12,7 @@ from typing import Callable, Iterator, Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,31 +35,6 @@ class TextClassifier(Protocol):
     def predict(self, texts: list[str]) -> np.ndarray: ...
 
 
-class LexiconClassifier:
-    """A small word-stem classifier used when no trained model is available.
-
-    It is a stand-in: it says nothing about the labels or speed of a real model. Logits are
-    (negative hits, a neutral bias, positive hits) per text.
-    """
-
-    labels = ["negative", "neutral", "positive"]
-    is_logits = True
-    # Our own short lists of Ukrainian and Russian opinion stems (lower case).
-    POSITIVE = ["добр", "чудов", "відмінн", "задовол", "рекоменд", "якісн", "гарн", "швидк", "зручн", "легк",
-                "супер", "класн", "отличн", "хорош", "советую", "дякую", "люблю", "найкращ"]
-    NEGATIVE = ["поган", "жахлив", "брак", "зламал", "не прац", "повільн", "розчаров", "гірш", "зависа",
-                "плох", "ужасн", "сломал", "не рекоменд", "повернен", "дефект", "шум", "гріється"]
-
-    def predict(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), 3))
-        for i, t in enumerate(texts):
-            low = (t or "").lower()
-            out[i, 0] = sum(low.count(s) for s in self.NEGATIVE)
-            out[i, 2] = sum(low.count(s) for s in self.POSITIVE)
-            out[i, 1] = 0.5
-        return out
-
-
 class OnnxClassifier:
     """A sequence-classification model exported to ONNX with a ``tokenizers`` JSON file."""
 
@@ -129,7 +104,7 @@ def train_sentiment_classifier(raw_reviews: DataFrame, labels: DataFrame, seed:
     Reviews whose id is divisible by 5 are held out; classes are weighted by inverse frequency
     so the rarer labels are not drowned out. Returns (one row per review: review_id,
     sentiment, confidence; balanced accuracy on the held-out reviews) and saves the fitted
-    pipeline to ``model_path`` when given.
+    pipeline to ``model_path`` when given, a folder that must not exist yet.
     """
     human = human_labels(labels).where(F.col("human").isin("neg", "neu", "pos"))
     data = raw_reviews.select("review_id", "text").join(human, "review_id")
@@ -151,7 +126,7 @@ def train_sentiment_classifier(raw_reviews: DataFrame, labels: DataFrame, seed:
     ])
     model = pipeline.fit(indexer.transform(train))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored_test = model.transform(data.where(held))
     per_class = (scored_test.groupBy("human")
                  .agg(F.avg((F.col("sentiment") == F.col("human")).cast("double")).alias("recall")).collect())
@@ -161,6 +136,36 @@ def train_sentiment_classifier(raw_reviews: DataFrame, labels: DataFrame, seed:
     return out, balanced
 
 
+TRAINED_MODEL = "trained-sentiment"
+# Human label names and the names model outputs use for them.
+OUTPUT_LABELS = {"neg": "negative", "neu": "neutral", "pos": "positive"}
+
+
+def score_with_pipeline(reviews: DataFrame, model: PipelineModel, model_name: str = TRAINED_MODEL,
+                        max_tokens: int | None = None) -> DataFrame:
+    """Scores of a pipeline saved by :func:`train_sentiment_classifier`, in the layout of ``model_outputs``.
+
+    Every review gets a probability for negative, neutral and positive; a label that training never saw
+    gets 0. Texts are read whole, or up to ``max_tokens`` words.
+    """
+    text = F.coalesce("text", F.lit(""))
+    if max_tokens:
+        text = F.array_join(F.slice(F.split(text, WS_CLASS + "+"), 1, max_tokens), " ")
+    scored = model.transform(reviews.select("review_id", text.alias("text")))
+    learnt = model.stages[-1].getLabels()
+    values = vector_to_array("probability")
+    scores = [F.struct(F.lit(name).alias("label"),
+                       (F.get(values, learnt.index(label)) if label in learnt else F.lit(0.0)).alias("score"))
+              for label, name in OUTPUT_LABELS.items()]
+    return scored.select("review_id", F.lit(model_name).alias("model"), F.array(*scores).alias("scores"),
+                         F.lit(False).alias("is_logits"), F.localtimestamp().alias("scored_at"))
+
+
+def unscored_reviews(reviews: DataFrame, outputs: DataFrame, models: list[str]) -> DataFrame:
+    """Reviews without a recorded output of any of ``models``."""
+    return reviews.join(outputs.where(F.col("model").isin(models)).select("review_id"), "review_id", "left_anti")
+
+
 def compare_scorers(sample: DataFrame, loaders: dict[str, Callable[[], TextClassifier]],
                     batch_size: int = BATCH_SIZE, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Time each scorer over the same (already materialized) sample and summarize its labels.

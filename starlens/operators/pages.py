@@ -89,12 +89,15 @@ _PARTS = {
 }
 
 
-def parse_pages(pages: DataFrame, want: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_pages(pages: DataFrame, want: tuple[str, ...], keep: tuple[str, ...] = (),
+                pieces_of_kind: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Parse each page's HTML once and return the requested pieces next to ``page_id``.
 
-    Only ``page_id``, ``html`` and the ``keep`` columns enter Python, so the scan stays pruned.
+    Only ``page_id``, ``html`` and the ``keep`` columns enter Python, so the scan stays pruned. With
+    ``pieces_of_kind`` a page gives only the pieces of its ``kind`` (one of ``keep``), the others are NULL.
     """
     want_set = frozenset(want)
+    of_kind = {k: frozenset(v) for k, v in (pieces_of_kind or {}).items()}
     ship_package(pages.sparkSession)
     base = pages.select("page_id", *keep, "html")
     fields = [f for f in base.schema.fields if f.name != "html"]
@@ -106,7 +109,8 @@ def parse_pages(pages: DataFrame, want: tuple[str, ...], keep: tuple[str, ...] =
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            parsed = [parse_page(h, want_set) for h in pdf["html"]]
+            kinds = pdf["kind"] if of_kind else [None] * len(pdf)
+            parsed = [parse_page(h, of_kind.get(k, want_set)) for h, k in zip(pdf["html"], kinds)]
             out = pd.DataFrame({c: pdf[c].values for c in passthrough})
             for name in names:
                 if name not in passthrough:
@@ -133,10 +137,20 @@ def is_blocked(html: Column) -> Column:
     return contains_any(F.lower(html), CHALLENGE_MARKERS)
 
 
+def with_html_verdicts(pages: DataFrame) -> DataFrame:
+    """Adds what the page rules need of the HTML: is it ``blank``, is it a review page's ``challenge``."""
+    return pages.withColumn("blank", is_blank("html")).withColumn(
+        "challenge", (F.col("kind") == "reviews") & is_blocked(F.col("html")))
+
+
 def blocked_products(pages: DataFrame) -> DataFrame:
     """Products with at least one challenge page among their review pages."""
-    review_pages = pages.where((F.col("kind") == "reviews") & F.col("product_url").isNotNull())
-    return (review_pages.where(is_blocked(F.col("html")))
+    return challenged_products(with_html_verdicts(pages))
+
+
+def challenged_products(judged: DataFrame) -> DataFrame:
+    """:func:`blocked_products` of pages that already carry their verdicts."""
+    return (judged.where(F.col("challenge") & F.col("product_url").isNotNull())
             .groupBy("product_url")
             .agg(F.count(F.lit(1)).alias("blocked_pages"), F.min("page_id").alias("first_blocked_page_id")))
 
@@ -206,7 +220,7 @@ def extract_jsonld_products(pages: DataFrame) -> DataFrame:
                      "item.mpn", "item.offer_sku"))
 
 
-def resolve_identity(parsed: DataFrame) -> DataFrame:
+def resolve_identity(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Brand and SKU per parsed product page: JSON-LD items, then spec keys, then the title."""
     items = F.col("jsonld")
     brands = F.filter(F.transform(items, lambda x: x["brand"]), lambda b: b.isNotNull())
@@ -224,7 +238,7 @@ def resolve_identity(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.col("title"), F.lit("Unknown title")).alias("title"),
         F.coalesce(F.get(brands, 0), _first_spec(specs, BRAND_SPEC_KEYS), title_word).alias("brand"),
         F.coalesce(F.get(ids, 0), _first_spec(specs, SKU_SPEC_KEYS)).alias("sku"),
-        "description_html", "description_text", specs.alias("specs_json"),
+        "description_html", "description_text", specs.alias("specs_json"), *keep,
     )
 
 
@@ -349,18 +363,20 @@ def load_page_snapshots(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rules in order: no_html, bad_kind, no_product_url, repeated_page (a page_id already seen on
     a row with an earlier fetched_at, then smaller batch_id).
     """
+    accepted, rejected = split_by_rules(with_html_verdicts(pages))
+    return accepted.select(*pages.columns), rejected
+
+
+def split_by_rules(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`load_page_snapshots` of pages that already carry their verdicts; they need no HTML."""
     w = Window.partitionBy("page_id").orderBy("fetched_at", "batch_id")
-    # The blank test stands before the window, so html is not sorted where only the verdict is read.
-    ranked = pages.withColumn("_blank", F.col("html").isNull() | is_blank("html")).withColumn(
-        "_seen", F.row_number().over(w))
-    reason = (F.when(F.col("_blank"), "no_html")
+    reason = (F.when(F.col("blank"), "no_html")
                .when(~F.coalesce(F.col("kind").isin(VALID_KINDS), F.lit(False)), "bad_kind")
                .when(F.col("kind").isin("product", "reviews") & F.col("product_url").isNull(), "no_product_url")
                .when(F.col("_seen") > 1, "repeated_page"))
-    tagged = ranked.withColumn("reason", reason)
-    accepted = tagged.where(F.col("reason").isNull()).drop("_blank", "_seen", "reason")
-    rejected = tagged.where(F.col("reason").isNotNull()).select("page_id", "reason")
-    return accepted, rejected
+    tagged = judged.withColumn("_seen", F.row_number().over(w)).withColumn("reason", reason)
+    accepted = tagged.where(F.col("reason").isNull()).drop("_seen", "reason")
+    return accepted, tagged.where(F.col("reason").isNotNull()).select("page_id", "reason")
 
 
 def latest_product_pages(pages: DataFrame) -> DataFrame:

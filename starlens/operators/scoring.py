@@ -244,3 +244,38 @@ def score_quantiles(final_scores: DataFrame, accuracy: int = 10000) -> DataFrame
             .agg(F.count(F.lit(1)).alias("skus"),
                  F.percentile_approx("final_score__balanced", 0.5, accuracy).alias("p50"),
                  F.percentile_approx("final_score__balanced", 0.9, accuracy).alias("p90")))
+
+
+# Scores that a backtest compares, with their columns among the final scores.
+BACKTEST_SCORES = {"rating_raw": "rating_raw", "rating_smoothed": "rating_smoothed",
+                   **{s.name: f"final_score__{s.name}" for s in SCENARIOS}}
+
+# DuckDB reference query over the views final_scores (of earlier reviews) and later_reviews.
+BACKTEST_RATING_SCORES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS score, count(*) AS reviews, count(DISTINCT sku) AS skus, avg({column} - rating) AS bias,
+       avg(abs({column} - rating)) AS mae, sqrt(avg(pow({column} - rating, 2))) AS rmse
+FROM later_reviews JOIN final_scores USING (sku)""" for name, column in BACKTEST_SCORES.items())
+
+
+def prediction_errors(final_scores: DataFrame, later_reviews: DataFrame) -> DataFrame:
+    """How far each score of a SKU lies from the stars of its later reviews.
+
+    Reviews are counted per SKU and star first, so only those counts meet the scores. Every score has a
+    row; without predicted reviews its counts are 0 and its errors NULL.
+    """
+    counts = later_reviews.groupBy("sku", "rating").agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.join(final_scores.select("sku", *BACKTEST_SCORES.values()), "sku")
+
+    def totals(column: str) -> list[Column]:
+        error = F.col(column) - F.col("rating")
+        return [F.sum(F.col("_n") * e).alias(f"{kind}_{column}")
+                for kind, e in (("sum", error), ("abs", F.abs(error)), ("square", error * error))]
+
+    per_sku = rows.groupBy("sku").agg(F.sum("_n").alias("_n"), *[t for c in BACKTEST_SCORES.values() for t in totals(c)])
+    summed = [F.sum(c).alias(c) for c in per_sku.columns if c not in ("sku", "_n")]
+    total = per_sku.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("reviews"), F.count(F.lit(1)).alias("skus"), *summed)
+    n = F.col("reviews")
+    reports = [F.struct(F.lit(name).alias("score"), n.alias("reviews"), F.col("skus").alias("skus"),
+                        F.try_divide(f"sum_{c}", n).alias("bias"), F.try_divide(f"abs_{c}", n).alias("mae"),
+                        F.sqrt(F.try_divide(f"square_{c}", n)).alias("rmse")) for name, c in BACKTEST_SCORES.items()]
+    return total.select(F.inline(F.array(*reports)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from starlens.functions.text import WS_CLASS_RE2
 from starlens.functions.urls import DEFAULT_BASE
-from starlens.operators import analytics, approx, dataset, pages, quality, scoring, sentiment, smoothing, urls
+from starlens.operators import analytics, approx, dataset, pages, quality, repairs, scoring, sentiment, smoothing, urls
 
 
 def _fill(sql: str) -> str:
@@ -20,9 +20,9 @@ def raw_reviews_sql() -> str:
     return _fill(dataset.EXTRACT_REVIEW_DATASET_SQL)
 
 
-def over_raw_reviews(sql: str) -> str:
-    """A statement reading the view raw_reviews, rewritten to compute it inline."""
-    return _fill(sql).replace("FROM raw_reviews", f"FROM ({raw_reviews_sql()})")
+def over_raw_reviews(sql: str, raw: str | None = None) -> str:
+    """A statement reading the view raw_reviews, rewritten to compute it (or ``raw``) inline."""
+    return _fill(sql).replace("FROM raw_reviews", f"FROM ({raw or raw_reviews_sql()})")
 
 
 def with_views(sql: str, views: dict[str, str]) -> str:
@@ -34,17 +34,25 @@ def with_views(sql: str, views: dict[str, str]) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def classified_sql() -> str:
-    return with_views(sentiment.CLASSIFY_REVIEWS_SQL, {"raw_reviews": raw_reviews_sql()})
+def classified_sql(raw: str | None = None) -> str:
+    return with_views(sentiment.CLASSIFY_REVIEWS_SQL, {"raw_reviews": raw or raw_reviews_sql()})
 
 
-def features_sql() -> str:
-    return with_views(sentiment.SKU_SENTIMENT_FEATURES_SQL, {"classified_reviews": classified_sql()})
+def features_sql(raw: str | None = None) -> str:
+    return with_views(sentiment.SKU_SENTIMENT_FEATURES_SQL, {"classified_reviews": classified_sql(raw)})
 
 
-def final_scores_sql() -> str:
+def final_scores_sql(raw: str | None = None) -> str:
     return with_views(scoring.FINAL_RATING_SCENARIOS_SQL, {
-        "products_agg": over_raw_reviews(smoothing.SMOOTH_SKU_RATINGS_SQL), "features": features_sql()})
+        "products_agg": over_raw_reviews(smoothing.SMOOTH_SKU_RATINGS_SQL, raw), "features": features_sql(raw)})
+
+
+def backtest_sql(days: int = 180) -> str:
+    """Scores from the reviews up to ``days`` before the last one, against the reviews after that day."""
+    dated = f"SELECT *, max(review_date) OVER () - {days} AS last_day FROM ({raw_reviews_sql()})"
+    return with_views(scoring.BACKTEST_RATING_SCORES_SQL, {
+        "dated": dated, "final_scores": final_scores_sql("SELECT * FROM dated WHERE review_date <= last_day"),
+        "later_reviews": "SELECT * FROM dated WHERE review_date > last_day"})
 
 
 def classified_with_category_sql() -> str:
@@ -62,6 +70,10 @@ def oracle_statements() -> dict[str, str]:
     final = final_scores_sql()
     return {
         "feed_batch_audit": _fill(quality.FEED_BATCH_AUDIT_SQL),
+        "merge_repeated_reviews": repairs.MERGE_REPEATED_REVIEWS_SQL,
+        "product_identity_history": repairs.PRODUCT_IDENTITY_HISTORY_SQL,
+        "recover_missing_skus": _fill(repairs.RECOVER_MISSING_SKUS_SQL),
+        "backtest_rating_scores": backtest_sql(),
         "annotator_agreement": _fill(sentiment.ANNOTATOR_AGREEMENT_SQL),
         "mismatch_by_category": over(sentiment.MISMATCH_BY_CATEGORY_SQL, classified_reviews=classified_with_category_sql()),
         "canonicalize_product_urls": _fill(urls.CANONICALIZE_PRODUCT_URLS_SQL),

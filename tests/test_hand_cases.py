@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -230,10 +231,17 @@ def test_near_duplicates_with_many_identical_copies(spark):
 
 def test_compare_scorers_runs_each_model(spark):
     # Made-up review texts for the test.
-    from starlens.operators.models import LexiconClassifier, compare_scorers
+    from starlens.operators.models import compare_scorers
+
+    class WordClassifier:
+        labels, is_logits = ["negative", "neutral", "positive"], False
+
+        def predict(self, texts):
+            return np.array([["Жахливий" in t, "Звичайний" in t, "Чудовий" in t] for t in texts], dtype=float)
+
     sample = spark.createDataFrame([(1, "Чудовий товар, рекомендую"), (2, "Жахливий, брак"), (3, "Звичайний")],
                                    "review_id long, text string")
-    out = {r.model: r for r in compare_scorers(sample, {"lexicon": LexiconClassifier}).collect()}
-    r = out["lexicon"]
+    out = {r.model: r for r in compare_scorers(sample, {"words": WordClassifier}).collect()}
+    r = out["words"]
     assert r.n == 3 and r.sec > 0
     assert (r.share_neg, r.share_neu, r.share_pos) == pytest.approx((1 / 3, 1 / 3, 1 / 3))
