@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from starlens.functions.labels import probabilities, sentiment_by_lookup, sentiment_by_substring, top_label
 from starlens.functions.text import contains_any, is_blank, strip_ws
+from starlens.session import broadcast_if_small
 
 DEFAULT_MODEL = "tri-sent-small"
 # Text markers of delivery, payment, service and warranty complaints (not product quality).
@@ -184,13 +185,12 @@ def compare_models(spark: SparkSession, sample: DataFrame, outputs: DataFrame,
     """
     if models is None:
         models = sorted(r["model"] for r in outputs.select("model").distinct().collect())
-    ids = sample.select("review_id")
+    ids = broadcast_if_small(sample.select("review_id"))
+    sampled = outputs.join(ids, "review_id", "left_semi")
     rows = []
     for m in models:
         t0 = time.perf_counter()
-        preds = latest_predictions(outputs.where(F.col("model") == m), m)
-        scored = ids.join(preds, "review_id", "inner").withColumn(
-            "mapped", sentiment_by_lookup(F.col("sent_label_raw")))
+        scored = latest_predictions(sampled, m).withColumn("mapped", sentiment_by_lookup(F.col("sent_label_raw")))
         r = scored.agg(
             F.count(F.lit(1)).alias("n"),
             F.avg("sent_score").alias("avg_conf"),
