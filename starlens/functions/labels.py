@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 LOOKUP_LABELS = {
     "LABEL_0": "neg", "LABEL_1": "neu", "LABEL_2": "pos",
     "negative": "neg", "neutral": "neu", "positive": "pos",
-    "Negative": "neg", "Neutral": "neu", "Positive": "pos",
     "NEGATIVE": "neg", "NEUTRAL": "neu", "POSITIVE": "pos",
 }
 

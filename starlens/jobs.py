@@ -292,12 +292,13 @@ def upsert_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the next products snapshot with every stored column; return its catalog columns."""
+    """Write the next products snapshot with every stored column and return it."""
     run = new_run_dir(spark, "products")
     out = os.path.join(run, "catalog_products")
     nxt = store.upsert_products(_t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_updates"))
     write_stage(nxt, out)
-    return read_stage(spark, out).select(*store.PRODUCT_COLUMNS)
+    return read_stage(spark, out).select("id", "url", "category_id", "source_product_id", "title", "brand", "sku",
+                                         "description_html", "description_text", "specs_json", "updated_at")
 
 
 def _write_review_segment(spark: SparkSession, tables_dir: str, run: str, rows: DataFrame) -> DataFrame:
