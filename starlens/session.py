@@ -45,8 +45,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="starlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starlens-"))
+        base = spark.sparkContext.getCheckpointDir()
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "starlens", *parts)

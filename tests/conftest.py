@@ -22,7 +22,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starlens-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starlens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
