@@ -1,8 +1,8 @@
 """Licence notices in documents, found by the Dice coefficient over word bigrams.
 
-Lines and paragraphs are normalised (lower case, letters and digits only) and compared with licence
-templates. With ``a`` and ``b`` bigrams the coefficient is at most ``2 min(a, b) / (a + b)``, so a passage
-is only compared with templates of a similar size.
+Texts are normalised (lower case, letters and digits only), and every window of their words is compared with
+licence templates, whatever stands around it. With ``a`` and ``b`` bigrams the coefficient is at most
+``2 min(a, b) / (a + b)``, so only windows of a similar size that hold enough of a template's bigrams are measured.
 
 The same bound limits how many of a template's bigrams a match can lack. Each template therefore has a
 few words of which every match holds one, and texts with none of them are passed over unsplit.
@@ -12,96 +12,136 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_DICE = 0.8
-
-# Licence name and notice as commonly written.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-                   "except in compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
-            "the following conditions:"),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-)
+from starlens.llm.license_templates import TEMPLATES
 
+MIN_DICE = 0.8
 
 def template_bigrams(notice: str) -> Counter:
     words = re.sub(r"[^a-z0-9]+", " ", notice.lower()).split()
     return Counter(map(" ".join, zip(words, words[1:], strict=False)))
 
 
-def _bigrams(passage: Column) -> Column:
-    words = F.split(passage, " ")
-    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                      lambda a, b: F.concat_ws(" ", a, b))
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
 
+def _bigrams(plain: Column) -> Column:
+    """Word pairs of a normalised text, each with its place."""
+    return _bound(F.split(plain, " "), lambda words: F.transform(
+        F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
+                   lambda a, b: F.concat_ws(" ", a, b)),
+        lambda pair, at: F.struct(at.alias("at"), pair.alias("words"))))
 
-def signal_words(template: Counter) -> list[str]:
-    """Words of which every passage close enough to the template has at least one, longest first."""
-    may_lack = template.total() * (2 - 2 * MIN_DICE) / (2 - MIN_DICE)
+
+def signal_words(templates: list[Counter]) -> list[str]:
+    """A few words of which every passage close enough to one of the templates has at least one.
+
+    Short words are common in any text, so they are only taken where no others are left.
+    """
+    left = [dict(t) for t in templates]
+    # A match can lack a certain number of bigrams, so the chosen words have to be in one more.
+    needed = [int(t.total() * (2 - 2 * MIN_DICE) / (2 - MIN_DICE) + 1e-9) + 1 for t in templates]
+    words = {w for t in templates for b in t for w in b.split()}
+    within = {w: [(i, held) for i, t in enumerate(templates) if (held := [b for b in t if w in b])] for w in words}
     chosen: list[str] = []
-    for word in sorted({w for b in template for w in b.split()}, key=lambda w: (-len(w), w)):
-        if sum(n for b, n in template.items() if set(b.split()) & set(chosen)) > may_lack:
-            break
-        chosen.append(word)
-    return chosen
+    while any(n > 0 for n in needed):
+        gains = {w: sum(min(1.0, sum(left[i].get(b, 0) for b in held) / needed[i]) for i, held in places if needed[i] > 0)
+                 for w, places in within.items()}
+        chosen.append(max(gains, key=lambda w: (gains[w] > 0 and len(w) > 4, gains[w], w)))
+        for i, held in within[chosen[-1]]:
+            needed[i] -= sum(left[i].pop(b, 0) for b in held)
+    return sorted(chosen)
 
 
-def _dice(bigrams: Column, size: Column, template: Counter) -> Column:
-    """Coefficient with one template, zero where the sizes rule out ``MIN_DICE``."""
-    total = template.total()
-    # A bigram counts as often as both sides have it.
-    shared = F.aggregate(
-        F.array(*[F.struct(F.lit(b).alias("words"), F.lit(n).alias("n")) for b, n in template.items()]), F.lit(0),
-        lambda done, t: done + F.least(t["n"], F.size(F.filter(bigrams, lambda b: b == t["words"]))))
-    fits = (size >= total * MIN_DICE / (2 - MIN_DICE)) & (size <= total * (2 - MIN_DICE) / MIN_DICE)
-    shares = F.arrays_overlap(bigrams, F.array(*map(F.lit, template)))
-    return F.when(fits & shares, 2 * shared / (size + total)).otherwise(F.lit(0.0))
+def _family(name: str) -> str:
+    """Licences of one family have nearly the same wording."""
+    return "GPL" if "GPL" in name else name.split("-")[0]
 
 
-def license_notices(lowered: Column) -> Column:
-    """Array of ``similarity`` and ``license`` for each passage of a lower-case text like a template."""
-    templates = [(name, template_bigrams(notice)) for name, notice in TEMPLATES]
-    signals = sorted({w for _, t in templates for w in signal_words(t)})
-    sizes = [t.total() for _, t in templates]
-    least, most = min(sizes) * MIN_DICE / (2 - MIN_DICE), max(sizes) * (2 - MIN_DICE) / MIN_DICE
+def _sql_template(name: str, template: Counter) -> str:
+    """A template with its bigrams among ``hits``, as SQL; bigrams are letters, digits and spaces."""
+    total = template.total()
+    words = ", ".join(f"'{b}'" for b in template)
+    repeated = ", ".join(f"named_struct('words', '{b}', 'n', {n})" for b, n in template.items() if n > 1)
+    return (f"named_struct('own', filter(hits, h -> h.words IN ({words})), 'license', '{name}', 'family', '{_family(name)}', "
+            f"'total', {total}, 'least', {ceil(total * MIN_DICE / (2 - MIN_DICE) - 1e-9)}, "
+            f"'most', {int(total * (2 - MIN_DICE) / MIN_DICE + 1e-9)}, "
+            f"'repeated', cast(array({repeated}) AS array<struct<words:string,n:int>>))")
 
-    plain = F.regexp_replace(lowered, r"[^\p{L}\p{N}\n]+", " ")
-    lines = F.split(plain, "\n")
-    paragraphs = F.transform(F.filter(F.split(plain, r"\n *\n"), lambda p: p.contains("\n")),
-                             lambda p: F.regexp_replace(p, r"[ \n]+", " "))
-    passages = F.transform(F.concat(lines, paragraphs), lambda p: F.trim(p))
-    spaces = lambda p: F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit("")))
-    near = F.filter(passages, lambda p: spaces(p).between(least, most))
 
-    def best(bigrams: Column) -> Column:
-        size = F.size(bigrams)
-        return F.array_max(F.array(*[
-            F.struct(_dice(bigrams, size, t).alias("similarity"), F.lit(name).alias("license"))
-            for name, t in templates]))
+def _windows(template: Column) -> Column:
+    """Windows of a text close to one template.
+
+    A window begins and ends with a bigram of the template. From each such bigram on, the best end is taken.
+    """
+    own, total, most = template["own"], template["total"], template["most"]
+
+    def best_end(start: Column, i: Column) -> Column:
+        ahead = F.filter(F.slice(own, i + 1, most), lambda h: h["at"] < start["at"] + most)
+        length = lambda h: h["at"] - start["at"] + 1
+        return F.array_max(F.transform(ahead, lambda h, j: F.struct(
+            ((j + 1) / (length(h) + total)).alias("share"), (j + 1).alias("bigrams"), length(h).alias("length"))))
+
+    def measured(start: Column) -> Column:
+        def with_end(end: Column) -> Column:
+            words = F.transform(F.slice(own, start["i"] + 1, end["bigrams"]), lambda h: h["words"])
+            # A bigram counts as often as both sides have it.
+            times = lambda r: F.least(r["n"], F.size(F.filter(words, lambda w: w == r["words"])))
+            both = F.aggregate(template["repeated"], F.size(F.array_distinct(words)),
+                               lambda n, r: n + F.greatest(F.lit(0), times(r) - 1))
+            return F.struct(template["family"].alias("family"), start["at"].alias("at"), end["length"].alias("length"),
+                            both.alias("shared"), (2 * both / (end["length"] + total)).alias("similarity"),
+                            template["license"].alias("license"))
+
+        return _bound(best_end(start, start["i"]), with_end)
+
+    starts = F.filter(F.transform(own, lambda h, i: F.struct(h["at"].alias("at"), i.alias("i"))),
+                      lambda s: F.get(own, s["i"] + template["least"] - 1)["at"] < s["at"] + most)
+    return F.filter(F.transform(starts, measured), lambda w: w["similarity"] >= MIN_DICE)
+
+
+def _best_of_each_place(windows: Column) -> Column:
+    """``similarity`` and ``license`` of the windows that share most with their template where several of a family overlap."""
+    result = "array<struct<similarity:double,license:string>>"
+    window = "struct<family:string,at:int,length:int,shared:int,similarity:double,license:string>"
+    found = lambda w: F.array(F.struct(w["similarity"].alias("similarity"), w["license"].alias("license"))).cast(result)
+    state = lambda done, last: F.struct(done.cast(result).alias("done"), last.cast(window).alias("last"))
+
+    def step(seen: Column, w: Column) -> Column:
+        last = seen["last"]
+        same_place = (w["family"] == last["family"]) & ((2 * w["at"] + w["length"] <= 2 * (last["at"] + last["length"])) | (2 * last["at"] + last["length"] >= 2 * w["at"]))
+        better = F.struct(w["shared"], w["similarity"]) > F.struct(last["shared"], last["similarity"])
+        return (F.when(last.isNull() | same_place & better, state(seen["done"], w))
+                 .when(same_place, seen)
+                 .otherwise(state(F.array_union(seen["done"], found(last)), w)))
+
+    return F.aggregate(F.array_sort(windows), state(F.array(), F.lit(None)), step, lambda seen: F.when(
+        seen["last"].isNull(), seen["done"]).otherwise(F.array_union(seen["done"], found(seen["last"]))))
+
+
+def license_notices(texts: DataFrame) -> DataFrame:
+    """``texts`` with, in place of the lower-case text ``lowered``, its ``notices``: each one's ``similarity`` and ``license``."""
+    templates = [(name, template_bigrams(notice)) for name, notice in TEMPLATES]
+    signals = signal_words([t for _, t in templates])
+    known = ", ".join(f"'{b}'" for b in sorted({b for _, t in templates for b in t}))
+    others = [c for c in texts.columns if c != "lowered"]
 
-    found = F.transform(F.transform(near, _bigrams), best)
-    matches = F.filter(found, lambda m: m["similarity"] >= MIN_DICE)
-    return F.when(reduce(or_, [lowered.contains(w) for w in signals]), matches)
+    lowered = F.col("lowered")
+    plain = F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "))
+    pairs = texts.select(*others, F.when(reduce(or_, [lowered.contains(w) for w in signals]), _bigrams(plain)).alias("pairs"))
+    # One expression that names each column once stays computed once when later filters are moved below it.
+    near = F.expr(f"transform(array(filter(pairs, h -> h.words IN ({known}))), hits -> CASE WHEN size(hits) > 0 THEN "
+                  f"filter(array({', '.join(_sql_template(*t) for t in templates)}), t -> size(t.own) >= t.least) END)[0]")
+    return pairs.select(*others, _best_of_each_place(F.flatten(F.transform(near, _windows))).alias("notices"))
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -109,8 +149,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Null and empty texts have none. Repeated rows and null ids are kept; other columns are ignored.
     """
-    lowered = docs.select(F.col(id_column), F.lower(text_column).alias("lowered"))
-    found = lowered.select(id_column, license_notices(F.col("lowered")).alias("notices"))
+    found = license_notices(docs.select(F.col(id_column), F.lower(text_column).alias("lowered")))
     best = F.array_max("notices")
     return found.select(
         id_column, F.coalesce(F.array_sort(F.array_distinct("notices.license")), F.array()).alias("licenses"),
