@@ -2,8 +2,8 @@
 
 Replies repeat what they answer in lines that start with ``>``, once for each level. Every quoted line
 is normalised, hashed and linked to the latest earlier message of the same conversation that wrote it.
-The message most lines of the first level come from is the one replied to. Following replies back to the
-first message gives each message its place, and what remains is the text without quotes.
+The message most lines of the first level come from is the one replied to. Following replies back to the first message gives each message its place, and what
+remains is the text without quotes.
 """
 
 from __future__ import annotations
@@ -43,50 +43,52 @@ def _passages(messages: DataFrame) -> DataFrame:
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message (``parent``) that each quoting message answers.
 
-    A passage found in several messages belongs to the latest one before the quote. If passages of
-    several messages are quoted at the first level, the one with most of them is the parent, the later if even.
+    A passage found in several messages belongs to the latest one before the quote. If the first level
+    quotes several messages, the one with most passages is the parent, the later if even.
     """
     earlier = (Window.partitionBy("conversation", "passage").orderBy("message")
                      .rangeBetween(Window.unboundedPreceding, -1))
     written_by = F.max(F.when(F.col("level") == 0, F.col("message"))).over(earlier)
     quoted = _passages(messages).withColumn("parent", written_by).where("level = 1 AND parent IS NOT NULL")
-    counts = quoted.groupBy("conversation", "message", "parent").agg(F.count(F.lit(1)).alias("passages"))
+    counts = quoted.groupBy("conversation", "message", "level", "parent").agg(F.count(F.lit(1)).alias("passages"))
     return counts.groupBy("conversation", "message").agg(
-        F.max(F.struct("passages", "parent"))["parent"].alias("parent"))
+        F.max(F.struct(-F.col("level"), "passages", "parent"))["parent"].alias("parent"))
 
 
-def _reply_paths(links: DataFrame) -> DataFrame:
-    """Each message with its ``path`` from the first message; known stretches double in every round."""
-    paths = written(links.select("conversation", "message", "parent", F.col("parent").alias("above"),
-                                 F.array("message").alias("path")), "reply-paths")
-    while paths.where("above IS NOT NULL").limit(1).count():
-        upper = paths.select("conversation", F.col("message").alias("above"), F.col("above").alias("next"),
-                             F.col("path").alias("start"))
-        joined = paths.join(upper, ["conversation", "above"], "left")
-        # A message that quotes nothing has no row of its own and begins the path.
-        start = F.when(F.col("start").isNotNull(), F.col("start")).when(F.col("above").isNotNull(), F.array("above"))
-        paths = written(joined.select("conversation", "message", "parent", F.col("next").alias("above"),
-                                      F.concat(F.coalesce(start, F.array().cast("array<long>")), "path").alias("path")),
-                        "reply-paths")
-    return paths.select("conversation", "message", "parent", "path")
+def _reply_places(links: DataFrame) -> DataFrame:
+    """Each reply with its ``parent``, the first message (``root``) and its ``depth`` below it.
+
+    ``root`` starts as the parent and moves up; the stretch it spans doubles in every round.
+    """
+    places = written(links.select("conversation", "message", "parent", F.col("parent").alias("root"),
+                                  F.lit(1).cast("long").alias("depth"), F.lit(True).alias("open")), "reply-places")
+    while places.where("open").limit(1).count():
+        upper = places.select("conversation", F.col("message").alias("root"), F.col("root").alias("next"),
+                              F.col("depth").alias("more"), F.col("open").alias("next_open"))
+        # A message that answers nothing has no row of its own and is a root.
+        places = written(places.join(upper, ["conversation", "root"], "left").select(
+            "conversation", "message", "parent", F.coalesce("next", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("next_open", F.lit(False)).alias("open")), "reply-places")
+    return places.drop("open")
 
 
 def thread_messages(messages: DataFrame, conversation_column: str = "conv_id", order_column: str = "turn",
                     text_column: str = "text") -> DataFrame:
-    """``messages`` without quotes in the text, plus ``reply_to`` and ``reply_path``.
+    """``messages`` without quotes in the text, plus ``reply_to``, ``reply_root`` and ``reply_depth``.
 
     ``order_column`` numbers the messages of a conversation in the order they were sent. ``reply_to`` is
-    the number of the message answered, null for none, and ``reply_path`` lists the numbers from the first
-    message to this one; sorted by it, every message follows the one it answers. Null texts stay null,
-    repeated rows stay repeated, and messages with a null conversation or number answer nothing. Input
-    columns called ``reply_to`` or ``reply_path`` are replaced.
+    the number of the message answered, null for none, ``reply_root`` that of the first message of the thread,
+    and ``reply_depth`` how many replies lead from there to this one; sorted by conversation, root, depth and
+    number, every message follows the one it answers. Null texts stay null, repeated rows stay repeated, and
+    messages with a null conversation or number answer nothing. Input columns with these names are replaced.
     """
-    rows = F.struct(*[c for c in messages.columns if c not in ("reply_to", "reply_path", text_column)])
+    rows = F.struct(*[c for c in messages.columns if c not in ("reply_to", "reply_root", "reply_depth", text_column)])
     packed = messages.select(F.col(conversation_column).alias("conversation"),
                              F.col(order_column).cast("long").alias("message"),
                              F.col(text_column).alias("text"), rows.alias("row"))
     known = packed.where("conversation IS NOT NULL AND message IS NOT NULL")
-    paths = _reply_paths(reply_links(known))
-    return packed.join(paths, ["conversation", "message"], "left").select(
+    places = _reply_places(reply_links(known))
+    return packed.join(places, ["conversation", "message"], "left").select(
         "row.*", without_quotes(F.col("text")).alias(text_column), F.col("parent").alias("reply_to"),
-        F.coalesce("path", F.array("message")).alias("reply_path"))
+        F.coalesce("root", "message").alias("reply_root"), F.coalesce("depth", F.lit(0)).alias("reply_depth"))

@@ -126,16 +126,25 @@ def test_replies_follow_their_quotes(spark):
         (1, 3, "> > I need it.\n> Under the mat.\n\nFound it"), (1, 4, "> never written\nHm"),
         (2, 0, None), (2, 1, "> I need it.\nother talk"), (None, 0, "lost"), (1, 1, "No idea."),
     ]
-    frame = spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("reply_path", F.lit("x"))
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("reply_root", F.lit("x"))
     got = {(r.conv_id, r.turn): r for r in quotations.thread_messages(frame).collect()}
     assert quotations.thread_messages(frame).count() == len(rows)
     assert got[1, 2].text == "Under the mat." and got[1, 2].reply_to == 0
-    assert got[1, 3].text == "Found it" and got[1, 3].reply_path == [0, 2, 3]
+    assert got[1, 3].text == "Found it" and (got[1, 3].reply_to, got[1, 3].reply_root, got[1, 3].reply_depth) == (2, 0, 2)
     assert got[1, 4].reply_to is None and got[1, 4].text == "Hm"
     assert got[2, 1].reply_to is None and got[2, 0].text is None and got[None, 0].text == "lost"
     assert quotations.thread_messages(frame.limit(0)).count() == 0
 
 
+def test_long_reply_chains_keep_rows_of_fixed_size(spark):
+    # Made-up messages, each quoting the one before.
+    rows = [(1, i, f"> message {i - 1}\nmessage {i}" if i else "message 0") for i in range(300)]
+    threads = quotations.thread_messages(spark.createDataFrame(rows, "conv_id long, turn long, text string"))
+    assert not any(kind.startswith("array") for _, kind in threads.dtypes)
+    assert {(r.turn, r.reply_to, r.reply_root, r.reply_depth) for r in threads.collect()} == {
+        (i, i - 1 if i else None, 0, i) for i in range(300)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_keeps_the_columns_of_documents(spark, small_dir, folder):
     import corpus_pipeline
