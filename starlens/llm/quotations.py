@@ -2,7 +2,8 @@
 
 Replies repeat what they answer in lines that start with ``>``, once for each level. Every quoted line
 is normalised, hashed and linked to the latest earlier message of the same conversation that wrote it.
-The message most lines of the first level come from is the one replied to. Following replies back to the first message gives each message its place, and what
+The message most lines of the first level come from is the one replied to; if none of them is known, the
+next level decides. Following replies back to the first message gives each message its place, and what
 remains is the text without quotes.
 """
 
@@ -43,13 +44,13 @@ def _passages(messages: DataFrame) -> DataFrame:
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message (``parent``) that each quoting message answers.
 
-    A passage found in several messages belongs to the latest one before the quote. If the first level
-    quotes several messages, the one with most passages is the parent, the later if even.
+    A passage found in several messages belongs to the latest one before the quote. The outermost quote level
+    with a known message decides. If it quotes several, the one with most passages is the parent, the later if even.
     """
     earlier = (Window.partitionBy("conversation", "passage").orderBy("message")
                      .rangeBetween(Window.unboundedPreceding, -1))
     written_by = F.max(F.when(F.col("level") == 0, F.col("message"))).over(earlier)
-    quoted = _passages(messages).withColumn("parent", written_by).where("level = 1 AND parent IS NOT NULL")
+    quoted = _passages(messages).withColumn("parent", written_by).where("level > 0 AND parent IS NOT NULL")
     counts = quoted.groupBy("conversation", "message", "level", "parent").agg(F.count(F.lit(1)).alias("passages"))
     return counts.groupBy("conversation", "message").agg(
         F.max(F.struct(-F.col("level"), "passages", "parent"))["parent"].alias("parent"))

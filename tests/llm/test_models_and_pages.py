@@ -145,6 +145,13 @@ def test_long_reply_chains_keep_rows_of_fixed_size(spark):
         (i, i - 1 if i else None, 0, i) for i in range(300)}
 
 
+def test_replies_to_missing_messages_join_the_next_quoted_one(spark):
+    # Made-up messages; the text of the second is lost.
+    rows = [(1, 0, "Where is the key?"), (1, 1, None), (1, 2, "> > Where is the key?\n> Under the mat.\nThanks")]
+    threads = quotations.thread_messages(spark.createDataFrame(rows, "conv_id long, turn long, text string"))
+    assert {r.turn: r.reply_to for r in threads.collect()} == {0: None, 1: None, 2: 0}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_keeps_the_columns_of_documents(spark, small_dir, folder):
     import corpus_pipeline
