@@ -119,6 +119,15 @@ def test_template_text_is_left_out(spark):
     assert extraction.extract_main_text(frame.limit(0)).count() == 0
 
 
+def page_text(html):
+    return " ".join(b["text"] for b in extraction.content_blocks(html, None)["blocks"])
+
+
+def test_text_after_deep_nesting_stays():
+    deep = "<div>" * 70 + "deep" + "</div>" * 70
+    assert page_text(f"<div><article><p>first</p>{deep}<p>last</p></article></div><p>outside") == "first deep last"
+
+
 def test_replies_follow_their_quotes(spark):
     rows = [
         (1, 0, "Where is the key?\nI need it."), (1, 1, "No idea."),
