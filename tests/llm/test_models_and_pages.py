@@ -128,6 +128,17 @@ def test_text_after_deep_nesting_stays():
     assert page_text(f"<div><article><p>first</p>{deep}<p>last</p></article></div><p>outside") == "first deep last"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="home no-sidebar"><div class="menu">Menu</div><p>The story</p></body>',
+    '<body><article class="post category-social"><p>The story</p><div class="share">Share</div></article></body>',
+    '<body><form id="page"><nav>Menu</nav><article><p>The story</p></article><div class="sidebar">More</div></form></body>',
+    '<body><form id="page"><nav>Menu</nav><div><p>The story</p></div><div class="sidebar">More</div></form></body>',
+    '<body><div><p>The story</p></div><div id="comments"><article>Hi</article></div></body>',
+])
+def test_names_do_not_hide_the_article(page):
+    assert page_text(page) == "The story"
+
+
 def test_replies_follow_their_quotes(spark):
     rows = [
         (1, 0, "Where is the key?\nI need it."), (1, 1, "No idea."),
