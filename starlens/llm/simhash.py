@@ -127,16 +127,26 @@ def simhash_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_one_per_component(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without near copies: the document with the smallest id of each component stays.
+def keep_one_per_component(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                           shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` without near copies: one row of each component stays, that with the smallest id.
 
-    Columns are unchanged. Of rows that repeat an id one stays. Rows without an id cannot be told
-    from their copies by it; they stay, equal texts among them once.
+    Columns are unchanged. Rows are told apart by id and text, so different texts may share an id or have
+    none; a row without an id only stays if its whole component has none.
     """
-    text = options.get("text_column", "text")
-    found = simhash_components(docs, id_column, **options)
-    copies = found.where(F.col(id_column) != F.col("component_id")).select(
-        F.col(id_column).alias("_copy_id")).distinct()
-    unnamed = F.when(F.col(id_column).isNull(), F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    kept = docs.join(copies, F.col(id_column) == F.col("_copy_id"), "left_anti")
-    return kept.withColumn("_unnamed", unnamed).dropDuplicates([id_column, "_unnamed"]).drop("_unnamed")
+    ship_package(docs.sparkSession)
+    digest = F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)
+    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), digest.alias("digest"))
+    marked = written(docs.select(row.alias("row"), fingerprint(text_column, shingle_words).alias("value")), "fingerprints")
+    values = written(marked.groupBy("value").agg(F.min("row").alias("first")), "fingerprint-values")
+    components = connected_components(link_fingerprints(values.select("value"), max_distance), "a", "b")
+    placed = written(values.join(components, F.col("value") == F.col("node"), "left")
+                           .select("value", "first", F.coalesce("component", "value").alias("component")),
+                     "fingerprint-components")
+    kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
+    copies = marked.join(placed.join(kept, "component").select("value", "kept"), "value").where(
+        ~F.col("row").eqNullSafe(F.col("kept"))).select(
+        F.col("row.id").alias("_copy_id"), F.col("row.digest").alias("_copy_digest")).distinct()
+    rows = docs.withColumn("_digest", digest)
+    return rows.join(copies, F.col(id_column).eqNullSafe(F.col("_copy_id")) & (F.col("_digest") == F.col("_copy_digest")),
+                     "left_anti").dropDuplicates([id_column, "_digest"]).drop("_digest")
