@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.llm import decontamination, embeddings, extraction, licenses, mixing, quality, secret_scan, simhash, toxicity
+from starlens.llm import (decontamination, embeddings, extraction, lexical_search, licenses, mixing, packing, quality,
+                          secret_scan, simhash, toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +58,14 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extraction.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best documents for the words of each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document's place in training sequences; the default tokenizer lies in ``$TOKENIZER_DIR``."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.packing_report(_table(spark, tables_dir, "documents"), path)
