@@ -16,8 +16,8 @@ import string
 from bisect import insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ END_ID = 0
 POOL_PIECES = 2000
 OUTPUT_ROWS = 1000
 # Text pieces whose ids a worker remembers.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 2_000_000
 
 # The characters that Unicode counts as white space. No token of a byte-level vocabulary reaches over the
 # start of a white-space run, so the pieces between such places have the same ids as the whole text.
@@ -75,7 +75,8 @@ class TextEncoder:
         parts = {p: (w, p[len(w):]) if w[-1:].isalnum() else (p, "") for p, w in words.items()}
         new = list({part for both in parts.values() for part in both if part not in self.known})
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+            ids = found.ids
+            self.known[part] = pack(f"<{len(ids)}I", *ids)
         for piece, (word, marks) in parts.items():
             self.known[piece] = self.known[word] + self.known[marks]
 
@@ -170,7 +171,7 @@ class SequencePacker:
 
 
 def _placed(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, packer: SequencePacker, end_id: int) -> Iterator[tuple]:
-    end = np.array([end_id], "<u4").tobytes()
+    end = pack("<I", end_id)
     for batch in batches:
         for key, ids in zip(batch["id"].to_pylist(), encoder.encode(t.as_py() for t in batch["text"])):
             yield from packer.add((key, ids + end, len(ids) // 4 + 1))
