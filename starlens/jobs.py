@@ -1,8 +1,11 @@
 """Named jobs: each takes ``(spark, tables_dir)``, reads the tables it needs and returns a DataFrame.
 
 ``tables_dir`` holds one ``<name>.parquet`` per input table. Jobs whose purpose includes
-writing (stage tables, reports, quarantine tables, snapshots) write into a fresh folder under
+writing (stage tables, reports, quarantine tables) write into a fresh folder under
 the shared work location (``spark.checkpoint.dir``) and return the written rows read back.
+
+Jobs that change the store also write its next state. They take its new folder as ``next_dir``; given to
+a later job as ``tables_dir``, that folder stands for all tables with the change made.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from starlens.operators import (analytics, approx, dataset, models, pages, quali
                                 smoothing, store, urls)
 from starlens.plans.refresh import stage_done
 from starlens.session import file_states, new_run_dir, work_dir
-from starlens.sources.tables import read_stage, read_table, table_path, write_report, write_stage
+from starlens.sources.tables import read_stage, read_table, save_next_store, table_paths, write_report, write_stage
 
 log = logging.getLogger(__name__)
 
@@ -284,43 +287,38 @@ def parse_review_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- store maintenance
 
-def upsert_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "categories")
-    out = os.path.join(run, "shop_categories")
-    write_stage(store.upsert_categories(_t(spark, tables_dir, "shop_categories")), out)
-    return read_stage(spark, out)
+def upsert_categories(spark: SparkSession, tables_dir: str, next_dir: str | None = None) -> DataFrame:
+    """Write the store with the next category table and return that table."""
+    next_dir = next_dir or new_run_dir(spark, "store")
+    nxt = store.upsert_categories(_t(spark, tables_dir, "shop_categories"))
+    save_next_store(spark, tables_dir, next_dir, {"shop_categories": nxt})
+    return _t(spark, next_dir, "shop_categories")
 
 
-def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the next products snapshot with every stored column and return it."""
-    run = new_run_dir(spark, "products")
-    out = os.path.join(run, "catalog_products")
+def upsert_products(spark: SparkSession, tables_dir: str, next_dir: str | None = None) -> DataFrame:
+    """Write the store with the next product table and return that table."""
+    next_dir = next_dir or new_run_dir(spark, "store")
     nxt = store.upsert_products(_t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_updates"))
-    write_stage(nxt, out)
-    return read_stage(spark, out).select("id", "url", "category_id", "source_product_id", "title", "brand", "sku",
-                                         "description_html", "description_text", "specs_json", "updated_at")
-
-
-def _write_review_segment(spark: SparkSession, tables_dir: str, run: str, rows: DataFrame) -> DataFrame:
-    """Write new store rows, and ``segments``, the list of folders that hold the review store with them."""
-    path = os.path.join(run, "appended")
-    write_stage(rows, path, schemas.INPUT_SCHEMAS["product_reviews"])
-    segments = [(table_path(tables_dir, "product_reviews"),), (path,)]
-    spark.createDataFrame(segments, "path string").coalesce(1).write.text(os.path.join(run, "segments"))
-    return read_stage(spark, path, schemas.INPUT_SCHEMAS["product_reviews"])
+    save_next_store(spark, tables_dir, next_dir, {"catalog_products": nxt})
+    return _t(spark, next_dir, "catalog_products").select(
+        "id", "url", "category_id", "source_product_id", "title", "brand", "sku", "description_html",
+        "description_text", "specs_json", "updated_at")
 
 
-def append_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append feed reviews with new ids and return the appended rows.
-
-    The next snapshot of the store is a list of the folders that hold it, ``segments``: what was there
-    plus one for this append, so nothing stored is written again.
-    """
-    run = new_run_dir(spark, "reviews")
+def append_reviews(spark: SparkSession, tables_dir: str, next_dir: str | None = None) -> DataFrame:
+    """Append feed reviews with new ids to the store and return them; nothing stored is written again."""
     st = _t(spark, tables_dir, "product_reviews")
     appended = store.append_reviews(st, _t(spark, tables_dir, "review_feed"), _t(spark, tables_dir, "catalog_products"))
-    delta = _write_review_segment(spark, tables_dir, run, store.as_store_rows(appended, st))
-    return delta.select("product_id", "source_url", "rating", "review_date", "text", "pros", "cons")
+    rows = _saved_appends(spark, tables_dir, next_dir, store.as_store_rows(appended, st))
+    return rows.select("product_id", "source_url", "rating", "review_date", "text", "pros", "cons")
+
+
+def _saved_appends(spark: SparkSession, tables_dir: str, next_dir: str | None, reviews: DataFrame,
+                   **replaced: DataFrame) -> DataFrame:
+    """Write the store with new reviews and replaced tables to ``next_dir``; returns the new reviews."""
+    next_dir = next_dir or new_run_dir(spark, "store")
+    save_next_store(spark, tables_dir, next_dir, replaced, {"product_reviews": reviews})
+    return read_stage(spark, table_paths(spark, next_dir, "product_reviews")[-1], schemas.INPUT_SCHEMAS["product_reviews"])
 
 
 def merge_repeated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,7 +460,7 @@ def fit_dirichlet_prior(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _model_register(spark: SparkSession, tables_dir: str) -> str:
     """A text table naming the classifiers trained on the present tables; changed tables have another."""
     names = ["product_reviews", "catalog_products", "shop_categories", "sentiment_labels"]
-    state = "|".join([tables_dir, *(f for n in names for f in [n, *file_states(spark, table_path(tables_dir, n))])])
+    state = "|".join([tables_dir, *(f for n in names for p in table_paths(spark, tables_dir, n) for f in [n, *file_states(spark, p)])])
     return work_dir(spark, "sentiment_models", hashlib.sha256(state.encode()).hexdigest()[:20])
 
 
@@ -517,8 +515,8 @@ def rating_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, tables_dir)
 
 
-def ingest_pages_to_store(spark: SparkSession, tables_dir: str, from_row: int = 0) -> DataFrame:
-    """Ingest saved pages; write new category, product and review snapshots; return appended reviews.
+def ingest_pages_to_store(spark: SparkSession, tables_dir: str, from_row: int = 0, next_dir: str | None = None) -> DataFrame:
+    """Ingest saved pages; write the store with their categories, products and reviews; return new reviews.
 
     ``from_row`` leaves out products before that row of the URL manifest, so an ingest that stopped can go
     on at the row that :func:`manifest_ingest_status` reports.
@@ -530,20 +528,18 @@ def ingest_pages_to_store(spark: SparkSession, tables_dir: str, from_row: int =
         pages = pages_from_row(pages, urls.build_url_manifest(_t(spark, tables_dir, "category_links")), from_row)
     res = ingest_pages(pages, _t(spark, tables_dir, "shop_categories"),
                        _t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews"))
-    write_stage(res.categories, os.path.join(run, "shop_categories"))
-    write_stage(res.products, os.path.join(run, "catalog_products"))
-    appended = _write_review_segment(spark, tables_dir, run, res.appended_reviews)
+    appended = _saved_appends(spark, tables_dir, next_dir, res.appended_reviews, shop_categories=res.categories,
+                              catalog_products=res.products)
     write_stage(res.rejected_pages, os.path.join(run, "rejected_pages"))
     write_stage(res.blocked_products, os.path.join(run, "blocked_products"))
     return appended
 
 
-def resume_manifest_ingest(spark: SparkSession, tables_dir: str, start: int | None = None,
-                           end: int | None = None) -> DataFrame:
+def resume_manifest_ingest(spark: SparkSession, tables_dir: str, start: int | None = None, end: int | None = None,
+                           next_dir: str | None = None) -> DataFrame:
     """Ingest the saved pages of manifest rows ``start`` to ``end``, by default from where the last ingest stopped.
 
-    Writes the new product table, the new reviews and the list of folders that now hold the review store, and
-    logs how many URLs went well. Returns the appended reviews with their manifest row; none when every URL
+    Writes the store with the new products and reviews and logs how many URLs went well. Returns the appended reviews with their manifest row; none when every URL
     has been ingested.
     """
     from starlens.plans.ingest import ingest_range
@@ -555,10 +551,9 @@ def resume_manifest_ingest(spark: SparkSession, tables_dir: str, start: int | No
     run = new_run_dir(spark, "range_ingest")
     res = ingest_range(_pages(spark, tables_dir), manifest, _t(spark, tables_dir, "shop_categories"), products, reviews,
                        start, end)
-    write_stage(res.categories, os.path.join(run, "shop_categories.parquet"), schemas.INPUT_SCHEMAS["shop_categories"])
-    write_stage(res.products, os.path.join(run, "catalog_products.parquet"), schemas.INPUT_SCHEMAS["catalog_products"])
     write_stage(res.urls, os.path.join(run, "url_status"))
-    _write_review_segment(spark, tables_dir, run, store.as_store_rows(res.appended, reviews))
+    _saved_appends(spark, tables_dir, next_dir, store.as_store_rows(res.appended, reviews), shop_categories=res.categories,
+                   catalog_products=res.products)
     for r in read_stage(spark, os.path.join(run, "url_status")).groupBy("status").count().collect():
         log.info("manifest URLs %s: %d", r["status"], r["count"])
     return res.appended.select("idx", F.col("product_url").alias("url"), "rating", "review_date", "text", "pros", "cons")
@@ -579,12 +574,17 @@ def _stream_dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[s
     return os.path.join(run, "state"), os.path.join(run, "checkpoint")
 
 
+def _stream_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file name under which new files of a table arrive."""
+    return os.path.split(table_paths(spark, tables_dir, name)[0])
+
+
 def incremental_review_ingest_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the review feed into the store with null-safe de-duplication; return appended rows."""
     from starlens.streaming import feed
     state, ckpt = _stream_dirs(spark, "review_ingest_stream", run_dir)
     ingest = feed.ReviewIngest(_t(spark, tables_dir, "product_reviews"), _t(spark, tables_dir, "catalog_products"), state)
-    feed.run_review_ingest(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), ingest, ckpt)
+    feed.run_review_ingest(spark, feed.feed_stream(spark, *_stream_files(spark, tables_dir, "review_feed")), ingest, ckpt)
     return feed.appended_reviews(spark, state)
 
 
@@ -597,24 +597,24 @@ def incremental_sku_smoothing(spark: SparkSession, tables_dir: str, run_dir: str
         write_stage(smoothing.rating_slices(raw_reviews(spark, tables_dir)), base_path, schemas.RATING_SLICES)
     ingest = feed.ReviewIngest(_t(spark, tables_dir, "product_reviews"), _t(spark, tables_dir, "catalog_products"),
                                state, categories=_t(spark, tables_dir, "shop_categories"))
-    feed.run_review_ingest(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), ingest, ckpt)
+    feed.run_review_ingest(spark, feed.feed_stream(spark, *_stream_files(spark, tables_dir, "review_feed")), ingest, ckpt)
     return feed.incremental_sku_ratings(spark, read_stage(spark, base_path, schemas.RATING_SLICES), state)
 
 
 def streaming_star_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     from starlens.streaming import feed
     state, ckpt = _stream_dirs(spark, "star_counts_stream", run_dir)
-    return feed.run_star_counts(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), state, ckpt)
+    return feed.run_star_counts(spark, feed.feed_stream(spark, *_stream_files(spark, tables_dir, "review_feed")), state, ckpt)
 
 
 def windowed_review_arrivals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     from starlens.streaming import feed
     state, ckpt = _stream_dirs(spark, "arrivals_stream", run_dir)
-    return feed.run_hourly_arrivals(spark, feed.feed_stream(spark, tables_dir, "review_feed.parquet"), state, ckpt)
+    return feed.run_hourly_arrivals(spark, feed.feed_stream(spark, *_stream_files(spark, tables_dir, "review_feed")), state, ckpt)
 
 
 def fetch_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     from starlens.streaming import sessions
     state, ckpt = _stream_dirs(spark, "fetch_sessions_stream", run_dir)
-    return sessions.run_fetch_sessions(spark, sessions.pages_stream(spark, tables_dir, "page_snapshots.parquet"),
+    return sessions.run_fetch_sessions(spark, sessions.pages_stream(spark, *_stream_files(spark, tables_dir, "page_snapshots")),
                                        state, ckpt)

@@ -11,13 +11,12 @@ import hashlib
 import logging
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens import schemas
 from starlens.operators import dataset, scoring, sentiment, smoothing
 from starlens.session import file_states, work_dir
-from starlens.sources.tables import read_stage, read_table, table_path, write_report, write_stage
+from starlens.sources.tables import read_stage, read_table, table_paths, write_report, write_stage
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +30,14 @@ STAGES = ["raw_reviews", "classified_reviews", "features", "rating_slices", "pro
 
 def stage_done(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed write (its ``_SUCCESS`` marker is listed)."""
-    try:
-        spark.read.format("text").load(os.path.join(path, "_SUCCESS"))
-        return True
-    except AnalysisException:
-        return False
+    return bool(file_states(spark, os.path.join(path, "_SUCCESS")))
 
 
 def default_run_dir(spark: SparkSession, tables_dir: str, model: str) -> str:
     """A stable run folder per rules, tables, model and state of the input files, so restarts find it."""
     h = hashlib.sha1(f"{RULES_VERSION}|{tables_dir}|{model}".encode())
     for name in ("product_reviews", "catalog_products", "shop_categories", "model_outputs"):
-        h.update("|".join([name, *file_states(spark, table_path(tables_dir, name))]).encode())
+        h.update("|".join([name, *(f for path in table_paths(spark, tables_dir, name) for f in file_states(spark, path))]).encode())
     return work_dir(spark, "rating_refresh", h.hexdigest()[:20])
 
 
