@@ -235,6 +235,10 @@ def extract_jsonld_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.extract_jsonld_products(_pages(spark, tables_dir))
 
 
+def extract_jsonld_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_jsonld_offers(_pages(spark, tables_dir))
+
+
 def resolve_product_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.resolve_product_identity(_pages(spark, tables_dir))
 

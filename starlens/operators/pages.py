@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlens.functions import jsonld
 from starlens.functions.html import parse_page
 from starlens.functions.text import WS_CLASS, contains_any, is_blank, strip_ws
 from starlens.functions.urls import comments_url, source_product_id
@@ -71,19 +72,13 @@ GROUP BY product_url
 
 
 _PAIR = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-_JSONLD = T.StructType([
-    T.StructField("brand", T.StringType()), T.StructField("sku", T.StringType()),
-    T.StructField("mpn", T.StringType()), T.StructField("offer_sku", T.StringType()),
-    T.StructField("sku_zero", T.BooleanType()), T.StructField("mpn_zero", T.BooleanType()),
-    T.StructField("offer_sku_zero", T.BooleanType()),
-])
 _PARTS = {
     "lines": [T.StructField("lines", T.ArrayType(T.StringType()))],
     "links": [T.StructField("links", T.ArrayType(T.StringType()))],
     "product": [
         T.StructField("title", T.StringType()), T.StructField("description_text", T.StringType()),
         T.StructField("description_html", T.StringType()),
-        T.StructField("spec_pairs", T.ArrayType(_PAIR)), T.StructField("jsonld", T.ArrayType(_JSONLD)),
+        T.StructField("spec_pairs", T.ArrayType(_PAIR)), T.StructField("jsonld", T.ArrayType(jsonld.PRODUCT)),
     ],
     "stars": [T.StructField("star_styles", T.ArrayType(T.StringType()))],
 }
@@ -213,23 +208,37 @@ def extract_product_specs(pages: DataFrame) -> DataFrame:
     return p.select("page_id", "product_url", specs_map(F.col("spec_pairs")).alias("specs"))
 
 
+def _declared_products(pages: DataFrame) -> DataFrame:
+    parsed = parse_product_pages(pages)
+    return parsed.select("page_id", F.posexplode("jsonld").alias("pos", "item"))
+
+
 def extract_jsonld_products(pages: DataFrame) -> DataFrame:
-    p = parse_product_pages(pages)
-    return (p.select("page_id", F.posexplode("jsonld").alias("pos", "item"))
-             .select("page_id", F.col("pos").cast("int").alias("pos"), "item.brand", "item.sku",
-                     "item.mpn", "item.offer_sku"))
+    """Products declared in the JSON-LD of product pages, numbered per page."""
+    item = F.col("item")
+    return _declared_products(pages).select(
+        "page_id", F.col("pos").cast("int").alias("pos"), jsonld.brand_name(item).alias("brand"),
+        *[jsonld.written_text(item[name]).alias(name) for name in ("sku", "mpn")],
+        jsonld.written_text(jsonld.offer_sku(item)).alias("offer_sku"))
+
+
+def extract_jsonld_offers(pages: DataFrame) -> DataFrame:
+    """Offers of the declared products, numbered per product, with price, currency and availability."""
+    offers = _declared_products(pages).select(
+        "page_id", F.col("pos").cast("int").alias("item_pos"), F.posexplode("item.offers").alias("pos", "offer"))
+    offer = F.col("offer")
+    return offers.select(
+        "page_id", "item_pos", F.col("pos").cast("int").alias("pos"), jsonld.written_text(offer["sku"]).alias("sku"),
+        jsonld.amount(offer["price"]).alias("price"), jsonld.written_text(offer["priceCurrency"]).alias("currency"),
+        jsonld.written_text(offer["availability"]).alias("availability"))
 
 
 def resolve_identity(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Brand and SKU per parsed product page: JSON-LD items, then spec keys, then the title."""
     items = F.col("jsonld")
-    brands = F.filter(F.transform(items, lambda x: x["brand"]), lambda b: b.isNotNull())
-
-    def ident(x, f):
-        return F.when(~x[f + "_zero"], x[f])
-
-    ids = F.flatten(F.transform(items, lambda x: F.array(ident(x, "sku"), ident(x, "mpn"), ident(x, "offer_sku"))))
-    ids = F.filter(ids, lambda v: v.isNotNull())
+    brands = F.array_compact(F.transform(items, jsonld.brand_name))
+    ids = F.array_compact(F.flatten(F.transform(items, lambda item: F.array(
+        *[jsonld.identifier(value) for value in (item["sku"], item["mpn"], jsonld.offer_sku(item))]))))
     specs = specs_map(F.col("spec_pairs"))
     title_word = F.when(F.col("title").isNotNull(), F.substring_index(F.col("title"), " ", 1))
     return parsed.select(
