@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens import schemas
-from starlens.operators import (analytics, approx, dataset, models, pages, quality, repairs, scoring, sentiment,
-                                smoothing, store, urls)
+from starlens.operators import (analytics, approx, dataset, identity, models, pages, quality, repairs, scoring,
+                                sentiment, smoothing, store, urls)
 from starlens.plans.refresh import stage_done
 from starlens.session import file_states, new_run_dir, work_dir
 from starlens.sources.tables import read_stage, read_table, save_next_store, table_paths, write_report, write_stage
@@ -351,6 +351,19 @@ def product_identity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repairs.product_identity_history(_t(spark, tables_dir, "product_updates"))
 
 
+def review_identity_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.review_identity_as_of(*[_t(spark, tables_dir, n) for n in (
+        "product_reviews", "catalog_products", "product_updates")])
+
+
+def overlapping_sku_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.overlapping_sku_claims(_t(spark, tables_dir, "product_updates"))
+
+
+def misspelt_skus_and_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.misspelt_skus_and_brands(_t(spark, tables_dir, "catalog_products"))
+
+
 def refresh_products_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read product attributes again from the newest pages; write the new product table, return what changed."""
     run = new_run_dir(spark, "refreshed_products")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from starlens.functions.text import WS_CLASS_RE2
 from starlens.functions.urls import DEFAULT_BASE
-from starlens.operators import analytics, approx, dataset, pages, quality, repairs, scoring, sentiment, smoothing, urls
+from starlens.operators import analytics, approx, dataset, identity, pages, quality, repairs, scoring, sentiment, smoothing, urls
 
 
 def _fill(sql: str) -> str:
@@ -72,6 +72,11 @@ def oracle_statements() -> dict[str, str]:
         "feed_batch_audit": _fill(quality.FEED_BATCH_AUDIT_SQL),
         "merge_repeated_reviews": repairs.MERGE_REPEATED_REVIEWS_SQL,
         "product_identity_history": repairs.PRODUCT_IDENTITY_HISTORY_SQL,
+        "review_identity_as_of": over(identity.REVIEW_IDENTITY_AS_OF_SQL,
+                                      product_identity_history=repairs.PRODUCT_IDENTITY_HISTORY_SQL),
+        "overlapping_sku_claims": over(identity.OVERLAPPING_SKU_CLAIMS_SQL,
+                                       product_identity_history=repairs.PRODUCT_IDENTITY_HISTORY_SQL),
+        "misspelt_skus_and_brands": _fill(identity.MISSPELT_SKUS_AND_BRANDS_SQL),
         "recover_missing_skus": _fill(repairs.RECOVER_MISSING_SKUS_SQL),
         "backtest_rating_scores": backtest_sql(),
         "annotator_agreement": _fill(sentiment.ANNOTATOR_AGREEMENT_SQL),
