@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens import schemas
-from starlens.operators import (analytics, approx, dataset, identity, models, pages, quality, repairs, scoring,
-                                sentiment, smoothing, store, urls)
+from starlens.operators import (analytics, approx, dataset, differences, identity, models, pages, quality, repairs,
+                                scoring, sentiment, smoothing, store, urls)
 from starlens.plans.refresh import stage_done
 from starlens.session import file_states, new_run_dir, work_dir
 from starlens.sources.tables import read_stage, read_table, save_next_store, table_paths, write_report, write_stage
@@ -309,6 +309,19 @@ def upsert_products(spark: SparkSession, tables_dir: str, next_dir: str | None =
         "description_text", "specs_json", "updated_at")
 
 
+def compare_product_stores(spark: SparkSession, tables_dir: str, next_dir: str | None = None) -> DataFrame:
+    """What the store at ``next_dir`` changes in the products of ``tables_dir``; written with the new values.
+
+    Without ``next_dir`` the waiting product updates are merged first and their effect is shown.
+    """
+    if next_dir is None:
+        next_dir = new_run_dir(spark, "store")
+        upsert_products(spark, tables_dir, next_dir)
+    path = os.path.join(new_run_dir(spark, "product_differences"), "differences")
+    write_stage(differences.product_differences(*[_t(spark, d, "catalog_products") for d in (tables_dir, next_dir)]), path)
+    return read_stage(spark, path).drop("product")
+
+
 def append_reviews(spark: SparkSession, tables_dir: str, next_dir: str | None = None) -> DataFrame:
     """Append feed reviews with new ids to the store and return them; nothing stored is written again."""
     st = _t(spark, tables_dir, "product_reviews")
@@ -394,6 +407,10 @@ def rating_drift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.rating_drift_alerts(raw_reviews(spark, tables_dir))
 
 
+def rating_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rating_rollup(raw_reviews(spark, tables_dir))
+
+
 def logistics_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.logistics_share_by_month(raw_reviews(spark, tables_dir))
 
@@ -635,3 +652,19 @@ def fetch_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = N
     state, ckpt = _stream_dirs(spark, "fetch_sessions_stream", run_dir)
     return sessions.run_fetch_sessions(spark, sessions.pages_stream(spark, *_stream_files(spark, tables_dir, "page_snapshots")),
                                        state, ckpt)
+
+
+def review_bursts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Products that got unusually many reviews within a day."""
+    from starlens.streaming import arrivals, feed
+    state, ckpt = _stream_dirs(spark, "review_bursts_stream", run_dir)
+    return arrivals.run_review_bursts(spark, feed.feed_stream(spark, *_stream_files(spark, tables_dir, "review_feed")), state, ckpt)
+
+
+def reviews_after_page_fetch(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Incoming reviews with the page fetches that they follow."""
+    from starlens.streaming import arrivals, feed, sessions
+    state, ckpt = _stream_dirs(spark, "reviews_after_fetch_stream", run_dir)
+    return arrivals.run_reviews_after_fetch(
+        spark, feed.feed_stream(spark, *_stream_files(spark, tables_dir, "review_feed")),
+        sessions.pages_stream(spark, *_stream_files(spark, tables_dir, "page_snapshots")), state, ckpt)

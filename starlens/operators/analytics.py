@@ -317,3 +317,43 @@ def top_pros_cons_terms(reviews: DataFrame, products: DataFrame, k: int = 10) ->
     w = Window.partitionBy("category_id", "side").orderBy(F.col("reviews").desc(), F.col("term"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("category_id", "side", "rank", "term", "reviews")
+
+
+# DuckDB reference query for the rating rollup over raw_reviews, with exact counts of SKUs.
+RATING_ROLLUP_SQL = """
+WITH r AS (SELECT *, CAST(date_trunc('month', review_date) AS DATE) AS month FROM raw_reviews),
+levels AS (
+  SELECT 1 AS level, category_id, NULL AS brand, CAST(NULL AS DATE) AS month, count(*) AS reviews, avg(rating) AS avg_rating,
+         count(DISTINCT sku) AS skus_estimate FROM r GROUP BY category_id
+  UNION ALL SELECT 2, category_id, brand, NULL, count(*), avg(rating), count(DISTINCT sku) FROM r GROUP BY category_id, brand
+  UNION ALL SELECT 3, category_id, brand, month, count(*), avg(rating), count(DISTINCT sku) FROM r GROUP BY category_id, brand, month
+)
+SELECT 0 AS level, NULL AS category_id, NULL AS brand, NULL AS month, count(*) AS reviews, avg(rating) AS avg_rating,
+       count(DISTINCT sku) AS skus_estimate FROM r
+UNION ALL SELECT * FROM levels
+"""
+
+# Sketches count up to 2^14 different values exactly, more of them within about one percent.
+SKETCH_LOG_SIZE = 14
+
+
+def rating_rollup(raw: DataFrame) -> DataFrame:
+    """Reviews, mean rating and reviewed SKUs by category, brand and month, with totals at every level.
+
+    Reviews are read once, for the finest level. Its counts, sums and sketches of distinct SKUs add up to
+    those of every other level. ``level`` is the number of columns a row groups by.
+    """
+    groups = ["category_id", "brand", "month"]
+    path = new_run_dir(raw.sparkSession, "rating_rollup")
+    (raw.withColumn("month", F.trunc("review_date", "month")).groupBy(*groups)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"), F.theta_sketch_agg("sku", SKETCH_LOG_SIZE).alias("skus"))
+        .write.parquet(path))
+    finest = raw.sparkSession.read.parquet(path)
+    totals = [F.coalesce(F.sum("n"), F.lit(0)).alias("reviews"), (F.sum("stars") / F.sum("n")).alias("avg_rating"),
+              F.coalesce(F.theta_sketch_estimate(F.theta_union_agg("skus", SKETCH_LOG_SIZE)), F.lit(0)).cast("long").alias("skus_estimate")]
+    # Each group left out of a level adds a bit to its grouping id.
+    level = 3 - F.bit_count(F.grouping_id())
+    below = finest.rollup(*groups).agg(level.cast("int").alias("level"), *totals).where("level > 0")
+    overall = finest.agg(*totals).select(F.lit(0).alias("level"), *[F.lit(None).cast(finest.schema[c].dataType).alias(c) for c in groups],
+                                         "reviews", "avg_rating", "skus_estimate")
+    return overall.unionByName(below)

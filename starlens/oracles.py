@@ -89,6 +89,7 @@ def oracle_statements() -> dict[str, str]:
         "largest_rating_adjustments": over(smoothing.LARGEST_RATING_ADJUSTMENTS_SQL, products_agg=agg),
         "rolling_sku_rating": over(analytics.ROLLING_SKU_RATING_SQL, raw_reviews=raw),
         "rating_drift_alerts": over(analytics.RATING_DRIFT_ALERTS_SQL, raw_reviews=raw),
+        "rating_rollup": over(analytics.RATING_ROLLUP_SQL, raw_reviews=raw),
         "logistics_share_by_month": over(analytics.LOGISTICS_SHARE_BY_MONTH_SQL, raw_reviews=raw),
         "category_summary": over(scoring.CATEGORY_SUMMARY_SQL, final_scores=final),
         "brand_summary": over(scoring.BRAND_SUMMARY_SQL, final_scores=final),
