@@ -146,6 +146,16 @@ def backtest_rating_scores(spark: SparkSession, tables_dir: str, days: int = 180
     return scoring.prediction_errors(scores, raw.where(F.col("review_date") > last_day))
 
 
+def calibrate_penalty(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """Fit the penalty on the reviews of the last ``days`` days, from scores that know only earlier ones."""
+    from starlens.operators.calibration import calibrate_penalty as fit
+    raw = extract_review_dataset(spark, tables_dir)
+    last_day = raw.agg(F.date_sub(F.max("review_date"), days)).scalar()
+    past = raw.where(F.col("review_date") <= last_day)
+    feats = sentiment.sku_sentiment_features(sentiment.classify_reviews(past, _t(spark, tables_dir, "model_outputs")))
+    return fit(scoring.merge_features(_smoothed(spark, past), feats), raw.where(F.col("review_date") > last_day))
+
+
 def sku_penalty_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_reviews(spark, tables_dir)
     feats = sentiment.sku_sentiment_features(
@@ -309,6 +319,18 @@ def upsert_products(spark: SparkSession, tables_dir: str, next_dir: str | None =
         "description_text", "specs_json", "updated_at")
 
 
+def assign_product_categories(spark: SparkSession, tables_dir: str, next_dir: str | None = None) -> DataFrame:
+    """Put products into the categories that list them; write the store with them, return the assignments."""
+    products = _t(spark, tables_dir, "catalog_products")
+    path = os.path.join(new_run_dir(spark, "assigned_categories"), "assigned")
+    write_stage(store.assign_product_categories(products, _t(spark, tables_dir, "category_links"),
+                                                _t(spark, tables_dir, "shop_categories")), path)
+    assigned = read_stage(spark, path)
+    save_next_store(spark, tables_dir, next_dir or new_run_dir(spark, "store"),
+                    {"catalog_products": store.with_categories(products, assigned)})
+    return assigned
+
+
 def compare_product_stores(spark: SparkSession, tables_dir: str, next_dir: str | None = None) -> DataFrame:
     """What the store at ``next_dir`` changes in the products of ``tables_dir``; written with the new values.
 
@@ -555,13 +577,17 @@ def ingest_pages_to_store(spark: SparkSession, tables_dir: str, from_row: int =
     ``from_row`` leaves out products before that row of the URL manifest, so an ingest that stopped can go
     on at the row that :func:`manifest_ingest_status` reports.
     """
+    return _ingest_pages(spark, tables_dir, next_dir or new_run_dir(spark, "store"), from_row)
+
+
+def _ingest_pages(spark: SparkSession, tables_dir: str, next_dir: str, from_row: int = 0, keep_categories: bool = False) -> DataFrame:
     from starlens.plans.ingest import ingest_pages, pages_from_row
     run = new_run_dir(spark, "ingest")
     pages = _pages(spark, tables_dir)
     if from_row:
         pages = pages_from_row(pages, urls.build_url_manifest(_t(spark, tables_dir, "category_links")), from_row)
     res = ingest_pages(pages, _t(spark, tables_dir, "shop_categories"),
-                       _t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews"))
+                       _t(spark, tables_dir, "catalog_products"), _t(spark, tables_dir, "product_reviews"), keep_categories)
     appended = _saved_appends(spark, tables_dir, next_dir, res.appended_reviews, shop_categories=res.categories,
                               catalog_products=res.products)
     write_stage(res.rejected_pages, os.path.join(run, "rejected_pages"))
@@ -569,6 +595,16 @@ def ingest_pages_to_store(spark: SparkSession, tables_dir: str, from_row: int =
     return appended
 
 
+def ingest_and_rate(spark: SparkSession, tables_dir: str, next_dir: str | None = None) -> DataFrame:
+    """Ingest the saved pages, then rate every SKU from the store that results; products keep their categories.
+
+    Writes the new store, every rating stage and the summaries, and returns the final scores.
+    """
+    next_dir = next_dir or new_run_dir(spark, "store")
+    _ingest_pages(spark, tables_dir, next_dir, keep_categories=True)
+    return rating_refresh_run(spark, next_dir)
+
+
 def resume_manifest_ingest(spark: SparkSession, tables_dir: str, start: int | None = None, end: int | None = None,
                            next_dir: str | None = None) -> DataFrame:
     """Ingest the saved pages of manifest rows ``start`` to ``end``, by default from where the last ingest stopped.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from starlens.functions.text import WS_CLASS_RE2
 from starlens.functions.urls import DEFAULT_BASE
-from starlens.operators import analytics, approx, dataset, identity, pages, quality, repairs, scoring, sentiment, smoothing, urls
+from starlens.operators import analytics, approx, dataset, identity, pages, quality, repairs, scoring, sentiment, smoothing, store, urls
 
 
 def _fill(sql: str) -> str:
@@ -76,6 +76,7 @@ def oracle_statements() -> dict[str, str]:
                                       product_identity_history=repairs.PRODUCT_IDENTITY_HISTORY_SQL),
         "overlapping_sku_claims": over(identity.OVERLAPPING_SKU_CLAIMS_SQL,
                                        product_identity_history=repairs.PRODUCT_IDENTITY_HISTORY_SQL),
+        "assign_product_categories": over(store.ASSIGN_PRODUCT_CATEGORIES_SQL, listed_links=_fill(urls.LISTED_LINKS_SQL)),
         "misspelt_skus_and_brands": _fill(identity.MISSPELT_SKUS_AND_BRANDS_SQL),
         "recover_missing_skus": _fill(repairs.RECOVER_MISSING_SKUS_SQL),
         "backtest_rating_scores": backtest_sql(),

@@ -102,12 +102,27 @@ def _accepted_by_product(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
     return accepted, accepted.join(blocked.select("product_url"), "product_url", "left_anti"), rejected
 
 
-def ingest_pages(pages: DataFrame, categories: DataFrame, products: DataFrame, reviews: DataFrame) -> IngestResult:
+def _in_stored_categories(records: DataFrame, products: DataFrame, unknown_category_id) -> DataFrame:
+    """Product records in the category that the store has for them; new products in the catch-all one."""
+    stored = products.select("url", F.col("category_id").alias("_stored"), F.lit(True).alias("_known"))
+    return records.join(stored, "url", "left").withColumn(
+        "category_id", F.when(F.col("_known"), F.col("_stored")).otherwise(unknown_category_id)).drop("_stored", "_known")
+
+
+def ingest_pages(pages: DataFrame, categories: DataFrame, products: DataFrame, reviews: DataFrame,
+                 keep_categories: bool = False) -> IngestResult:
+    """Everything that saved pages change in the store.
+
+    Products take the category under which their page was fetched, or with ``keep_categories`` keep their own.
+    """
     accepted, good, rejected = _accepted_by_product(pages)
     parsed = parsed_pages(pages, pages_to_parse(good))
     new_categories = store.upsert_categories(categories)
     unknown_id = new_categories.where(F.col("url") == "about:unknown").agg(F.min("id")).scalar()
-    new_products = _written(store.upsert_products(products, product_records(parsed, unknown_id)), "products")
+    records = product_records(parsed, unknown_id)
+    if keep_categories:
+        records = _in_stored_categories(records, products, unknown_id)
+    new_products = _written(store.upsert_products(products, records), "products")
     appended = store.append_reviews(reviews, review_rows(parsed).drop("page_id"), new_products)
     return IngestResult(new_categories, new_products, store.as_store_rows(appended, reviews), rejected,
                         P.challenged_products(accepted))
