@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.text import WS_CLASS, clip_rating, collapse_ws, norm_text
 from starlens.operators.sentiment import is_logistics
-from starlens.session import new_run_dir
+from starlens.session import dealt_out, new_run_dir
 
 # DuckDB reference query for per-product rating stats.
 PRODUCT_RATING_STATS_SQL = """
@@ -208,7 +208,7 @@ def shingled_reviews(reviews: DataFrame, min_words: int = 30) -> DataFrame:
     The result is written once to the work folder, since the search reads it several times.
     """
     n, sh = word_shingles(F.col("text"))
-    reviews = reviews.select("id", "product_id", "text")
+    reviews = dealt_out(reviews.select("id", "product_id", "text"))
     r = (reviews.where(F.col("text").isNotNull())
          .select("id", "product_id", "text", n.alias("n_words"))
          .where(F.col("n_words") >= min_words))

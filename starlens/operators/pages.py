@@ -19,7 +19,7 @@ from starlens.functions import jsonld
 from starlens.functions.html import parse_page
 from starlens.functions.text import WS_CLASS, contains_any, is_blank, strip_ws
 from starlens.functions.urls import comments_url, source_product_id
-from starlens.session import ship_package
+from starlens.session import dealt_out, ship_package
 
 # Lower-cased markers of anti-bot challenge pages.
 CHALLENGE_MARKERS = [
@@ -94,7 +94,7 @@ def parse_pages(pages: DataFrame, want: tuple[str, ...], keep: tuple[str, ...] =
     want_set = frozenset(want)
     of_kind = {k: frozenset(v) for k, v in (pieces_of_kind or {}).items()}
     ship_package(pages.sparkSession)
-    base = pages.select("page_id", *keep, "html")
+    base = dealt_out(pages.select("page_id", *keep, "html"))
     fields = [f for f in base.schema.fields if f.name != "html"]
     for part in want:
         fields.extend(_PARTS[part])
@@ -164,20 +164,17 @@ def quarantine_blocked_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def limit_review_pages(pages: DataFrame, max_pages: int = MAX_REVIEW_PAGES) -> DataFrame:
     """Per (batch_id, product_url): review pages in order until the first repeated page URL.
 
-    A page is kept while it is among the first ``max_pages`` and no earlier page of its run
-    (and no earlier copy of its own URL) came before the first repeat. Two windows, both
-    partitioned by the run key, so only the pages of one product fetch meet in a task.
+    The first ``max_pages`` are taken first, which Spark cuts before the shuffle, so a run of any length
+    brings few rows to a task. A repeated URL among them ends the run.
     """
-    r = pages.where(F.col("kind") == "reviews").select("page_id", "batch_id", "product_url", "page_url", "page_seq")
+    order = ["page_seq", "page_id"]
     run = Window.partitionBy("batch_id", "product_url")
-    ordered = run.orderBy("page_seq", "page_id")
-    same_url = Window.partitionBy("batch_id", "product_url", "page_url").orderBy("page_seq", "page_id")
-    r = (r.withColumn("_idx", F.row_number().over(ordered))
-          .withColumn("_dup", F.row_number().over(same_url) > 1))
-    first_dup = F.min(F.when(F.col("_dup"), F.col("_idx"))).over(run)
-    r = r.withColumn("_stop", F.coalesce(first_dup, F.lit(2 ** 31 - 1)))
-    return (r.where((F.col("_idx") < F.col("_stop")) & (F.col("_idx") <= max_pages))
-             .select("page_id", "batch_id", "product_url", "page_url", "page_seq"))
+    first = (pages.where(F.col("kind") == "reviews").select("page_id", "batch_id", "product_url", "page_url", "page_seq")
+             .withColumn("_idx", F.row_number().over(run.orderBy(*order))).where(F.col("_idx") <= max_pages))
+    same_url = Window.partitionBy("batch_id", "product_url", "page_url").orderBy(*order)
+    repeat = first.withColumn("_repeat", F.when(F.row_number().over(same_url) > 1, F.col("_idx")))
+    return (repeat.withColumn("_stop", F.min("_repeat").over(run)).where("_stop IS NULL OR _idx < _stop")
+            .select("page_id", "batch_id", "product_url", "page_url", "page_seq"))
 
 
 # ---------------------------------------------------------------- product pages

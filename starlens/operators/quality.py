@@ -171,17 +171,19 @@ def review_rule_breaks(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """
     ids = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     key = ["product_id", "review_date", "rating", "_prefix"]
-    r = reviews.withColumn("_prefix", text_prefix("text"))
+    # What the rules need of the texts, so that these stay out of the joins.
+    r = reviews.select("id", "product_id", "rating", "review_date", text_prefix("text").alias("_prefix"),
+                       (is_blank("text") & is_blank("pros") & is_blank("cons")).alias("_empty"))
     first = (r.groupBy(*key).agg(F.min("id").alias("_first"))
              .select(*[F.col(c).alias("_k_" + c) for c in key], "_first"))
     x = (r.join(ids, "product_id", "left")
           .join(first, [F.col(c).eqNullSafe(F.col("_k_" + c)) for c in key], "left")
-          .select("id", "product_id", "rating", "review_date", "text", "pros", "cons", "_known", "_first"))
+          .select("id", "product_id", "rating", "review_date", "_empty", "_known", "_first"))
     rules = {
         "rating_null": F.col("rating").isNull(),
         "rating_out_of_range": F.col("rating").isNotNull() & ((F.col("rating") < 1) | (F.col("rating") > 5)),
         "date_null": F.col("review_date").isNull(),
-        "text_empty": is_blank("text") & is_blank("pros") & is_blank("cons"),
+        "text_empty": F.col("_empty"),
         "orphan_product": F.col("_known").isNull(),
         "repeated_key": F.col("id") != F.col("_first"),
     }

@@ -79,6 +79,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if rows <= max_rows else df
 
 
+# Session setting: the number of tasks that share rows which take long to process one by one.
+WORK_TASKS = "starlens.work.tasks"
+
+
+def dealt_out(df: DataFrame) -> DataFrame:
+    """``df`` dealt out to as many tasks as the session asks for; by default as its files are split.
+
+    Worth a shuffle only where a table lies in fewer files than the cluster has cores.
+    """
+    tasks = df.sparkSession.conf.get(WORK_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
+
+
 _SHIPPED: set[str] = set()
 
 
