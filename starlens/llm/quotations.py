@@ -3,8 +3,9 @@
 Replies repeat what they answer in lines that start with ``>``, once for each level. Every quoted line
 is normalised, hashed and linked to the latest earlier message of the same conversation that wrote it.
 The message most lines of the first level come from is the one replied to; if none of them is known, the
-next level decides. Following replies back to the first message gives each message its place, and what
-remains is the text without quotes.
+next level decides. Following replies back to the first message gives each message its place. Only lines
+found in an earlier message leave the text. What else starts with ``>``, such as a console session or a
+quote from elsewhere, is part of it.
 """
 
 from __future__ import annotations
@@ -25,32 +26,46 @@ def quote_level(line: Column) -> Column:
     return F.length(F.replace(marks, F.lit(" "), F.lit("")))
 
 
-def without_quotes(text: Column) -> Column:
-    """The author's own lines, trimmed; null stays null."""
-    own = F.filter(F.split(F.regexp_replace(text, ATTRIBUTION, ""), "\n"), lambda line: quote_level(line) == 0)
-    return F.trim(F.array_join(own, "\n"), F.lit(" \n\t\r"))
+def _words(line: Column) -> Column:
+    """A line in the form in which quotes are compared; empty for a blank one."""
+    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"\s+", " ")))
+
+
+def without_quotes(text: Column, passages: Column) -> Column:
+    """The text without the quoted lines whose hashes are among ``passages``, trimmed; null stays null.
+
+    With the first such line go the lines that introduce quotes and blank quoted ones.
+    """
+    def stays(line: Column) -> Column:
+        return (quote_level(line) == 0) | ((_words(line) != "") & ~F.array_contains(passages, F.xxhash64(_words(line))))
+
+    own = F.array_join(F.filter(F.split(F.regexp_replace(text, ATTRIBUTION, ""), "\n"), stays), "\n")
+    return F.trim(F.when(F.size(passages) > 0, own).otherwise(text), F.lit(" \n\t\r"))
 
 
 def _passages(messages: DataFrame) -> DataFrame:
     """One row per line that is not blank: its message, quote level and the hash of its words."""
     lines = messages.select("conversation", "message", F.explode(
         F.split(F.regexp_replace("text", ATTRIBUTION, ""), "\n")).alias("line"))
-    words = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", QUOTE_MARKS, ""), r"\s+", " ")))
-    return (lines.select("conversation", "message", quote_level(F.col("line")).alias("level"), words.alias("words"))
+    return (lines.select("conversation", "message", quote_level(F.col("line")).alias("level"), _words(F.col("line")).alias("words"))
                  .where("words != ''")
                  .select("conversation", "message", "level", F.xxhash64("words").alias("passage")).distinct())
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
-    """The message (``parent``) that each quoting message answers.
-
-    A passage found in several messages belongs to the latest one before the quote. The outermost quote level
-    with a known message decides. If it quotes several, the one with most passages is the parent, the later if even.
-    """
+def quoted_passages(messages: DataFrame) -> DataFrame:
+    """Quoted passages with the latest earlier message (``parent``) that wrote each; those of no message are left out."""
     earlier = (Window.partitionBy("conversation", "passage").orderBy("message")
                      .rangeBetween(Window.unboundedPreceding, -1))
     written_by = F.max(F.when(F.col("level") == 0, F.col("message"))).over(earlier)
-    quoted = _passages(messages).withColumn("parent", written_by).where("level > 0 AND parent IS NOT NULL")
+    return _passages(messages).withColumn("parent", written_by).where("level > 0 AND parent IS NOT NULL")
+
+
+def reply_links(quoted: DataFrame) -> DataFrame:
+    """The message (``parent``) that each quoting message answers.
+
+    The outermost quote level with a known message decides. If it quotes several, the one with most passages
+    is the parent, the later if even.
+    """
     counts = quoted.groupBy("conversation", "message", "level", "parent").agg(F.count(F.lit(1)).alias("passages"))
     return counts.groupBy("conversation", "message").agg(
         F.max(F.struct(-F.col("level"), "passages", "parent"))["parent"].alias("parent"))
@@ -76,7 +91,7 @@ def _reply_places(links: DataFrame) -> DataFrame:
 
 def thread_messages(messages: DataFrame, conversation_column: str = "conv_id", order_column: str = "turn",
                     text_column: str = "text") -> DataFrame:
-    """``messages`` without quotes in the text, plus ``reply_to``, ``reply_root`` and ``reply_depth``.
+    """``messages`` without quotes of earlier messages in the text, plus ``reply_to``, ``reply_root`` and ``reply_depth``.
 
     ``order_column`` numbers the messages of a conversation in the order they were sent. ``reply_to`` is
     the number of the message answered, null for none, ``reply_root`` that of the first message of the thread,
@@ -89,7 +104,11 @@ def thread_messages(messages: DataFrame, conversation_column: str = "conv_id", o
                              F.col(order_column).cast("long").alias("message"),
                              F.col(text_column).alias("text"), rows.alias("row"))
     known = packed.where("conversation IS NOT NULL AND message IS NOT NULL")
-    places = _reply_places(reply_links(known))
+    quoted = written(quoted_passages(known), "quoted-passages")
+    # A message's own quoted lines, so no longer than its text.
+    found = quoted.groupBy("conversation", "message").agg(F.collect_set("passage").alias("passages"))
+    places = _reply_places(reply_links(quoted)).join(found, ["conversation", "message"])
+    passages = F.coalesce("passages", F.array().cast("array<bigint>"))
     return packed.join(places, ["conversation", "message"], "left").select(
-        "row.*", without_quotes(F.col("text")).alias(text_column), F.col("parent").alias("reply_to"),
+        "row.*", without_quotes(F.col("text"), passages).alias(text_column), F.col("parent").alias("reply_to"),
         F.coalesce("root", "message").alias("reply_root"), F.coalesce("depth", F.lit(0)).alias("reply_depth"))

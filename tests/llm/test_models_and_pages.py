@@ -151,7 +151,7 @@ def test_replies_follow_their_quotes(spark):
     assert quotations.thread_messages(frame).count() == len(rows)
     assert got[1, 2].text == "Under the mat." and got[1, 2].reply_to == 0
     assert got[1, 3].text == "Found it" and (got[1, 3].reply_to, got[1, 3].reply_root, got[1, 3].reply_depth) == (2, 0, 2)
-    assert got[1, 4].reply_to is None and got[1, 4].text == "Hm"
+    assert got[1, 4].reply_to is None and got[1, 4].text == "> never written\nHm"
     assert got[2, 1].reply_to is None and got[2, 0].text is None and got[None, 0].text == "lost"
     assert quotations.thread_messages(frame.limit(0)).count() == 0
 
@@ -165,6 +165,16 @@ def test_long_reply_chains_keep_rows_of_fixed_size(spark):
         (i, i - 1 if i else None, 0, i) for i in range(300)}
 
 
+def test_only_quotes_of_earlier_messages_are_removed(spark):
+    # Made-up messages: a console session, a quote from elsewhere, and replies that branch.
+    rows = [(1, 0, "How do I print?\nThank you"), (1, 1, '> How do  I print?\n>\n\nSo:\n>>> print("hi")\n> said nobody here'),
+            (1, 2, "X wrote:\n> Thank you\n\nWelcome"), (1, 3, "X wrote:\n> Not in here\n\nRight"), (2, 0, "> Thank you")]
+    threads = spark.createDataFrame(rows, "conv_id long, turn long, text string")
+    got = {(r.conv_id, r.turn): (r.text, r.reply_to) for r in quotations.thread_messages(threads).collect()}
+    assert got == {(1, 0): (rows[0][2], None), (1, 1): ('So:\n>>> print("hi")\n> said nobody here', 0), (1, 2): ("Welcome", 0),
+                   (1, 3): (rows[3][2], None), (2, 0): ("> Thank you", None)}
+
+
 def test_replies_to_missing_messages_join_the_next_quoted_one(spark):
     # Made-up messages; the text of the second is lost.
     rows = [(1, 0, "Where is the key?"), (1, 1, None), (1, 2, "> > Where is the key?\n> Under the mat.\nThanks")]
