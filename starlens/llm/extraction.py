@@ -4,7 +4,8 @@ Pages of one host share a template. One page of each host serves as a model; eve
 aligned with it by simple tree matching, which tells which of its blocks fill the same slot. Over all
 pages of the host, a slot with the same text everywhere is template, and a varying one is content.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments vary too; they are known
-by their elements and names and are never content.
+by their elements and names and are never content. If the page marks an article, and it holds most of what is
+left, the rest goes too.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from starlens.llm.page_trees import align, outline, parse_page, read_outline
 from starlens.llm.storage import written
 from starlens.session import broadcast_if_small, ship_package
 
-# Pages of a host that must agree on a text, under different titles, before it counts as template.
-MIN_TEMPLATE_PAGES = 20
+# Text counts as template when this share of a host's pages, under different titles, has it in one slot, and at
+# least so many pages that they can't agree by chance.
+TEMPLATE_SHARE = 0.25
+MIN_TEMPLATE_PAGES = 3
 # Hosts whose models and templates are broadcast; with more of them the join is shuffled.
 MAX_BROADCAST_HOSTS = 20_000
 
-PARSED_TYPE = "struct<title:string,blocks:array<struct<slot:int,text:string>>>"
+PARSED_TYPE = "struct<title:string,blocks:array<struct<slot:int,article:boolean,text:string>>>"
 PARSED_ARROW = pa.struct([("title", pa.string()), ("blocks", pa.list_(
-    pa.struct([("slot", pa.int32()), ("text", pa.string())])))])
+    pa.struct([("slot", pa.int32()), ("article", pa.bool_()), ("text", pa.string())])))])
 
 
 def host_of(url: Column) -> Column:
@@ -36,9 +39,8 @@ def content_blocks(html: str | None, model: str | None) -> dict:
     """Title and possible content blocks of a page, each with its slot in the host's model."""
     page = parse_page(html or "")
     align(page.root, read_outline(model or ""))
-    blocks = [(node, text) for node, text in page.blocks if not node.aside]
-    inside = [b for b in blocks if b[0].article]
-    return {"title": page.title, "blocks": [{"slot": n.number, "text": t} for n, t in inside or blocks]}
+    return {"title": page.title, "blocks": [
+        {"slot": node.number, "article": node.article, "text": text} for node, text in page.blocks if not node.aside]}
 
 
 def _outlines(html: str) -> Column:
@@ -73,8 +75,17 @@ def template_slots(parsed: DataFrame) -> DataFrame:
     slots = blocks.groupBy("host", "block.slot").agg(
         F.min(digest).alias("low"), F.max(digest).alias("high"), F.count(F.lit(1)).alias("pages"),
         F.approx_count_distinct("title").alias("titles"))
-    constant = (F.col("low") == F.col("high")) & (F.col("pages") >= MIN_TEMPLATE_PAGES) & (F.col("titles") * 2 >= F.col("pages"))
-    return slots.where(constant).groupBy("host").agg(F.collect_list("slot").alias("template"))
+    hosts = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("of_host"))
+    often = F.col("pages") >= F.greatest(F.lit(MIN_TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("of_host"))
+    constant = (F.col("low") == F.col("high")) & often & (F.col("titles") * 2 >= F.col("pages"))
+    return slots.join(hosts, "host").where(constant).groupBy("host").agg(F.collect_list("slot").alias("template"))
+
+
+def main_text(blocks: Column) -> Column:
+    """The text of the blocks in an article if they hold at least half of all text, else of all blocks."""
+    joined = lambda some: F.array_join(F.transform(some, lambda b: b["text"]), " ")
+    article = F.filter(blocks, lambda b: b["article"])
+    return F.when(F.length(joined(article)) * 2 >= F.length(joined(blocks)), joined(article)).otherwise(joined(blocks))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -93,7 +104,6 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                      "parsed-pages")
     templates = broadcast_if_small(written(template_slots(parsed), "host-templates"), MAX_BROADCAST_HOSTS)
     kept = F.filter("page.blocks", lambda b: ~F.coalesce(F.array_contains("template", b["slot"]), F.lit(False)))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), " ")
     return parsed.join(templates, "host", "left").select(
-        F.col("id").alias(id_column), F.col("url").alias(url_column), text.alias("text")).withColumn(
+        F.col("id").alias(id_column), F.col("url").alias(url_column), main_text(kept).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

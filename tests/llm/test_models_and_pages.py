@@ -2,12 +2,13 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlens.llm import embeddings, extraction, quality, quotations, toxicity
+from starlens.llm import embeddings, extraction, page_trees, quality, quotations, toxicity
 from starlens.llm.components import connected_components
 from starlens.llm.factorization import FactorizationMachine, SparseRows
 
@@ -119,13 +120,42 @@ def test_template_text_is_left_out(spark):
     assert extraction.extract_main_text(frame.limit(0)).count() == 0
 
 
-def page_text(html):
-    return " ".join(b["text"] for b in extraction.content_blocks(html, None)["blocks"])
+def page_texts(spark, pages):
+    frame = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extraction.extract_main_text(frame).orderBy("page_id").collect()]
 
 
-def test_text_after_deep_nesting_stays():
+def page_text(spark, html):
+    return page_texts(spark, [(None, html)])[0]
+
+
+def test_text_after_deep_nesting_stays(spark):
     deep = "<div>" * 70 + "deep" + "</div>" * 70
-    assert page_text(f"<div><article><p>first</p>{deep}<p>last</p></article></div><p>outside") == "first deep last"
+    assert page_text(spark, f"<div><article><p>first</p>{deep}<p>last</p></article></div><p>outside") == "first deep last"
+
+
+def test_text_decides_what_the_article_is(spark):
+    story = "<p>The story goes on and on.</p><p>It ends.</p>"
+    assert page_text(spark, f"<article>Teaser</article><div>{story}</div>") == "Teaser The story goes on and on. It ends."
+    inside = '<div class="share-price">12.50</div><p class="reply">They replied.</p><div class="share-buttons">Share</div>'
+    assert page_text(spark, f"<article>{story}{inside}</article><div>More</div>") == "The story goes on and on. It ends. 12.50 They replied."
+
+
+def test_small_hosts_have_templates(spark):
+    page = "<title>Story {0}</title><div><p>Printed on recycled paper</p></div><div><p>Text {0} of this page</p>{1}</div>"
+    pages = [("https://small.example/", page.format(i, "<p>more</p>" * (i % 2))) for i in range(5)]
+    assert page_texts(spark, pages) == [f"Text {i} of this page" + " more" * (i % 2) for i in range(5)]
+
+
+def test_very_long_pages_are_aligned_in_one_pass():
+    paragraphs = lambda n, every: "".join(f"<h2>{i}</h2>" if i % every == 0 else f"<p>{i}</p>" for i in range(n))
+    page = page_trees.parse_page(paragraphs(20_000, 7))
+    model = ",".join(map(page_trees.outline, page_trees.parse_page(paragraphs(20_000, 5)).root.children))
+    start = time.process_time()
+    page_trees.align(page.root, page_trees.read_outline(model))
+    assert time.process_time() - start < 10
+    numbers = [n.number for n in page.root.children if n.number >= 0]
+    assert len(numbers) > 10_000 and numbers == sorted(set(numbers))
 
 
 @pytest.mark.parametrize("page", [
@@ -135,8 +165,8 @@ def test_text_after_deep_nesting_stays():
     '<body><form id="page"><nav>Menu</nav><div><p>The story</p></div><div class="sidebar">More</div></form></body>',
     '<body><div><p>The story</p></div><div id="comments"><article>Hi</article></div></body>',
 ])
-def test_names_do_not_hide_the_article(page):
-    assert page_text(page) == "The story"
+def test_names_do_not_hide_the_article(spark, page):
+    assert page_text(spark, page) == "The story"
 
 
 def test_replies_follow_their_quotes(spark):
