@@ -152,7 +152,12 @@ def _thirds(value: Column, length: Column, shifts: range) -> Column:
 
 
 def close_values(values: DataFrame) -> DataFrame:
-    """Pairs of different values of one ``field`` and ``context`` within two edits, as value_a < value_b."""
+    """Pairs of different values of one ``field`` and ``context`` within two edits, as value_a < value_b.
+
+    Values alone in their context have no partner and get no keys.
+    """
+    shared = values.groupBy("field", "context").agg(F.count(F.lit(1)).alias("values")).where("values > 1")
+    values = values.join(shared, ["field", "context"], "left_semi")
     value, length = F.col("value"), F.length("value")
     longer = F.flatten(F.array(*[_thirds(value, length - n, range(-MAX_EDITS, MAX_EDITS + 1)) for n in range(MAX_EDITS + 1)]))
     no_keys = F.array().cast("array<string>")
@@ -164,7 +169,8 @@ def close_values(values: DataFrame) -> DataFrame:
         return values.select("field", F.explode(keys).alias("part"), value.alias(name), "context").select(
             "field", F.xxhash64("context", "part").alias("key"), F.col("context").alias(name + "_context"), name)
 
-    pairs = keyed(of_shorter, "shorter").join(keyed(of_longer, "longer"), ["field", "key"]).where(
+    # Each value has up to hundreds of keys, which Spark's size estimate leaves out; without the hint it would broadcast them.
+    pairs = keyed(of_shorter, "shorter").join(keyed(of_longer, "longer").hint("merge"), ["field", "key"]).where(
         (F.col("shorter") != F.col("longer")) & (F.col("shorter_context") == F.col("longer_context"))
         & (F.length("shorter") <= F.length("longer")))
     found = pairs.select("field", F.least("shorter", "longer").alias("value_a"), F.greatest("shorter", "longer").alias("value_b"))

@@ -60,3 +60,11 @@ def test_later_versions_change_no_earlier_review(spark, small_dir):
     late = identity.review_identity_as_of(reviews, products, updates).collect()
     assert len(late) == reviews.count() == len(early)
     assert all(tuple(r) == early[r.review_id] for r in late if r.review_date and r.review_date < cut.date())
+
+
+def test_keys_of_close_values_are_not_broadcast(spark):
+    values = spark.sql("SELECT 'sku' AS field, 'x' AS context, value FROM VALUES ('KV-5500-BK'), ('KV-5501-BK'), ('KV-7700-WH') v(value)")
+    pairs = identity.close_values(values)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "Join" in line and "key#" in line and "SortMergeJoin" in line]
+    assert [tuple(r) for r in pairs.collect()] == [("sku", "KV-5500-BK", "KV-5501-BK", 1)]
