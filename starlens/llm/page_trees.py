@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from itertools import count, takewhile
+from math import isqrt
+
+import numpy as np
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,8 +47,8 @@ TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr blockquote pre".spl
 HOLDERS = ARTICLE_TAGS | {"html", "body"}
 # Deeper elements are taken as siblings in the tree, which bounds recursion; their tags stay nested.
 MAX_DEPTH = 60
-# Pairs of siblings that are compared at most to match two lists of them.
-MAX_COMPARED = 250_000
+# Compared trees whose result is remembered; others are compared again when needed.
+MAX_SIZES = 100_000
 
 
 @dataclass
@@ -202,25 +205,72 @@ def read_outline(text: str) -> Node:
     return root
 
 
-def _matched(a: Node, b: Node, sizes: dict) -> int:
-    """Nodes in the largest matching of two trees that keeps order and levels."""
-    if a.label != b.label:
-        return 0
-    if not a.children or not b.children:
-        return 1
-    if (key := (id(a), id(b))) not in sizes:
-        sizes[key] = 1 + _table(a.children, b.children, sizes)[-1][-1]
-    return sizes[key]
+class _Matching:
+    """Largest matchings of trees that keep order and levels (simple tree matching).
 
+    Trees of the same shape count as one, so long lists of like elements take little work.
+    """
 
-def _table(left: list[Node], right: list[Node], sizes: dict) -> list[list[int]]:
-    rows = [[0] * (len(right) + 1)]
-    for a in left:
-        above, row = rows[-1], [0]
-        for j, b in enumerate(right):
-            row.append(max(row[j], above[j + 1], above[j] + _matched(a, b, sizes)))
-        rows.append(row)
-    return rows
+    def __init__(self) -> None:
+        self.shapes: dict[tuple, int] = {}
+        self.parts: list[tuple] = []
+        self.of_node: dict[int, int] = {}
+        self.size = lru_cache(maxsize=MAX_SIZES)(self._size)
+
+    def shape(self, node: Node) -> int:
+        """Number of the tree's shape: its label and the shapes of its children."""
+        if id(node) not in self.of_node:
+            parts = node.label, tuple(map(self.shape, node.children))
+            if parts not in self.shapes:
+                self.shapes[parts] = len(self.parts)
+                self.parts.append(parts)
+            self.of_node[id(node)] = self.shapes[parts]
+        return self.of_node[id(node)]
+
+    def _size(self, a: int, b: int) -> int:
+        """Nodes in the largest matching of two shapes."""
+        (label, left), (other, right) = self.parts[a], self.parts[b]
+        if label != other:
+            return 0
+        if not left or not right:
+            return 1
+        for row in self.rows(left, right):
+            pass
+        return 1 + int(row[-1])
+
+    def rows(self, left: Sequence[int], right: Sequence[int], row: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """For each beginning of ``left``: the nodes it matches in every beginning of ``right``; ``row`` is the first."""
+        shapes, places = np.unique(right, return_inverse=True)
+        shapes = shapes.tolist()
+        row = np.zeros(len(right) + 1, np.int32) if row is None else row
+        yield row
+        for a in left:
+            gains = np.array([self.size(a, b) for b in shapes], np.int32)[places]
+            above, row = row, np.zeros_like(row)
+            np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains), out=row[1:])
+            yield row
+
+    def pairs(self, left: list[Node], right: list[Node]) -> Iterator[tuple[Node, Node]]:
+        """The matched nodes of two lists, from the last.
+
+        A few of the rows are kept and those between them worked out again, so memory doesn't grow with the
+        product of the lengths.
+        """
+        a, b = [list(map(self.shape, nodes)) for nodes in (left, right)]
+        step = isqrt(len(a)) + 1
+        kept = [row for i, row in enumerate(self.rows(a, b)) if i % step == 0]
+        j = len(b)
+        for start in reversed(range(0, len(a), step)):
+            table = list(self.rows(a[start:start + step], b, kept[start // step]))
+            i = len(table) - 1
+            while i and j:
+                if table[i][j] == table[i - 1][j]:
+                    i -= 1
+                elif table[i][j] == table[i][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    yield left[start + i], right[j]
 
 
 def _alike(left: Iterable[Node], right: Iterable[Node]) -> int:
@@ -228,24 +278,9 @@ def _alike(left: Iterable[Node], right: Iterable[Node]) -> int:
     return sum(1 for _ in takewhile(lambda pair: pair[0].label == pair[1].label, zip(left, right)))
 
 
-def _next_equal(left: list[Node], right: list[Node]) -> Iterator[tuple[Node, Node]]:
-    """Each node with the next one of its label, in one pass; for lists too long to compare in full."""
-    places: dict[str, list[int]] = {}
-    for j in reversed(range(len(right))):
-        places.setdefault(right[j].label, []).append(j)
-    after = -1
-    for node in left:
-        open_ = places.get(node.label, [])
-        while open_ and open_[-1] <= after:
-            open_.pop()
-        if open_:
-            after = open_.pop()
-            yield node, right[after]
-
-
 def align(page: Node, model: Node) -> None:
     """Give the nodes of ``page`` the numbers of the nodes of ``model`` they match; others keep -1."""
-    sizes: dict = {}
+    matching = _Matching()
     waiting = [(page, model)]
     while waiting:
         a, b = waiting.pop()
@@ -261,16 +296,5 @@ def align(page: Node, model: Node) -> None:
         end = _alike(reversed(left), reversed(right))
         waiting += zip(left[len(left) - end:], right[len(right) - end:])
         left, right = left[:len(left) - end], right[:len(right) - end]
-        if len(left) * len(right) > MAX_COMPARED:
-            waiting += _next_equal(left, right)
-            continue
-        table = _table(left, right, sizes)
-        i, j = len(left), len(right)
-        while i and j:
-            if table[i][j] == table[i - 1][j]:
-                i -= 1
-            elif table[i][j] == table[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                waiting.append((left[i], right[j]))
+        if left and right:
+            waiting += matching.pairs(left, right)

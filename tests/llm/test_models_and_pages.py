@@ -158,6 +158,13 @@ def test_very_long_pages_are_aligned_in_one_pass():
     assert len(numbers) > 10_000 and numbers == sorted(set(numbers))
 
 
+@pytest.mark.parametrize("n", [5, 600])
+def test_pages_of_any_length_are_matched_alike(n):
+    page = page_trees.parse_page("<h2>Head</h2>" + "<p>text</p>" * n)
+    page_trees.align(page.root, page_trees.read_outline(",".join(["p"] * n + ["h2"])))
+    assert [node.number for node in page.root.children] == [-1, *range(1, n + 1)]
+
+
 @pytest.mark.parametrize("page", [
     '<body class="home no-sidebar"><div class="menu">Menu</div><p>The story</p></body>',
     '<body><article class="post category-social"><p>The story</p><div class="share">Share</div></article></body>',
