@@ -6,6 +6,8 @@ join or window, so a hot product collapses map-side into a handful of rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -256,32 +258,38 @@ def expand_to_reviews(text_pairs: DataFrame, members: DataFrame) -> DataFrame:
                         "product_id", "similarity")
 
 
+def with_part_keys(sets: DataFrame, threshold: float) -> DataFrame:
+    """``sets`` with a row for each ``key``; any two sets ``h`` with Jaccard >= ``threshold`` have a key in common.
+
+    Such sets of a and b elements differ in at most (a + b)(1 - t)/(1 + t) of them. Dealt into one part more than
+    that by their hash, they agree in a whole part. The number of parts follows from the range of sizes a set is
+    in. Sizes of similar sets lie in one range or in neighbouring ones, so a set has keys for its own and the next.
+    """
+    width = math.log(1 / threshold) + 1e-9  # a little wide, so that rounding never puts a range between them
+    own = F.floor(F.log(F.size("h")) / width)
+    most_different = 2 * F.exp((F.col("size_range") + 1) * width) * ((1 - threshold) / (1 + threshold))
+    ranged = sets.withColumn("h", F.sort_array("h")).withColumn("size_range", F.explode(F.array(own, own + 1))).withColumn(
+        "parts", F.floor(most_different + 1e-6) + 1)
+    keys = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda part: F.xxhash64(
+        "size_range", part, F.filter("h", lambda x: F.pmod(x, F.col("parts")) == part)))
+    return ranged.withColumn("key", F.explode(keys)).drop("size_range", "parts")
+
+
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.9, min_words: int = 30) -> DataFrame:
-    """Exact near-duplicate pairs per product by prefix filtering, without enumerating all pairs.
+    """Exact near-duplicate pairs per product, without enumerating all pairs.
 
-    The search runs over each product's distinct normalized texts. Shingles are ordered per
-    product from rarest to most common; two sets with Jaccard ≥ t must share a shingle among
-    the first |s| − ceil(t·|s|) + 1 of either. Candidate pairs come from equal
-    (product, prefix shingle) keys — rare by construction — and pass a size filter before the
-    exact Jaccard check; matched texts are then expanded to their reviews.
+    The search runs over each product's distinct normalized texts. Texts that have a whole part of their
+    shingles in common (:func:`with_part_keys`) are compared. No similar pair is missed, and texts that only share
+    common phrases rarely meet, however many reviews a product has. Matched texts are then expanded to their
+    reviews.
     """
     reps, members = distinct_texts(shingled_reviews(reviews, min_words))
-    tokens = reps.select("id", "product_id", F.explode("h").alias("t"))
-    freq = tokens.groupBy("product_id", "t").agg(F.count(F.lit(1)).alias("f"))
-    ranked = tokens.join(freq, ["product_id", "t"])
-    ordered = ranked.groupBy("id", "product_id").agg(
-        F.sort_array(F.collect_list(F.struct("f", "t"))).alias("o"))
-    size = F.size("o")
-    prefix_len = size - F.ceil(F.lit(threshold) * size).cast("int") + 1
-    prefixes = ordered.select("id", "product_id", size.alias("n"),
-                              F.explode(F.slice("o", 1, prefix_len)).alias("p")).select(
-        "id", "product_id", "n", F.col("p.t").alias("t"))
-    left = prefixes.select(F.col("id").alias("id_a"), "product_id", "t", F.col("n").alias("na_"))
-    right = prefixes.select(F.col("id").alias("id_b"), "product_id", "t", F.col("n").alias("nb_"))
-    cand = (left.join(right, ["product_id", "t"])
+    keys = with_part_keys(reps, threshold).select("id", "product_id", F.size("h").alias("n"), "key")
+    left, right = [keys.select(F.col("id").alias(f"id_{side}"), "product_id", "key", F.col("n").alias(f"n_{side}")) for side in "ab"]
+    cand = (left.join(right, ["product_id", "key"])
             .where((F.col("id_a") < F.col("id_b"))
-                   & (F.col("nb_") >= F.lit(threshold) * F.col("na_"))
-                   & (F.col("na_") >= F.lit(threshold) * F.col("nb_")))
+                   & (F.col("n_b") >= F.lit(threshold) * F.col("n_a"))
+                   & (F.col("n_a") >= F.lit(threshold) * F.col("n_b")))
             .select("id_a", "id_b", "product_id").distinct())
     return expand_to_reviews(verify_pairs(cand, reps, threshold), members)
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 import tempfile
 
 import numpy as np
@@ -271,3 +272,29 @@ def test_fetch_sessions_across_batches_and_restart(spark, mid_dir):
         got = session_jobs.run_fetch_sessions(spark, session_jobs.pages_stream(spark, src), out, ckpt)
     assert len(batches) >= 2
     assert_same_rows(_sessions_brute(df[["product_url", "fetched_at", "kind"]]), got.toPandas())
+
+
+def test_similar_sets_share_a_key_and_common_phrases_do_not(spark):
+    rng = random.Random(5)
+    phrase = [rng.getrandbits(62) for _ in range(12)]
+    sets = []
+    for size in (1, 2, 5, 9, 10, 19, 28, 40, 95, 300):
+        for _ in range(6):
+            base = (phrase if size > 25 else []) + [rng.getrandbits(62) for _ in range(size)]
+            sets.append(base)
+            for edits in (1, max(1, size // 20), max(1, size // 10)):
+                sets += [base[edits:], base[edits:] + [rng.getrandbits(62) for _ in range(edits)]]
+    frame = spark.createDataFrame([(i, s) for i, s in enumerate(sets) if s], "id int, h array<long>")
+    for threshold in (0.5, 0.9):
+        keyed = analytics.with_part_keys(frame, threshold).groupBy("id").agg(F.collect_set("key").alias("keys"))
+        keys = {r.id: set(r.keys) for r in keyed.collect()}
+        similar = other = met = 0
+        for a, b in itertools.combinations(keys, 2):
+            x, y = set(sets[a]), set(sets[b])
+            jaccard = len(x & y) / len(x | y)
+            if jaccard >= threshold:
+                similar += 1
+                assert keys[a] & keys[b]
+            elif 0 < jaccard < 0.4:
+                other, met = other + 1, met + bool(keys[a] & keys[b])
+        assert similar > 50 and (threshold < 0.9 or met < other / 20)
