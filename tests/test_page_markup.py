@@ -1,8 +1,10 @@
 """Malformed and unusual markup, made up for these tests."""
 
+import pandas as pd
 import pytest
 
 from starlens.functions.html import parse_page
+from starlens.operators import pages
 from starlens.operators.pages import extract_jsonld_offers, extract_jsonld_products
 
 ALL = frozenset(["lines", "links", "product", "stars"])
@@ -53,3 +55,10 @@ def test_offers_have_prices_where_these_are_numbers(spark):
     _, offers = products(spark, f'{{"@type": "Product", "offers": ["x", {listed}, {{"price": 1, "price": 2, "sku": ["s"]}}]}}')
     assert [o[3] for o in offers] == [1299.0, 1299.0, 15.0, None, None, None, None, None, None, -20.0, None, 2.0]
     assert offers[0] == (0, 0, None, 1299.0, "UAH", None) and offers[-1][1:3] == (11, None)
+
+
+def test_few_pages_are_parsed_at_once():
+    batches = [pd.DataFrame({"page_id": range(n)}) for n in (10_000, 0, 30)]
+    pieces = list(pages.in_pieces(iter(batches)))
+    assert max(map(len, pieces)) == pages.PARSED_AT_ONCE <= 100
+    assert [i for p in pieces for i in p["page_id"]] == [*range(10_000), *range(30)]
