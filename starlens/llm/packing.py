@@ -16,8 +16,10 @@ import string
 from bisect import insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
@@ -32,8 +34,11 @@ END_ID = 0
 # Pieces that wait for a sequence, and rows handed on at a time.
 POOL_PIECES = 2000
 OUTPUT_ROWS = 1000
-# Text pieces whose ids a worker remembers.
+# Text pieces whose ids a worker remembers, and new ones that it encodes together.
 REMEMBERED_PIECES = 2_000_000
+PIECES_AT_ONCE = 100
+# Characters of text whose pieces are looked up together.
+TEXT_AT_ONCE = 50_000
 
 # The characters that Unicode counts as white space. No token of a byte-level vocabulary reaches over the
 # start of a white-space run, so the pieces between such places have the same ids as the whole text.
@@ -41,6 +46,21 @@ SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000,
 # Nor does one reach from a letter or digit to one of these; an apostrophe may belong to both.
 MARKS = string.punctuation.replace("'", "")
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Stands between pieces that are encoded together. A piece has white space only at its start, so none holds this.
+BETWEEN = "\0 \0"
+
+
+def in_groups(texts: Iterable[str | None], characters: int = TEXT_AT_ONCE) -> Iterator[list[str]]:
+    """The texts in lists that end once they hold ``characters`` characters; None becomes an empty text."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= characters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 class TextEncoder:
@@ -58,28 +78,47 @@ class TextEncoder:
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         if self.tokenizer is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-            from tokenizers import Tokenizer
+            from tokenizers import AddedToken, Tokenizer
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.encode_special_tokens = True
-        for text in texts:
-            pieces = PIECE.findall(text or "")
-            new = {p for p in pieces if p not in self.known}
+            self.tokenizer.no_truncation()
+            self.tokenizer.add_tokens([AddedToken(BETWEEN, normalized=False)])
+            self.between = self.tokenizer.token_to_id(BETWEEN)
+        for group in in_groups(texts):
+            pieces = [PIECE.findall(text) for text in group]
+            found = set().union(*pieces)
+            new = found.difference(self.known)
             if new and len(self.known) > REMEMBERED_PIECES:
                 self.known.clear()
-                new = set(pieces)
+                new = found
             self._learn(new)
-            yield b"".join(map(self.known.__getitem__, pieces))
+            for of_text in pieces:
+                yield b"".join(map(self.known.__getitem__, of_text))
 
     def _learn(self, pieces: set[str]) -> None:
-        words = {piece: piece.rstrip(MARKS) for piece in pieces}
-        parts = {p: (w, p[len(w):]) if w[-1:].isalnum() else (p, "") for p, w in words.items()}
-        new = list({part for both in parts.values() for part in both if part not in self.known})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids = found.ids
-            self.known[part] = pack(f"<{len(ids)}I", *ids)
-        for piece, (word, marks) in parts.items():
+        marked = []
+        parts = set()
+        for piece in pieces:
+            word = piece.rstrip(MARKS)
+            if len(word) < len(piece) and word[-1:].isalnum():
+                marks = piece[len(word):]
+                marked.append((piece, word, marks))
+                parts.update((word, marks))
+            else:
+                parts.add(piece)
+        for some in batched(parts.difference(self.known), PIECES_AT_ONCE):
+            self._encode_together(some)
+        for piece, word, marks in marked:
             self.known[piece] = self.known[word] + self.known[marks]
 
+    def _encode_together(self, pieces: tuple[str, ...]) -> None:
+        found, = self.tokenizer.encode_batch_fast([BETWEEN.join(pieces)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = (4 * np.flatnonzero(ids == self.between)).tolist()
+        data = ids.tobytes()
+        for piece, start, end in zip(pieces, [0, *(end + 4 for end in ends)], [*ends, len(data)], strict=True):
+            self.known[piece] = data[start:end]
+
 
 def closest_fill(waiting: dict[int, int], lengths: Iterable[int], room: int) -> dict[int, int]:
     """How many pieces of each length fill ``room`` best without exceeding it.

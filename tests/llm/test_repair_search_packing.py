@@ -132,6 +132,26 @@ def test_pieces_have_the_ids_of_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+@needs_tokenizer
+def test_new_pieces_are_encoded_together():
+    inputs = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            inputs.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = packing.TextEncoder(TOKENIZER)
+    list(encoder.encode(["start"]))
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counting()
+    between = packing.BETWEEN
+    texts = [" ".join(f"word{i}," for i in range(1000)), f"{between}a{between}{between} \0", "\0", "\0 \0\0 b\0"]
+    plain = Tokenizer.from_file(TOKENIZER)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    assert len(inputs) <= 12
+
+
 def test_closest_fill_equals_trying_every_choice():
     rng = np.random.default_rng(2)
     for _ in range(200):
